@@ -5,6 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from logweave.session import shared_root
+
+
+def _cut_into_runs(df: DataFrame, ranges: int, sort_cols: list) -> DataFrame:
+    """Range-partition on ``sort_cols`` and tag each row with its range.
+
+    The range bounds come from a sample, and a sample of shuffled input can
+    differ between two evaluations, so the tagged rows are checkpointed to
+    the shared checkpoint folder: every later use (and every retry after a
+    lost executor) sees the same runs.
+    """
+    shared_root(df.sparkSession)
+    tagged = (df.repartitionByRange(ranges, *sort_cols)
+              .withColumn("_run", F.spark_partition_id()))
+    return tagged.checkpoint(eager=True)
+
 
 def lag_by_key(df: DataFrame, keys: list[str], order: str, out: str,
                default: int | None = 0, value: str | None = None,
@@ -28,8 +44,7 @@ def lag_by_key(df: DataFrame, keys: list[str], order: str, out: str,
     if ranges is None:
         ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort_cols = [F.col(k).asc_nulls_first() for k in keys] + [F.col(order).asc_nulls_first()]
-    runs = (df.repartitionByRange(ranges, *sort_cols)
-            .withColumn("_run", F.spark_partition_id()))
+    runs = _cut_into_runs(df, ranges, sort_cols)
     in_run = Window.partitionBy(*keys, "_run").orderBy(F.col(order).asc_nulls_first())
     lagged = (runs.withColumn("_prev", F.lag(F.col(value)).over(in_run))
               .withColumn("_first", F.row_number().over(in_run) == 1))
@@ -69,8 +84,7 @@ def row_number_by_key(df: DataFrame, keys: list[str], order: str, out: str,
     direction = (lambda c: F.col(c).desc_nulls_last()) if descending \
         else (lambda c: F.col(c).asc_nulls_first())
     sort_cols = [F.col(k).asc_nulls_first() for k in keys] + [direction(order)]
-    runs = (df.repartitionByRange(ranges, *sort_cols)
-            .withColumn("_run", F.spark_partition_id()))
+    runs = _cut_into_runs(df, ranges, sort_cols)
     in_run = Window.partitionBy(*keys, "_run").orderBy(direction(order))
     local = runs.withColumn("_local", F.row_number().over(in_run) - 1)
     sizes = runs.groupBy(*keys, "_run").agg(F.count(F.lit(1)).alias("_n"))
