@@ -249,7 +249,10 @@ def app_events_wide(spark: SparkSession, tables: str, path: str | None = None) -
     path = path or fresh_dir(spark, "app-events")
     lines = _lines(spark, tables)
     ops.quarantine_reasons(lines).write.mode("overwrite").parquet(f"{path}/quarantine")
-    ops.wide_events(lines).write.mode("overwrite").partitionBy("dt").parquet(f"{path}/events")
-    events = spark.read.parquet(f"{path}/events")
+    wide = ops.wide_events(lines)
+    wide.write.mode("overwrite").partitionBy("dt").parquet(f"{path}/events")
+    # Read with the written schema: partition values would otherwise be
+    # inferred, and day strings would come back as dates.
+    events = spark.read.schema(wide.schema).parquet(f"{path}/events")
     return events.select("log_file", "server_time", "dt", "ap", "mid_id", "user_id",
                          *ops.CM_TEXT_FIELDS, "en", "ett", "kv")

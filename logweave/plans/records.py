@@ -24,9 +24,9 @@ def _ledger(spark: SparkSession, tables: str) -> DataFrame:
 def dedup_topic_records(spark: SparkSession, tables: str, path: str | None = None) -> DataFrame:
     """One row per (topic, partition, offset), written as Parquet by topic."""
     path = path or fresh_dir(spark, "topic-compacted")
-    (ops.dedup_records(_records(spark, tables))
-     .write.mode("overwrite").partitionBy("topic").parquet(path))
-    back = spark.read.parquet(path)
+    compacted = ops.dedup_records(_records(spark, tables))
+    compacted.write.mode("overwrite").partitionBy("topic").parquet(path)
+    back = spark.read.schema(compacted.schema).parquet(path)
     return back.select("topic", "partition", "offset", "key", "value", "timestamp")
 
 
@@ -83,7 +83,7 @@ def parse_click_records(spark: SparkSession, tables: str, path: str | None = Non
     status = F.when(F.col("reason").isNull(), F.lit("good")).otherwise(F.lit("rejected"))
     classified = _clicks_classified(spark, tables).withColumn("status", status)
     classified.write.mode("overwrite").partitionBy("status").parquet(path)
-    good = spark.read.parquet(path).where(F.col("status") == "good")
+    good = spark.read.schema(classified.schema).parquet(path).where(F.col("status") == "good")
     return good.select("partition", "offset", *clk.CLICK_FIELDS)
 
 

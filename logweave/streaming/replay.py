@@ -1,0 +1,61 @@
+"""Exact late-data semantics of a stream, evaluated over its recorded input.
+
+A stream cut into fixed arrival batches drops a row of batch ``b`` when
+its event-time window ended at or before the watermark ``W_b``: the
+greatest event time of all earlier batches minus a delay.  Given the
+recorded rows with their arrival times, the same answer follows from a
+running maximum over batches, which this module computes with joins and
+windows instead of one micro-batch per arrival batch (a month of 5-second
+batches is half a million micro-batches).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+BATCHES_PER_CHUNK = 4096
+
+
+def batch_watermarks(rows: DataFrame, batch_col: str, event_us_col: str) -> DataFrame:
+    """``(batch, max_before)``: greatest event time over all earlier batches.
+
+    Two-level prefix maximum: batches are grouped into chunks; the running
+    maximum over chunks covers a small table, and the running maximum inside
+    each chunk is a window over at most ``BATCHES_PER_CHUNK`` rows.
+    """
+    per_batch = rows.groupBy(batch_col).agg(F.max(event_us_col).alias("_m"))
+    per_batch = per_batch.withColumn("_chunk", F.floor(F.col(batch_col) / BATCHES_PER_CHUNK))
+    per_chunk = per_batch.groupBy("_chunk").agg(F.max("_m").alias("_cm"))
+    earlier_chunks = Window.orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    chunk_prefix = per_chunk.select("_chunk", F.max("_cm").over(earlier_chunks).alias("_before_chunk"))
+    in_chunk = (Window.partitionBy("_chunk").orderBy(batch_col)
+                .rowsBetween(Window.unboundedPreceding, -1))
+    inside = per_batch.select(batch_col, "_chunk", F.max("_m").over(in_chunk).alias("_before_in"))
+    joined = inside.join(chunk_prefix, on="_chunk", how="left")
+    return joined.select(batch_col,
+                         F.greatest(F.col("_before_in"), F.col("_before_chunk")).alias("max_before"))
+
+
+def late_drop_window_counts(rows: DataFrame, arrival_col: str, event_col: str, key: str,
+                            window_seconds: int, delay_seconds: int,
+                            batch_seconds: int = 5, out_key: str | None = None,
+                            count_col: str = "n") -> DataFrame:
+    """``(window_start, key, count)`` of rows kept under the watermark rule.
+
+    Rows with a null event time are dropped.  Windows still open at the end
+    of the input are included.
+    """
+    arrival_us = F.unix_micros(F.col(arrival_col).cast("timestamp"))
+    event_us = F.unix_micros(F.col(event_col).cast("timestamp"))
+    tagged = (rows.where(F.col(event_col).isNotNull())
+              .select(F.floor(arrival_us / F.lit(batch_seconds * 1_000_000)).alias("_batch"),
+                      event_us.alias("_ev"), F.col(key).alias(out_key or key)))
+    marks = batch_watermarks(tagged, "_batch", "_ev")
+    w_us = window_seconds * 1_000_000
+    window_start_us = F.floor(F.col("_ev") / F.lit(w_us)) * F.lit(w_us)
+    watermark_us = F.col("max_before") - F.lit(delay_seconds * 1_000_000)
+    kept = (tagged.join(marks, on="_batch", how="left")
+            .where(F.col("max_before").isNull() | (window_start_us + F.lit(w_us) > watermark_us)))
+    return (kept.groupBy(F.timestamp_micros(window_start_us).alias("window_start"), out_key or key)
+            .agg(F.count(F.lit(1)).alias(count_col)))
