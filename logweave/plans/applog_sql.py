@@ -158,3 +158,62 @@ fav AS (
   FROM events WHERE en = 'favorites')
 SELECT * FROM fav WHERE dt IS NOT NULL
 """
+
+# kv as a map of member name to text: strings unquoted, containers as JSON
+# text, JSON null as null.
+_KV_MAP = """CASE WHEN json_type(e, '$.kv') = 'OBJECT' THEN
+      (SELECT map(list(m.key ORDER BY m.id), list(CASE WHEN m.type = 'NULL' THEN NULL
+                                                       WHEN m.type = 'VARCHAR' THEN m.value ->> '$'
+                                                       ELSE m.value::VARCHAR END ORDER BY m.id))
+       FROM json_each(json_extract(e, '$.kv')) AS m) END"""
+
+REPARSE_EVENT_ARRAY = f"""
+WITH {_FIELDS}, {_EVENTS}
+SELECT en, ett, {_KV_MAP} AS kv FROM events
+"""
+
+_CM = ["version_code", "version_name", "lang", "source", "os", "area", "model", "brand",
+       "sdk_version", "gmail", "height_width", "app_time", "network", "lng", "lat"]
+
+APP_EVENTS_WIDE = f"""
+WITH {_FIELDS}, {_EVENTS}
+SELECT log_file, prefix AS server_time, {_DAY.format(x='prefix')} AS dt,
+       json_extract_string(payload::JSON, '$.ap') AS ap, mid_id, user_id,
+       """ + ", ".join(f"json_extract_string(payload::JSON, '$.cm.{c}') AS {c}" for c in _CM) + f""",
+       en, ett, {_KV_MAP} AS kv
+FROM events WHERE valid
+"""
+
+LOAD_FAVORITES_BY_DAY = f"""
+WITH {_FIELDS}, {_EVENTS},
+fav AS (
+  SELECT mid_id, user_id,
+    """ + ", ".join(f"json_extract_string(payload::JSON, '$.cm.{c}') AS {c}" for c in _CM) + """,
+    """ + ", ".join(f"""CASE WHEN regexp_full_match(json_extract_string(e, '$.kv.{k}'), '[+-]?[0-9]+')
+         THEN TRY_CAST(json_extract_string(e, '$.kv.{k}') AS INTEGER) END AS {k}""" for k in ["id", "course_id", "userid"]) + f""",
+    json_extract_string(e, '$.kv.add_time') AS add_time,
+    prefix AS server_time, {_DAY.format(x='prefix')} AS dt
+  FROM events WHERE en = 'favorites')
+SELECT * FROM fav WHERE dt IS NOT NULL
+"""
+
+EXTRACT_EVENT_ARRAY = f"""
+WITH {_FIELDS}
+SELECT log_file, line,
+  CASE WHEN NOT valid THEN ''
+       WHEN is_object AND json_type(payload::JSON, '$.et') IS DISTINCT FROM 'NULL'
+            THEN json_extract(payload::JSON, '$.et')::VARCHAR END AS et_text,
+  CASE WHEN valid AND is_object THEN json_extract_string(payload::JSON, '$.ap') END AS ap
+FROM parsed
+"""
+
+EVENT_ARRAY_ELEMENT = f"""
+WITH {_FIELDS},
+a AS (SELECT log_file, line,
+        CASE WHEN is_object AND json_type(payload::JSON, '$.et') = 'ARRAY'
+             THEN from_json(json_extract(payload::JSON, '$.et'), '["JSON"]') END AS arr
+      FROM parsed)
+SELECT log_file, line, CASE WHEN len(arr) > 1 THEN arr[2]::VARCHAR END AS element,
+       len(arr)::INTEGER AS n_events
+FROM a
+"""
