@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logweave.functions.sketch import approx_distinct
 from logweave.functions.text import decode_utf8, split_fields, to_long_strict
 from logweave.operators.ranking import top_n_per_group
 from logweave.operators.records import dedup_records
@@ -82,11 +83,10 @@ def hourly_unique_users(clicks: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("clicks"), F.count_distinct("user_id").alias("users"))
 
 
-def hourly_unique_users_approx(clicks: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of users per hour; ``rsd`` 1% keeps rows inside 5%."""
+def hourly_unique_users_approx(clicks: DataFrame) -> DataFrame:
+    """Sketch estimate of distinct users per hour (well inside 5% per row)."""
     return click_hour(clicks).groupBy("hour_start").agg(
-        F.count(F.lit(1)).alias("clicks"),
-        F.approx_count_distinct("user_id", rsd).cast("bigint").alias("users_est"))
+        F.count(F.lit(1)).alias("clicks"), approx_distinct("user_id").alias("users_est"))
 
 
 def with_user_profile(clicks: DataFrame, hashes: DataFrame,

@@ -89,18 +89,16 @@ def daily_active_devices(spark: SparkSession, tables: str) -> DataFrame:
                                   F.count(F.lit(1)).alias("lines"))
 
 
-def daily_active_devices_approx(spark: SparkSession, tables: str,
-                                rsd: float = 0.01) -> DataFrame:
-    """Like ``daily_active_devices`` with a HyperLogLog++ device estimate.
+def daily_active_devices_approx(spark: SparkSession, tables: str) -> DataFrame:
+    """Like ``daily_active_devices`` with a sketch estimate of devices.
 
-    ``rsd`` is the relative standard deviation of the sketch; 1% keeps every
-    row well inside a 5% bound.  The sketch merges map-side, so the job
-    shuffles one small buffer per day and partition.
+    Sketches merge map-side, so the job shuffles one fixed-size sketch per
+    day and partition instead of the device ids.
     """
+    from logweave.functions.sketch import approx_distinct
     rows = _device_lines(spark, tables)
-    return rows.groupBy("dt").agg(
-        F.approx_count_distinct("mid", rsd).cast("bigint").alias("devices_est"),
-        F.count(F.lit(1)).alias("lines"))
+    return rows.groupBy("dt").agg(approx_distinct("mid").alias("devices_est"),
+                                  F.count(F.lit(1)).alias("lines"))
 
 
 def event_delay_quantiles(spark: SparkSession, tables: str, accuracy: int = 10000) -> DataFrame:

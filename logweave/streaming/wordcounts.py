@@ -66,15 +66,13 @@ def windowed_counts_with_watermark(rows: DataFrame, event_col: str, key: str,
             .select(F.col("w.start").alias("window_start"), out_key or key, count_col))
 
 
-def distinct_words_per_window(words: DataFrame, every: str = "1 minute",
-                              rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct words and exact tokens per window."""
+def distinct_words_per_window(words: DataFrame, every: str = "1 minute") -> DataFrame:
+    """Sketch estimate of distinct words and exact tokens per window."""
+    from logweave.functions.sketch import approx_distinct
     return (words.withWatermark("ts", "0 seconds")
             .groupBy(F.window("ts", every).alias("w"))
-            .agg(F.approx_count_distinct("word", rsd).alias("words_est"),
-                 F.count(F.lit(1)).alias("tokens"))
-            .select(F.col("w.start").alias("minute_start"),
-                    F.col("words_est").cast("bigint"), "tokens"))
+            .agg(approx_distinct("word").alias("words_est"), F.count(F.lit(1)).alias("tokens"))
+            .select(F.col("w.start").alias("minute_start"), "words_est", "tokens"))
 
 
 def keep_zero_sliding_counts(batch_counts: DataFrame, slide_seconds: int = 5,
