@@ -8,13 +8,13 @@ from logweave.functions.text import (
     decode_utf8, glob_to_regex, is_blank, is_integer_text, split_fields, to_long_strict,
 )
 from logweave.functions.applog import (
-    epoch_ms_day, log_fields, log_payload, log_prefix, payload_is_valid,
+    epoch_ms_day, log_field_count, log_fields, log_payload, log_prefix, payload_is_valid,
 )
 from logweave.functions.times import stamp_day, stamp_epoch_ms
 from logweave.functions.sketch import approx_distinct
 
 __all__ = [
     "decode_utf8", "glob_to_regex", "is_blank", "is_integer_text", "split_fields",
-    "to_long_strict", "epoch_ms_day", "log_fields", "log_payload", "log_prefix",
+    "to_long_strict", "epoch_ms_day", "log_field_count", "log_fields", "log_payload", "log_prefix",
     "payload_is_valid", "stamp_day", "stamp_epoch_ms", "approx_distinct",
 ]

@@ -1,11 +1,17 @@
-"""Pieces of a raw app log line: ``<server_time>|<json payload>``."""
+"""Pieces of a raw app log line: ``<server_time>|<json payload>``.
+
+Fields are cut at ``|`` the way the JVM's ``String.split`` does (trailing
+empty fields dropped), but only the first two fields and whether a third
+exists are ever needed, so they are found with string positions instead of
+materializing the split of a possibly 64 KB line.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from logweave.functions.text import is_blank, split_fields, to_long_strict
+from logweave.functions.text import is_blank, to_long_strict
 
 LOG_SEPARATOR = "|"
 
@@ -15,28 +21,63 @@ MIN_EPOCH_MS = -62135596800000
 MAX_EPOCH_MS = 253402300799999
 
 
-def log_fields(line: Column | str) -> Column:
-    """The line cut at every ``|``, trailing empty fields dropped."""
-    return split_fields(line, LOG_SEPARATOR)
+def _as_col(c: Column | str) -> Column:
+    return F.col(c) if isinstance(c, str) else c
+
+
+def _trimmed(line: Column) -> Column:
+    return F.rtrim(line, F.lit(LOG_SEPARATOR))
+
+
+def _no_fields(line: Column) -> Column:
+    # A non-empty line made only of separators splits into nothing.
+    return (line != F.lit("")) & (_trimmed(line) == F.lit(""))
+
+
+def _first_cut(line: Column) -> Column:
+    return F.instr(_trimmed(line), LOG_SEPARATOR)
+
+
+def _after_first(line: Column) -> Column:
+    return F.substring(_trimmed(line), _first_cut(line) + 1, 1 << 30)
 
 
 def log_prefix(line: Column | str) -> Column:
     """Field 1 (the server time), or null when the line has no fields."""
-    return F.get(log_fields(line), 0)
+    line = _as_col(line)
+    t = _trimmed(line)
+    first = F.when(_first_cut(line) == 0, t).otherwise(F.substring_index(t, LOG_SEPARATOR, 1))
+    return F.when(~_no_fields(line), first)
 
 
 def log_payload(line: Column | str) -> Column:
     """Field 2 (the JSON payload), or null when there are fewer than two fields.
 
     A ``|`` inside the JSON text cuts the payload short; such a line has
-    more than two fields and is flagged invalid by :func:`payload_is_valid`.
+    more than two fields and is not valid.
     """
-    return F.get(log_fields(line), 1)
+    line = _as_col(line)
+    return F.when(_first_cut(line) > 0, F.substring_index(_after_first(line), LOG_SEPARATOR, 1))
+
+
+def log_field_count(line: Column | str) -> Column:
+    """Number of fields, counted up to 3 (3 means "more than two")."""
+    line = _as_col(line)
+    return (F.when(_no_fields(line), F.lit(0))
+            .when(_first_cut(line) == 0, F.lit(1))
+            .when(F.instr(_after_first(line), LOG_SEPARATOR) == 0, F.lit(2))
+            .otherwise(F.lit(3)))
+
+
+def log_fields(line: Column | str) -> Column:
+    """All fields of the line, for callers that need every one of them."""
+    from logweave.functions.text import split_fields
+    return split_fields(line, LOG_SEPARATOR)
 
 
-def payload_is_valid(fields: Column) -> Column:
+def payload_is_valid(n_fields: Column, payload: Column) -> Column:
     """Exactly two fields and a payload that is not only white space."""
-    return (F.size(fields) == 2) & ~is_blank(F.get(fields, 1))
+    return (n_fields == 2) & ~is_blank(payload)
 
 
 def epoch_ms_day(text: Column | str) -> Column:

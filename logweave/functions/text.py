@@ -14,27 +14,33 @@ def _as_col(c: Column | str) -> Column:
 
 
 def _literal_regex(sep: str) -> str:
-    # \Q...\E quotes the separator for Java regular expressions.
+    # \Q...\E quotes any text for Java regular expressions.
     return "\\Q" + sep + "\\E"
 
 
+def _split_pattern(sep: str) -> str:
+    # A lone ordinary character, or a backslash and a punctuation character,
+    # lets the JVM split without running the regex engine.
+    if sep.isalnum():
+        return sep
+    return sep if sep in " \t" else "\\" + sep
+
+
 def split_fields(c: Column | str, sep: str) -> Column:
     """Split on one literal separator the way the JVM's ``String.split`` does.
 
     Leading and inner empty fields are kept and trailing empty fields are
     dropped.  An empty string gives one empty field and a string made only
     of separators gives none.  Spark's own ``split`` keeps trailing empty
-    fields, so they are trimmed first (``\\z`` anchors at the true end, so a
-    trailing CR is not mistaken for a line end).
+    fields, so trailing separators are trimmed first.
     """
     if len(sep) != 1:
         raise ValueError("separator must be a single character")
     c = _as_col(c)
-    quoted = _literal_regex(sep)
-    trimmed = F.regexp_replace(c, f"(?:{quoted})+\\z", "")
+    trimmed = F.rtrim(c, F.lit(sep))
     return (F.when(c == F.lit(""), F.array(F.lit("")))
             .when(trimmed == F.lit(""), F.array().cast("array<string>"))
-            .otherwise(F.split(trimmed, quoted, -1)))
+            .otherwise(F.split(trimmed, _split_pattern(sep), -1)))
 
 
 def is_blank(c: Column | str) -> Column:

@@ -12,7 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logweave.functions.applog import epoch_ms_day, log_fields, payload_is_valid
+from logweave.functions.applog import (
+    epoch_ms_day, log_field_count, log_payload, log_prefix, payload_is_valid,
+)
 from logweave.functions.text import is_blank, to_long_strict
 
 # The 15 text fields of ``cm`` beyond the device and user ids, in table order.
@@ -35,14 +37,12 @@ _JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
 
 
 def split_lines(lines: DataFrame, line: str = "line") -> DataFrame:
-    """Add ``prefix``, ``payload``, ``n_fields`` and ``valid`` to each line."""
-    fields = log_fields(F.col(line))
-    return (lines.withColumn("_fields", fields)
-            .withColumn("prefix", F.get("_fields", 0))
-            .withColumn("payload", F.get("_fields", 1))
-            .withColumn("n_fields", F.size("_fields"))
-            .withColumn("valid", payload_is_valid(F.col("_fields")))
-            .drop("_fields"))
+    """Add ``prefix``, ``payload``, ``n_fields`` (capped at 3) and ``valid``."""
+    c = F.col(line)
+    return (lines.withColumn("prefix", log_prefix(c))
+            .withColumn("payload", log_payload(c))
+            .withColumn("n_fields", log_field_count(c))
+            .withColumn("valid", payload_is_valid(F.col("n_fields"), F.col("payload"))))
 
 
 def _is_object(doc: Column, payload: Column) -> Column:

@@ -14,10 +14,13 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-LOG_PAYLOAD_SQL = r"""
+LOG_PAYLOAD_SQL = """
 CREATE OR REPLACE TEMPORARY FUNCTION log_payload(line STRING)
 RETURNS STRING
-RETURN get(split(regexp_replace(line, '[|]+\\z', ''), '[|]', -1), 1)
+RETURN CASE WHEN instr(TRIM(TRAILING '|' FROM line), '|') > 0 THEN
+  substring_index(substring(TRIM(TRAILING '|' FROM line),
+                            instr(TRIM(TRAILING '|' FROM line), '|') + 1), '|', 1)
+END
 """
 
 
