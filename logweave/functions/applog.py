@@ -25,29 +25,24 @@ def _as_col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _trimmed(line: Column) -> Column:
-    return F.rtrim(line, F.lit(LOG_SEPARATOR))
+def _only_separators(text: Column) -> Column:
+    # Used only on rare branches: the trim scans the whole text.
+    return F.rtrim(text, F.lit(LOG_SEPARATOR)) == F.lit("")
 
 
-def _no_fields(line: Column) -> Column:
-    # A non-empty line made only of separators splits into nothing.
-    return (line != F.lit("")) & (_trimmed(line) == F.lit(""))
-
-
-def _first_cut(line: Column) -> Column:
-    return F.instr(_trimmed(line), LOG_SEPARATOR)
-
-
-def _after_first(line: Column) -> Column:
-    return F.substring(_trimmed(line), _first_cut(line) + 1, 1 << 30)
+def _cuts(line: Column) -> tuple[Column, Column]:
+    first = F.instr(line, LOG_SEPARATOR)
+    second = F.call_function("locate", F.lit(LOG_SEPARATOR), line, first + 1)
+    return first, second
 
 
 def log_prefix(line: Column | str) -> Column:
     """Field 1 (the server time), or null when the line has no fields."""
     line = _as_col(line)
-    t = _trimmed(line)
-    first = F.when(_first_cut(line) == 0, t).otherwise(F.substring_index(t, LOG_SEPARATOR, 1))
-    return F.when(~_no_fields(line), first)
+    first, _ = _cuts(line)
+    return (F.when(first == 0, line)
+            .when((first == 1) & _only_separators(line), F.lit(None).cast("string"))
+            .otherwise(F.substring(line, F.lit(1), first - 1)))
 
 
 def log_payload(line: Column | str) -> Column:
@@ -57,15 +52,26 @@ def log_payload(line: Column | str) -> Column:
     more than two fields and is not valid.
     """
     line = _as_col(line)
-    return F.when(_first_cut(line) > 0, F.substring_index(_after_first(line), LOG_SEPARATOR, 1))
+    first, second = _cuts(line)
+    field = (F.when(second == 0, F.substring(line, first + 1, F.lit(1 << 30)))
+             .otherwise(F.substring(line, first + 1, second - first - 1)))
+    rest = F.substring(line, first + 1, F.lit(1 << 30))
+    return (F.when(first == 0, F.lit(None).cast("string"))
+            .when(field != F.lit(""), field)
+            .when(_only_separators(rest), F.lit(None).cast("string"))
+            .otherwise(F.lit("")))
 
 
 def log_field_count(line: Column | str) -> Column:
     """Number of fields, counted up to 3 (3 means "more than two")."""
     line = _as_col(line)
-    return (F.when(_no_fields(line), F.lit(0))
-            .when(_first_cut(line) == 0, F.lit(1))
-            .when(F.instr(_after_first(line), LOG_SEPARATOR) == 0, F.lit(2))
+    first, second = _cuts(line)
+    rest = F.substring(line, first + 1, F.lit(1 << 30))
+    after_second = F.substring(line, second + 1, F.lit(1 << 30))
+    return (F.when(first == 0, F.lit(1))
+            .when(_only_separators(rest), F.when(first == 1, F.lit(0)).otherwise(F.lit(1)))
+            .when(second == 0, F.lit(2))
+            .when(_only_separators(after_second), F.lit(2))
             .otherwise(F.lit(3)))
 
 
