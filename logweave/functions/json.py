@@ -6,7 +6,7 @@ a JSON null and a missing member stay distinguishable.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logweave.functions.text import to_long_strict
@@ -64,3 +64,16 @@ def is_object(doc: Column, text: Column) -> Column:
     return (F.when(doc.isNull(), F.lit(False))
             .when(doc["_corrupt_record"].isNull(), F.lit(True))
             .otherwise(F.json_object_keys(text).isNotNull()))
+
+
+def keep_where(df: DataFrame, condition: Column) -> DataFrame:
+    """Keep the rows meeting ``condition``, evaluated once per row.
+
+    A plain filter on a column computed from ``from_json`` is pushed below
+    the projection that parses, and every reference to the parsed value
+    inside the condition then parses the text again.  Expressing the filter
+    as "zero or one copy of the row" (a generator) keeps the condition
+    above the parse, so each document is parsed exactly once.
+    """
+    keep = F.explode(F.when(condition, F.array(F.lit(True))))
+    return df.select("*", keep.alias("_keep")).drop("_keep")

@@ -130,13 +130,14 @@ def flag_lines(lines: DataFrame) -> DataFrame:
 
 def event_array_text(lines: DataFrame) -> DataFrame:
     """JSON text of each payload's ``et`` member, ``''`` for an invalid line."""
-    split = split_lines(lines)
-    doc = F.from_json(F.col("payload"), TEXT_PAYLOAD, _JSON_OPTIONS)
-    is_obj = doc.isNotNull() & doc[CORRUPT].isNull()
-    return split.select(
+    # The parse gets its own column so the expressions below share one parse.
+    parsed = split_lines(lines).withColumn(
+        "doc", F.from_json(F.col("payload"), TEXT_PAYLOAD, _JSON_OPTIONS))
+    is_obj = F.col("doc").isNotNull() & F.col(f"doc.{CORRUPT}").isNull()
+    return parsed.select(
         "log_file", "line",
-        F.when(F.col("valid"), F.when(is_obj, doc["et"])).otherwise(F.lit("")).alias("et_text"),
-        F.when(F.col("valid") & is_obj, doc["ap"]).alias("ap"),
+        F.when(F.col("valid"), F.when(is_obj, F.col("doc.et"))).otherwise(F.lit("")).alias("et_text"),
+        F.when(F.col("valid") & is_obj, F.col("doc.ap")).alias("ap"),
     )
 
 
@@ -157,17 +158,19 @@ def event_array_element(lines: DataFrame, i: int = 1) -> DataFrame:
 
 def quarantine_reasons(lines: DataFrame) -> DataFrame:
     """Lines that cannot yield events, each with its first failing check."""
-    split = split_lines(lines)
-    doc = F.from_json(F.col("payload"), f"et string, {CORRUPT} string", _JSON_OPTIONS)
-    is_obj = doc.isNotNull() & doc[CORRUPT].isNull()
-    et_is_array = F.ltrim(doc["et"]).startswith("[")
+    parsed = split_lines(lines).withColumn(
+        "doc", F.from_json(F.col("payload"), f"et string, {CORRUPT} string", _JSON_OPTIONS))
+    is_obj = F.col("doc").isNotNull() & F.col(f"doc.{CORRUPT}").isNull()
+    et_is_array = F.ltrim(F.col("doc.et")).startswith("[")
     reason = (F.when(F.col("n_fields") < 2, F.lit("no_payload"))
               .when(F.col("n_fields") > 2, F.lit("extra_fields"))
               .when(is_blank(F.col("payload")), F.lit("blank_payload"))
               .when(~is_obj, F.lit("bad_json"))
-              .when(doc["et"].isNull() | ~et_is_array, F.lit("no_events")))
-    return (split.select("log_file", "line", reason.alias("reason"))
-            .where(F.col("reason").isNotNull()))
+              .when(F.col("doc.et").isNull() | ~et_is_array, F.lit("no_events")))
+    # Zero or one reason per line; a generator keeps the parse from being
+    # copied into a pushed-down filter.
+    return parsed.select("log_file", "line",
+                         F.explode(F.array_compact(F.array(reason))).alias("reason"))
 
 
 def wide_events(lines: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logweave.functions.json import (
-    is_object, json_long, json_string, json_text, parse_object, variant_kind,
+    is_object, json_long, json_string, json_text, keep_where, parse_object, variant_kind,
 )
 
 
@@ -18,7 +18,7 @@ def typed_people(docs: DataFrame, value: str = "value") -> DataFrame:
     """
     doc = parse_object(F.col(value), "id variant, name variant, age variant")
     parsed = docs.select(doc.alias("d"), F.col(value).alias("_v"))
-    parsed = parsed.where(is_object(F.col("d"), F.col("_v")))
+    parsed = keep_where(parsed, is_object(F.col("d"), F.col("_v")))
     age_v = F.col("d.age")
     age = (F.when(age_v.isNull() | F.is_variant_null(age_v), F.lit(0))
            .otherwise(json_long(age_v, quoted=True).try_cast("int")))
@@ -94,7 +94,7 @@ def profiles(docs: DataFrame, value: str = "value") -> DataFrame:
     """``infos.age`` (a quoted integer counts) and ``infos.gender`` per object."""
     doc = parse_object(F.col(value), "infos variant")
     parsed = docs.select(doc.alias("d"), F.col(value).alias("_v"))
-    parsed = parsed.where(is_object(F.col("d"), F.col("_v")))
+    parsed = keep_where(parsed, is_object(F.col("d"), F.col("_v")))
     infos = F.col("d.infos")
     age = F.try_variant_get(infos, "$.age", "variant")
     gender = F.try_variant_get(infos, "$.gender", "variant")
@@ -109,7 +109,7 @@ def explode_scores(docs: DataFrame, value: str = "value") -> DataFrame:
     """One row per element of ``scores``: name, age, position and four marks."""
     doc = parse_object(F.col(value), "name variant, age variant, scores variant")
     parsed = docs.select(doc.alias("d"), F.col(value).alias("_v"))
-    parsed = parsed.where(is_object(F.col("d"), F.col("_v")))
+    parsed = keep_where(parsed, is_object(F.col("d"), F.col("_v")))
     scores = F.col("d.scores")
     elements = F.when(variant_kind(scores).startswith("ARRAY"),
                       F.try_variant_get(scores, "$", "array<variant>"))

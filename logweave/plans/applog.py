@@ -75,11 +75,13 @@ def daily_event_counts(spark: SparkSession, tables: str) -> DataFrame:
 def _device_lines(spark: SparkSession, tables: str) -> DataFrame:
     from logweave.functions.json import json_string
     split = ops.split_lines(_lines(spark, tables)).where(F.col("payload").isNotNull())
-    parsed = ops.parse_payload(split, f"cm variant, {ops.CORRUPT} string")
-    mid = json_string(F.try_variant_get(F.col("doc.cm"), "$.mid", "variant"))
-    return (parsed.where(F.col("is_object"))
-            .select(epoch_ms_day(F.col("prefix")).alias("dt"), mid.alias("mid"))
-            .where(F.col("dt").isNotNull() & F.col("mid").isNotNull()))
+    parsed = ops.parse_payload(split, f"cm struct<mid:variant>, {ops.CORRUPT} string")
+    mid = json_string(F.col("doc.cm.mid"))
+    from logweave.functions.json import keep_where
+    rows = (parsed.where(epoch_ms_day(F.col("prefix")).isNotNull())
+            .select(epoch_ms_day(F.col("prefix")).alias("dt"),
+                    F.when(F.col("is_object"), mid).alias("mid")))
+    return keep_where(rows, F.col("mid").isNotNull())
 
 
 def daily_active_devices(spark: SparkSession, tables: str) -> DataFrame:
@@ -123,15 +125,17 @@ def event_delay_quantiles(spark: SparkSession, tables: str, accuracy: int = 1000
 def device_event_gaps(spark: SparkSession, tables: str) -> DataFrame:
     """Each event with the device's previous event time (0 for its first)."""
     events = ops.flatten_distinct_events(_lines(spark, tables))
-    rows = (events.select("mid_id", to_long_strict(F.col("ett")).alias("ett_ms"))
-            .where(F.col("mid_id").isNotNull() & F.col("ett_ms").isNotNull()))
+    from logweave.functions.json import keep_where
+    rows = keep_where(events.select("mid_id", to_long_strict(F.col("ett")).alias("ett_ms")),
+                      F.col("mid_id").isNotNull() & F.col("ett_ms").isNotNull())
     return lag_by_key(rows, ["mid_id"], "ett_ms", "prev_ett_ms", default=0)
 
 
 def top_devices_per_day(spark: SparkSession, tables: str, n: int = 10) -> DataFrame:
     """The ``n`` devices with most events on each server day."""
-    events = _dated_events(spark, tables).where(
-        F.col("mid_id").isNotNull() & F.col("dt").isNotNull())
+    from logweave.functions.json import keep_where
+    events = keep_where(_dated_events(spark, tables).where(F.col("dt").isNotNull()),
+                        F.col("mid_id").isNotNull())
     counts = events.groupBy("dt", "mid_id").agg(F.count(F.lit(1)).alias("events"))
     ranked = top_n_per_group(counts, ["dt"], [F.col("events").desc(), F.col("mid_id").asc()],
                              n, spread_by="mid_id")
