@@ -101,3 +101,20 @@ def with_user_profile(clicks: DataFrame, hashes: DataFrame,
     keyed = clicks.withColumn("_key", F.concat(F.lit("user:"), F.col("user_id").cast("string")))
     return (keyed.join(profiles, on="_key", how="left")
             .select("partition", "offset", "user_id", "page_id", *fields))
+
+
+def format_click_log(clicks: DataFrame, key_from: int = 1) -> DataFrame:
+    """Clicks rendered as keyed records: ``key-N`` and six tab-separated fields.
+
+    ``N`` counts from ``key_from`` in ``(partition, offset)`` order.  The
+    numbering range-partitions the rows and adds per-range offsets, so no
+    single task sees every row.
+    """
+    from logweave.operators.windows import row_number_by_key
+    fields = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in CLICK_FIELDS]
+    body = F.concat_ws("\t", *fields)
+    keyed = clicks.withColumn("_all", F.lit(0)).withColumn(
+        "_order", F.col("partition").cast("bigint") * F.lit(1 << 40) + F.col("offset"))
+    numbered = row_number_by_key(keyed, ["_all"], "_order", "_n")
+    return numbered.select(F.concat(F.lit("key-"), (F.col("_n") + key_from).cast("string")).alias("key"),
+                           body.alias("value"))
