@@ -19,6 +19,23 @@ DEFAULT_CONF = {
 }
 
 
+# Starting points for a large cluster reading tens of terabytes: many
+# shuffle partitions that adaptive execution coalesces at runtime, input
+# splits of 256 MB, and skew splitting for joins whose hot key holds a large
+# share of the rows.  Broadcasts stay behind Spark's measured-size threshold.
+CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "8000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
 def build_session(master: str | None = None, app_name: str = "logweave",
                   conf: dict[str, str] | None = None) -> SparkSession:
     """Create or reuse a session with the package defaults applied."""
