@@ -128,3 +128,19 @@ def test_click_late_drop(spark, tables):
     events = [(g[8], g[3] * 1000, g[6]) for g in good]
     want = brute.late_drop_counts(events, 60_000_000, 600_000_000)
     assert_same(bag(streams.click_windowed_counts_late_drop(spark, tables).collect()), bag(want))
+
+
+def test_decode_record_values_stream(spark, tables):
+    want = []
+    for r in brute.rows(tables, "topic_records"):
+        dec = [None if x is None else x.decode("utf-8", "replace") for x in (r["key"], r["value"])]
+        want.append((r["topic"], r["partition"], r["offset"], *dec))
+    assert_same(bag(streams.decode_record_values(spark, tables).collect()), bag(want))
+
+
+def test_stamp_times_truncate_to_milliseconds(spark):
+    from logweave.operators.records import stamp_records
+    df = spark.createDataFrame([("t", 0, 0, dt.datetime(2026, 6, 30, 23, 59, 59, 999999))],
+                               "topic string, partition int, offset bigint, timestamp timestamp")
+    row = stamp_records(df).first()
+    assert row.day == "2026-06-30" and row.epoch_ms == 1782863999999
