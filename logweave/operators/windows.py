@@ -96,3 +96,33 @@ def row_number_by_key(df: DataFrame, keys: list[str], order: str, out: str,
         cond = cond & F.col(k).eqNullSafe(F.col(f"_c_{k}"))
     joined = local.join(offsets, on=cond, how="left")
     return joined.select(*df.columns, (F.col("_local") + F.col("_before")).cast("bigint").alias(out))
+
+
+def running_max_by_key(df: DataFrame, keys: list[str], order: str, value: str, out: str,
+                       ranges: int | None = None) -> DataFrame:
+    """Add ``out``: the greatest non-null ``value`` over the key's rows up to
+    and including this one, ascending by ``order`` (rows tied on ``order``
+    all see each other's values).
+
+    Same layout as :func:`lag_by_key`: runs of a range partitioning are
+    scanned locally, then each run adds the maximum of the key's earlier
+    runs, so a hot key never sits in one task.
+    """
+    spark = df.sparkSession
+    if ranges is None:
+        ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sort_cols = [F.col(k).asc_nulls_first() for k in keys] + [F.col(order).asc_nulls_first()]
+    runs = _cut_into_runs(df, ranges, sort_cols)
+    upto = (Window.partitionBy(*keys, "_run").orderBy(F.col(order).asc_nulls_first())
+            .rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    local = runs.withColumn("_local", F.max(F.col(value)).over(upto))
+    per_run = runs.groupBy(*keys, "_run").agg(F.max(F.col(value)).alias("_m"))
+    earlier = Window.partitionBy(*keys).orderBy("_run").rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_run.select(*[F.col(k).alias(f"_c_{k}") for k in keys], F.col("_run").alias("_c_run"),
+                           F.max("_m").over(earlier).alias("_carry"))
+    cond = F.col("_run") == F.col("_c_run")
+    for k in keys:
+        cond = cond & F.col(k).eqNullSafe(F.col(f"_c_{k}"))
+    joined = local.join(carry, on=cond, how="left")
+    result = F.greatest(F.col("_local"), F.col("_carry"))
+    return joined.select(*df.columns, result.cast(df.schema[value].dataType).alias(out))

@@ -258,3 +258,28 @@ def app_events_wide(spark: SparkSession, tables: str, path: str | None = None) -
     events = spark.read.schema(wide.schema).parquet(f"{path}/events")
     return events.select("log_file", "server_time", "dt", "ap", "mid_id", "user_id",
                          *ops.CM_TEXT_FIELDS, "en", "ett", "kv")
+
+
+SESSION_GAP_MS = 30 * 60 * 1000
+
+
+def device_sessions(spark: SparkSession, tables: str, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
+    """Sessions per device: events (distinct lines, integer event times) with
+    no pause longer than ``gap_ms`` (30 minutes by default)."""
+    from logweave.functions.json import keep_where
+    from logweave.operators.sessions import sessionize
+    events = ops.flatten_distinct_events(_lines(spark, tables))
+    rows = keep_where(events.select("mid_id", to_long_strict(F.col("ett")).alias("ett_ms")),
+                      F.col("mid_id").isNotNull() & F.col("ett_ms").isNotNull())
+    return sessionize(rows, "mid_id", "ett_ms", gap_ms)
+
+
+def top_courses_per_day(spark: SparkSession, tables: str, n: int = 10) -> DataFrame:
+    """The ``n`` most favorited courses of each server day (distinct lines;
+    ties by course id; events without a course id left out)."""
+    lines = ops.distinct_lines(_lines(spark, tables))
+    rows = ops.favorites_rows(lines, id_type="bigint").where(F.col("course_id").isNotNull())
+    counts = rows.groupBy("dt", "course_id").agg(F.count(F.lit(1)).alias("favorites"))
+    ranked = top_n_per_group(counts, ["dt"], [F.col("favorites").desc(), F.col("course_id").asc()],
+                             n, spread_by="course_id")
+    return ranked.select("dt", "rank", "course_id", "favorites")

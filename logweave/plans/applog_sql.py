@@ -217,3 +217,32 @@ SELECT log_file, line, CASE WHEN len(arr) > 1 THEN arr[2]::VARCHAR END AS elemen
        len(arr)::INTEGER AS n_events
 FROM a
 """
+
+DEVICE_SESSIONS = f"""
+WITH {_DISTINCT_FIELDS}, {_EVENTS},
+g AS (
+  SELECT mid_id, CASE WHEN regexp_full_match(ett, '[+-]?[0-9]+') THEN TRY_CAST(ett AS BIGINT) END AS ett_ms
+  FROM events WHERE mid_id IS NOT NULL),
+p AS (SELECT mid_id, ett_ms, lag(ett_ms) OVER (PARTITION BY mid_id ORDER BY ett_ms) AS prev
+      FROM g WHERE ett_ms IS NOT NULL),
+o AS (SELECT mid_id, ett_ms, CASE WHEN prev IS NULL OR ett_ms - prev > 1800000 THEN ett_ms END AS open FROM p),
+s AS (SELECT mid_id, ett_ms, max(open) OVER (PARTITION BY mid_id ORDER BY ett_ms
+                                              RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session_start_ms
+      FROM o)
+SELECT mid_id, session_start_ms, max(ett_ms) AS session_end_ms, count(*)::BIGINT AS events
+FROM s GROUP BY mid_id, session_start_ms
+"""
+
+TOP_COURSES_PER_DAY = f"""
+WITH {_DISTINCT_FIELDS}, {_EVENTS},
+fav AS (
+  SELECT {_DAY.format(x='prefix')} AS dt,
+    CASE WHEN regexp_full_match(json_extract_string(e, '$.kv.course_id'), '[+-]?[0-9]+')
+         THEN TRY_CAST(json_extract_string(e, '$.kv.course_id') AS BIGINT) END AS course_id
+  FROM events WHERE en = 'favorites'),
+c AS (SELECT dt, course_id, count(*)::BIGINT AS favorites FROM fav
+      WHERE dt IS NOT NULL AND course_id IS NOT NULL GROUP BY ALL),
+r AS (SELECT dt, row_number() OVER (PARTITION BY dt ORDER BY favorites DESC, course_id) AS rank,
+             course_id, favorites FROM c)
+SELECT dt, rank::INTEGER AS rank, course_id, favorites FROM r WHERE rank <= 10
+"""

@@ -167,3 +167,26 @@ def test_kv_store_cases(spark):
 def test_glob(spark, pattern, key, hit):
     df = spark.createDataFrame([(key,)], "key string")
     assert (df.where(F.col("key").rlike(glob_to_regex(pattern))).count() == 1) == hit
+
+
+def test_sessions_on_a_hot_key_spread_over_runs(spark):
+    from logweave.operators.sessions import sessionize
+    times = sorted({(i * 7919) % 200_000 for i in range(4000)})
+    rows = [("hot", t * 1000) for t in times] + [("cold", 5), ("cold", 5), ("cold", 2_000_000)]
+    df = spark.createDataFrame(rows, "k string, t long")
+    want = []
+    for key in ("hot", "cold"):
+        ts = sorted(t for k, t in rows if k == key)
+        start, prev, n = ts[0], ts[0], 0
+        for t in ts:
+            if t - prev > 1_800_000:
+                want.append((key, start, prev, n))
+                start, n = t, 0
+            prev, n = t, n + 1
+        want.append((key, start, prev, n))
+    spark.conf.set("spark.sql.shuffle.partitions", "16")
+    try:
+        got = sessionize(df, "k", "t", 1_800_000)
+        assert bag(got.collect()) == bag(want)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
