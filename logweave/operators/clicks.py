@@ -23,14 +23,16 @@ def click_records(records: DataFrame, topic: str = "user_clicks") -> DataFrame:
     return dedup_records(records.where(F.col("topic") == topic))
 
 
-def classify_clicks(records: DataFrame) -> DataFrame:
+def classify_clicks(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Parse every click value; ``reason`` is null for a good record.
 
     Checks in order: ``null_value``, ``field_count`` (not six fields) and
     ``bad_number`` (epoch_ms, user_id or page_id not a 64-bit integer).
+    Columns named in ``keep`` are carried along.
     """
+    keep = keep or []
     text = decode_utf8(F.col("value"))
-    parsed = records.select("partition", "offset", text.alias("value_text"),
+    parsed = records.select("partition", "offset", *keep, text.alias("value_text"),
                             split_fields(text, "\t").alias("_f"))
     nums = {name: to_long_strict(F.get(F.col("_f"), i))
             for i, name in enumerate(CLICK_FIELDS) if name in NUMERIC_FIELDS}
@@ -41,7 +43,7 @@ def classify_clicks(records: DataFrame) -> DataFrame:
               .when(~all_nums, F.lit("bad_number")))
     cols = [nums[n].alias(n) if n in nums else F.get(F.col("_f"), i).alias(n)
             for i, n in enumerate(CLICK_FIELDS)]
-    return parsed.select("partition", "offset", "value_text", *cols, reason.alias("reason"))
+    return parsed.select("partition", "offset", *keep, "value_text", *cols, reason.alias("reason"))
 
 
 def good_clicks(classified: DataFrame) -> DataFrame:
