@@ -16,8 +16,15 @@ RECORD_KEY = ["topic", "partition", "offset"]
 
 
 def dedup_records(records: DataFrame) -> DataFrame:
-    """One row per ``(topic, partition, offset)``; repeats are identical copies."""
-    return records.dropDuplicates(RECORD_KEY)
+    """One row per ``(topic, partition, offset)``.
+
+    A log redelivers whole records, so rows sharing a position are identical
+    copies and a whole-row distinct keeps exactly one per position.  Unlike a
+    keyed dedupe that must pick a first value of the binary columns (a
+    sort-based aggregate), the distinct runs as a hash aggregate that also
+    drops copies map-side.
+    """
+    return records.distinct()
 
 
 def decode_records(records: DataFrame) -> DataFrame:

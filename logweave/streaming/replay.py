@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from logweave.session import shared_root
+
 BATCHES_PER_CHUNK = 4096
 
 
@@ -24,8 +26,12 @@ def batch_watermarks(rows: DataFrame, batch_col: str, event_us_col: str) -> Data
     maximum over chunks covers a small table, and the running maximum inside
     each chunk is a window over at most ``BATCHES_PER_CHUNK`` rows.
     """
+    # One row per batch; checkpointed so the two uses below do not each
+    # re-read the rows.
+    shared_root(rows.sparkSession)
     per_batch = rows.groupBy(batch_col).agg(F.max(event_us_col).alias("_m"))
-    per_batch = per_batch.withColumn("_chunk", F.floor(F.col(batch_col) / BATCHES_PER_CHUNK))
+    per_batch = (per_batch.withColumn("_chunk", F.floor(F.col(batch_col) / BATCHES_PER_CHUNK))
+                 .checkpoint(eager=True))
     per_chunk = per_batch.groupBy("_chunk").agg(F.max("_m").alias("_cm"))
     earlier_chunks = Window.orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     chunk_prefix = per_chunk.select("_chunk", F.max("_cm").over(earlier_chunks).alias("_before_chunk"))
