@@ -9,7 +9,7 @@ from logweave.operators import people as ops
 from logweave.operators.udfs import count_names_containing as _count_containing
 from logweave.operators.windows import lag_by_key
 from logweave.sources.catalog import save_as_new_table
-from logweave.sources.json_schema import schema_leaves, infer_json_schema
+from logweave.sources.json_schema import discover_leaves
 from logweave.sources.tables import read_table
 
 
@@ -80,7 +80,7 @@ def json_lines_schema_report(spark: SparkSession, tables: str) -> DataFrame:
     rows = []
     for dataset, table in JSON_DATASETS.items():
         docs = read_table(spark, tables, table)
-        rows += [(dataset, p, t) for p, t in schema_leaves(infer_json_schema(spark, docs, "value"))]
+        rows += [(dataset, p, t) for p, t in discover_leaves(docs, "value")]
     return spark.createDataFrame(rows, "dataset string, path string, type string")
 
 

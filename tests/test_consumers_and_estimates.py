@@ -134,6 +134,8 @@ def _leaves(shape, path=""):
     if shape[0] == "obj":
         return [x for k, v in shape[1].items() for x in _leaves(v, f"{path}.{k}" if path else k)]
     if shape[0] == "arr":
+        if shape[1] is None:
+            return [(path, "string")]
         return _leaves(shape[1], path + "[]")
     return [(path, shape[1])]
 
@@ -215,3 +217,16 @@ def test_plan_shapes(spark, small):
     assert "Join" not in plan
     scan = applog.daily_active_devices(spark, small)._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<line:string>" in scan
+
+
+def test_schema_report_rules(spark):
+    from logweave.sources.json_schema import discover_leaves
+    # Documents made up for the test: mixed kinds, nulls, empty arrays, a bad line.
+    docs = ['{"a":1,"b":"x","c":null,"d":[],"e":[1,2.5],"f":{"g":true},"h w":1,"i":99999999999999999999}',
+            '{"a":2.5,"b":3,"c":null,"d":[],"f":{"g":false,"k":[{"z":1}]},"j":"s","dup":1,"dup":"t"}',
+            "[1]", "bad", "", "   "]
+    df = spark.createDataFrame([(d,) for d in docs], "v string")
+    assert sorted(discover_leaves(df, "v")) == sorted([
+        ("a", "double"), ("b", "string"), ("c", "string"), ("d", "string"), ("e[]", "double"),
+        ("f.g", "boolean"), ("f.k[].z", "bigint"), ("h w", "bigint"), ("i", "bigint"), ("j", "string"),
+        ("dup", "string"), ("_corrupt_record", "string")])
