@@ -146,3 +146,47 @@ def test_distinct_words_estimate(spark, tables):
     for m, n in tokens.items():
         est, toks = got[brute.stamp(m)]
         assert toks == n and abs(est - len(words[m])) <= 0.05 * len(words[m])
+
+
+def test_live_click_stream_matches_replay(spark, tmp_path):
+    from logweave.operators.clicks import classify_clicks, click_records, good_clicks
+    from logweave.streaming.replay import late_drop_window_counts
+    # Click records made up for the test: arrival batches 5 s apart; the
+    # third batch carries a click from 20 minutes earlier, which is late.
+    base = 1_700_000_000
+    batches = [[(0, base + 1, "ads")], [(1, base + 1200, "ads"), (2, base + 1210, "push")],
+               [(3, base + 5, "ads"), (4, base + 1300, "push")], [(5, base + 2000, "ads")]]
+    schema = "topic string, partition int, offset bigint, key binary, value binary, timestamp timestamp"
+    rows_all = []
+    for i, batch in enumerate(batches):
+        rows = [("user_clicks", 0, off, None, f"2023-11-14\t{sec * 1000}\t1\t2\t{ch}\tView".encode(),
+                 dt.datetime(2024, 1, 1) + dt.timedelta(seconds=5 * i)) for off, sec, ch in batch]
+        rows_all += rows
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(str(tmp_path / f"in/b{i}"))
+        os.utime(tmp_path / f"in/b{i}", (1_000_000 + i, 1_000_000 + i))
+    stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
+              .option("recursiveFileLookup", "true").parquet(str(tmp_path / "in")))
+    counts = streams.click_windowed_counts_stream(good_clicks(classify_clicks(stream)))
+    out = str(tmp_path / "out")
+    sinks.run_to_end(counts, str(tmp_path / "ck"), "append", sinks.batch_folder_writer(out))
+    emitted = bag(sinks.read_batches(spark, out, counts.schema).drop("batch_id").collect())
+    table = spark.createDataFrame(rows_all, schema)
+    clicks = classify_clicks(click_records(table), keep=["timestamp"]).where("reason IS NULL")
+    replayed = late_drop_window_counts(
+        clicks.select("timestamp", F.timestamp_millis("epoch_ms").alias("event_ts"), "channel"),
+        "timestamp", "event_ts", "channel", 60, 600, count_col="clicks")
+    expected = bag(replayed.collect())
+
+    def at(sec):
+        return dt.datetime(1970, 1, 1) + dt.timedelta(seconds=sec)
+
+    first_window = at(base // 60 * 60)
+    assert (first_window, "ads", 1) in expected
+    # Append mode emits the windows that ended before the last watermark.
+    # Spark's own watermark keeps the late click: its window is still in
+    # state during the batch that finalizes it.  The exact per-batch rule
+    # (the replay) drops it; every other window agrees.
+    final_mark = at(base + 2000 - 600)
+    closed = bag([r for r in expected.elements() if r[0] + dt.timedelta(minutes=1) <= final_mark])
+    assert emitted - bag([(first_window, "ads", 2)]) == closed - bag([(first_window, "ads", 1)])
+    assert (first_window, "ads", 2) in emitted
