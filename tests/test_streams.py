@@ -74,8 +74,14 @@ def test_live_late_drop_stream_matches_replay(spark):
     counts = streams.sent_time_word_count_stream(stream)
     out = os.path.join(folder, "out")
     sinks.run_to_end(counts, os.path.join(folder, "ck"), "append", sinks.batch_folder_writer(out))
-    emitted = bag(sinks.read_batches(spark, out, counts.schema).drop("batch_id").collect())
-    assert emitted == bag([(_at(0), "w", 1), (_at(95), "w", 1), (_at(100), "w", 2)])
+    from logweave.streaming.late import final_counts
+    emitted = sinks.read_batches(spark, out, counts.schema)
+    got = bag(final_counts(emitted, "word").collect())
+    # The rows at second 2 ("w" and "x") are late; the window at 200 is still open.
+    assert got == bag([(_at(0), "w", 1), (_at(95), "w", 1), (_at(100), "w", 2), (_at(200), "w", 1)])
+    t0_ms = int(T0.replace(tzinfo=dt.timezone.utc).timestamp() * 1000)
+    finished = bag(emitted.where("final").select("window_start_ms").collect())
+    assert finished == bag([(t0_ms + s * 1000,) for s in (0, 95, 100)])
 
 
 @pytest.fixture(scope="module", params=["small", "odd"])
@@ -169,24 +175,37 @@ def test_live_click_stream_matches_replay(spark, tmp_path):
     counts = streams.click_windowed_counts_stream(good_clicks(classify_clicks(stream)))
     out = str(tmp_path / "out")
     sinks.run_to_end(counts, str(tmp_path / "ck"), "append", sinks.batch_folder_writer(out))
-    emitted = bag(sinks.read_batches(spark, out, counts.schema).drop("batch_id").collect())
+    from logweave.streaming.late import final_counts
+    got = bag(final_counts(sinks.read_batches(spark, out, counts.schema), "channel", "clicks").collect())
     table = spark.createDataFrame(rows_all, schema)
     clicks = classify_clicks(click_records(table), keep=["timestamp"]).where("reason IS NULL")
     replayed = late_drop_window_counts(
         clicks.select("timestamp", F.timestamp_millis("epoch_ms").alias("event_ts"), "channel"),
         "timestamp", "event_ts", "channel", 60, 600, count_col="clicks")
-    expected = bag(replayed.collect())
-
-    def at(sec):
-        return dt.datetime(1970, 1, 1) + dt.timedelta(seconds=sec)
-
-    first_window = at(base // 60 * 60)
-    assert (first_window, "ads", 1) in expected
-    # Append mode emits the windows that ended before the last watermark.
-    # Spark's own watermark keeps the late click: its window is still in
-    # state during the batch that finalizes it.  The exact per-batch rule
-    # (the replay) drops it; every other window agrees.
-    final_mark = at(base + 2000 - 600)
-    closed = bag([r for r in expected.elements() if r[0] + dt.timedelta(minutes=1) <= final_mark])
-    assert emitted - bag([(first_window, "ads", 2)]) == closed - bag([(first_window, "ads", 1)])
-    assert (first_window, "ads", 2) in emitted
+    # The click from 20 minutes earlier is dropped by both.
+    assert got == bag(replayed.collect())
+    assert (dt.datetime(1970, 1, 1) + dt.timedelta(seconds=base // 60 * 60), "ads", 1) in got
+
+
+def test_exact_late_rule_as_a_stream(spark, tmp_path):
+    from logweave.streaming.late import final_counts, late_drop_counts_stream
+    # Arrival batches of send seconds [1], [100], [101], [2, 97], [200] plus
+    # a batch whose late row lands in the window it closes.
+    batches = [[1], [100], [101], [2, 97, 186], [200], [187, 300]]
+    schema = "sent_ts timestamp, word string"
+    for i, secs in enumerate(batches):
+        spark.createDataFrame([(_at(x), "w") for x in secs], schema).coalesce(1) \
+            .write.parquet(str(tmp_path / f"in/b{i}"))
+        os.utime(tmp_path / f"in/b{i}", (1_000_000 + i, 1_000_000 + i))
+    stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
+              .option("recursiveFileLookup", "true").parquet(str(tmp_path / "in")))
+    counts = late_drop_counts_stream(stream, "sent_ts", "word", 5, 10)
+    out = str(tmp_path / "out")
+    sinks.run_to_end(counts, str(tmp_path / "ck"), "append", sinks.batch_folder_writer(out))
+    got = bag(final_counts(sinks.read_batches(spark, out, counts.schema), "word").collect())
+    arrivals = [(5 * i, x, "w") for i, secs in enumerate(batches) for x in secs]
+    tables = _text_table(spark, arrivals)
+    want = bag(streams.sent_time_word_count_late_drop(spark, tables).collect())
+    assert got == want
+    # 2 is late; 187 is late for the window [185, 190) that its own batch closes.
+    assert (_at(0), "w", 1) in got and (_at(185), "w", 1) in got
