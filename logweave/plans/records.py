@@ -142,3 +142,10 @@ def token_self_join_reduce(spark: SparkSession, tables: str) -> DataFrame:
 def distinct_token_count(spark: SparkSession, tables: str) -> DataFrame:
     """Number of distinct tab-separated click tokens."""
     return tok.distinct_tokens(_click_tokens(spark, tables))
+
+
+def format_click_records(spark: SparkSession, tables: str) -> DataFrame:
+    """Parsed clicks rendered back as keyed topic records (``key-N`` and six
+    tab-separated fields), the form a click producer publishes; parsing the
+    values again gives the same clicks."""
+    return clk.format_click_log(clk.good_clicks(_clicks_classified(spark, tables)))

@@ -11,7 +11,7 @@ from tests.helpers import bag
 
 def test_click_log_round_trip(spark, odd):
     parsed = records.parse_click_records(spark, odd)
-    rendered = clk.format_click_log(parsed)
+    rendered = records.format_click_records(spark, odd)
     assert rendered.select("key").distinct().count() == parsed.count()
     keys = sorted(int(r.key.split("-")[1]) for r in rendered.collect())
     assert keys == list(range(1, parsed.count() + 1))
