@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from logweave.functions.applog import (
     epoch_ms_day, log_field_count, log_payload, log_prefix, payload_is_valid,
 )
+from logweave.functions.json import is_object
 from logweave.functions.text import is_blank, to_long_strict
 
 # The 15 text fields of ``cm`` beyond the device and user ids, in table order.
@@ -45,21 +46,12 @@ def split_lines(lines: DataFrame, line: str = "line") -> DataFrame:
             .withColumn("valid", payload_is_valid(F.col("n_fields"), F.col("payload"))))
 
 
-def _is_object(doc: Column, payload: Column) -> Column:
-    # from_json fills the corrupt column both for text that is no JSON object
-    # and for an object whose members merely mismatch the schema; only the
-    # rare second case needs a further check of the outer object.
-    return (F.when(doc.isNull(), F.lit(False))
-            .when(doc[CORRUPT].isNull(), F.lit(True))
-            .otherwise(F.json_object_keys(payload).isNotNull()))
-
-
 def parse_payload(df: DataFrame, schema: str = NARROW_PAYLOAD,
                   payload: str = "payload") -> DataFrame:
     """Parse the payload once into ``doc`` and flag ``is_object``."""
     doc = F.from_json(F.col(payload), schema, _JSON_OPTIONS)
     return (df.withColumn("doc", doc)
-            .withColumn("is_object", _is_object(F.col("doc"), F.col(payload))))
+            .withColumn("is_object", is_object(F.col("doc"), F.col(payload))))
 
 
 def explode_events(parsed: DataFrame) -> DataFrame:
@@ -147,7 +139,7 @@ def event_array_element(lines: DataFrame, i: int = 1) -> DataFrame:
     split = split_lines(lines)
     doc = F.from_json(F.col("payload"), schema, _JSON_OPTIONS)
     parsed = split.withColumn("doc", doc).withColumn(
-        "is_object", _is_object(F.col("doc"), F.col("payload")))
+        "is_object", is_object(F.col("doc"), F.col("payload")))
     arr = F.when(F.col("is_object"), F.col("doc.et"))
     return parsed.select(
         "log_file", "line",
