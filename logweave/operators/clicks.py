@@ -12,7 +12,7 @@ from logweave.functions.sketch import approx_distinct
 from logweave.functions.text import decode_utf8, split_fields, to_long_strict
 from logweave.operators.ranking import top_n_per_group
 from logweave.operators.records import dedup_records
-from logweave.operators.windows import lag_by_key
+from logweave.operators.windows import lag_by_key, row_number_by_key
 
 CLICK_FIELDS = ["day", "epoch_ms", "user_id", "page_id", "channel", "action"]
 NUMERIC_FIELDS = ["epoch_ms", "user_id", "page_id"]
@@ -112,7 +112,6 @@ def format_click_log(clicks: DataFrame, key_from: int = 1) -> DataFrame:
     numbering range-partitions the rows and adds per-range offsets, so no
     single task sees every row.
     """
-    from logweave.operators.windows import row_number_by_key
     fields = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in CLICK_FIELDS]
     body = F.concat_ws("\t", *fields)
     keyed = clicks.withColumn("_all", F.lit(0)).withColumn(

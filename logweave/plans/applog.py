@@ -4,12 +4,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from logweave.functions.applog import epoch_ms_day
+from logweave.functions.json import json_string, keep_where
+from logweave.functions.sketch import approx_distinct
 from logweave.functions.text import to_long_strict
 from logweave.operators import applog as ops
 from logweave.operators.ranking import top_n_per_group
+from logweave.operators.sessions import sessionize
+from logweave.operators.udfs import register_log_payload_function
 from logweave.operators.windows import lag_by_key
+from logweave.session import fresh_dir
+from logweave.sources.catalog import (
+    create_external_table, drop_table_if_exists, overwrite_partitions,
+)
+from logweave.sources.json_schema import schema_report
 from logweave.sources.tables import read_table
 
 LOG_TABLE = "app_log_lines"
@@ -28,7 +38,6 @@ def flag_valid_log_lines(spark: SparkSession, tables: str) -> DataFrame:
 def sql_payload_function(spark: SparkSession, tables: str) -> DataFrame:
     """The payload extraction registered as SQL function ``log_payload`` and
     applied from SQL to every line of a named view."""
-    from logweave.operators.udfs import register_log_payload_function
     register_log_payload_function(spark)
     _lines(spark, tables).createOrReplaceTempView("app_log_lines")
     return spark.sql("SELECT log_file, line, log_payload(line) AS payload FROM app_log_lines")
@@ -73,11 +82,9 @@ def daily_event_counts(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _device_lines(spark: SparkSession, tables: str) -> DataFrame:
-    from logweave.functions.json import json_string
     split = ops.split_lines(_lines(spark, tables)).where(F.col("payload").isNotNull())
     parsed = ops.parse_payload(split, f"cm struct<mid:variant>, {ops.CORRUPT} string")
     mid = json_string(F.col("doc.cm.mid"))
-    from logweave.functions.json import keep_where
     rows = (parsed.where(epoch_ms_day(F.col("prefix")).isNotNull())
             .select(epoch_ms_day(F.col("prefix")).alias("dt"),
                     F.when(F.col("is_object"), mid).alias("mid")))
@@ -97,7 +104,6 @@ def daily_active_devices_approx(spark: SparkSession, tables: str) -> DataFrame:
     Sketches merge map-side, so the job shuffles one fixed-size sketch per
     day and partition instead of the device ids.
     """
-    from logweave.functions.sketch import approx_distinct
     rows = _device_lines(spark, tables)
     return rows.groupBy("dt").agg(approx_distinct("mid").alias("devices_est"),
                                   F.count(F.lit(1)).alias("lines"))
@@ -125,7 +131,6 @@ def event_delay_quantiles(spark: SparkSession, tables: str, accuracy: int = 1000
 def device_event_gaps(spark: SparkSession, tables: str) -> DataFrame:
     """Each event with the device's previous event time (0 for its first)."""
     events = ops.flatten_distinct_events(_lines(spark, tables))
-    from logweave.functions.json import keep_where
     rows = keep_where(events.select("mid_id", to_long_strict(F.col("ett")).alias("ett_ms")),
                       F.col("mid_id").isNotNull() & F.col("ett_ms").isNotNull())
     return lag_by_key(rows, ["mid_id"], "ett_ms", "prev_ett_ms", default=0)
@@ -133,7 +138,6 @@ def device_event_gaps(spark: SparkSession, tables: str) -> DataFrame:
 
 def top_devices_per_day(spark: SparkSession, tables: str, n: int = 10) -> DataFrame:
     """The ``n`` devices with most events on each server day."""
-    from logweave.functions.json import keep_where
     events = keep_where(_dated_events(spark, tables).where(F.col("dt").isNotNull()),
                         F.col("mid_id").isNotNull())
     counts = events.groupBy("dt", "mid_id").agg(F.count(F.lit(1)).alias("events"))
@@ -189,7 +193,6 @@ def quarantine_bad_log_lines(spark: SparkSession, tables: str) -> DataFrame:
 
 def app_log_schema_report(spark: SparkSession, tables: str) -> DataFrame:
     """Schema discovered across all payloads, one row per leaf path."""
-    from logweave.sources.json_schema import schema_report
     payloads = ops.split_lines(_lines(spark, tables)).where(F.col("payload").isNotNull())
     return schema_report(spark, payloads, "payload")
 
@@ -198,7 +201,6 @@ FAVORITES_TABLE = "dwd_favorites_log"
 
 
 def _favorites_schema():
-    from pyspark.sql import types as T
     fields = [T.StructField(c, T.IntegerType() if c in ("id", "course_id", "userid")
                             else T.StringType()) for c in ops.FAVORITES_COLUMNS]
     return T.StructType(fields + [T.StructField("dt", T.StringType())])
@@ -213,9 +215,6 @@ def load_favorites(spark: SparkSession, lines: DataFrame, location: str,
     present in this load are overwritten, so loading a day twice leaves the
     table unchanged.
     """
-    from logweave.sources.catalog import (
-        create_external_table, drop_table_if_exists, overwrite_partitions,
-    )
     drop_table_if_exists(spark, table)
     create_external_table(spark, table, _favorites_schema(), ["dt"], location)
     overwrite_partitions(ops.favorites_rows(lines), table)
@@ -225,7 +224,6 @@ def load_favorites(spark: SparkSession, lines: DataFrame, location: str,
 def load_favorites_by_day(spark: SparkSession, tables: str, location: str | None = None,
                           table: str = FAVORITES_TABLE) -> DataFrame:
     """Favorites events loaded into a 22-column table partitioned by ``dt``."""
-    from logweave.session import fresh_dir
     location = location or fresh_dir(spark, "favorites")
     return load_favorites(spark, _lines(spark, tables), location, table)
 
@@ -234,8 +232,6 @@ def recreate_favorites_table(spark: SparkSession, tables: str, location: str | N
                              table: str = FAVORITES_TABLE) -> DataFrame:
     """Load the favorites table, drop its definition, declare it again over the
     same location, and show what it then holds (all partitions recovered)."""
-    from logweave.session import fresh_dir
-    from logweave.sources.catalog import create_external_table, drop_table_if_exists
     location = location or fresh_dir(spark, "favorites")
     load_favorites(spark, _lines(spark, tables), location, table)
     drop_table_if_exists(spark, table)
@@ -247,7 +243,6 @@ def recreate_favorites_table(spark: SparkSession, tables: str, location: str | N
 def app_events_wide(spark: SparkSession, tables: str, path: str | None = None) -> DataFrame:
     """The full event table, written partitioned by ``dt``, with rejected lines
     written to a quarantine beside it; returns the event table read back."""
-    from logweave.session import fresh_dir
     path = path or fresh_dir(spark, "app-events")
     lines = _lines(spark, tables)
     ops.quarantine_reasons(lines).write.mode("overwrite").parquet(f"{path}/quarantine")
@@ -266,8 +261,6 @@ SESSION_GAP_MS = 30 * 60 * 1000
 def device_sessions(spark: SparkSession, tables: str, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
     """Sessions per device: events (distinct lines, integer event times) with
     no pause longer than ``gap_ms`` (30 minutes by default)."""
-    from logweave.functions.json import keep_where
-    from logweave.operators.sessions import sessionize
     events = ops.flatten_distinct_events(_lines(spark, tables))
     rows = keep_where(events.select("mid_id", to_long_strict(F.col("ett")).alias("ett_ms")),
                       F.col("mid_id").isNotNull() & F.col("ett_ms").isNotNull())
