@@ -72,3 +72,22 @@ def count_names_containing(spark: SparkSession, people: DataFrame,
     register_count_containing(spark, needle)
     people.createOrReplaceTempView("people")
     return spark.sql(count_names_containing_sql("people", needle))
+
+
+def register_sql_function(spark: SparkSession, name: str, params: str, returns: str,
+                          body: str) -> None:
+    """Register a SQL-bodied temporary function, e.g.
+    ``register_sql_function(spark, "day_of", "ms BIGINT", "STRING",
+    "date_format(timestamp_millis(ms), 'yyyy-MM-dd')")``.  Catalyst inlines
+    the body, so it runs as generated code like any built-in expression."""
+    spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}({params}) RETURNS {returns} RETURN {body}")
+
+
+def register_aggregate(spark: SparkSession, name: str, fn, return_type: str) -> None:
+    """Register a grouped aggregate written over pandas Series for SQL.
+
+    Spark gives Python aggregates no map-side step; call it per group of a
+    bounded size (for a global result, per input split, then merge natively
+    as :func:`count_names_containing_sql` does).
+    """
+    spark.udf.register(name, F.pandas_udf(fn, return_type))
