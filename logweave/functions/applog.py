@@ -12,13 +12,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from logweave.functions.text import is_blank, split_fields, to_long_strict
+from logweave.functions.times import epoch_ms_to_timestamp
 
 LOG_SEPARATOR = "|"
 
-# Epoch milliseconds of 0001-01-01 and 9999-12-31T23:59:59.999, the span a
-# four-digit day string can show.
-MIN_EPOCH_MS = -62135596800000
-MAX_EPOCH_MS = 253402300799999
 
 
 def _as_col(c: Column | str) -> Column:
@@ -87,6 +84,4 @@ def payload_is_valid(n_fields: Column, payload: Column) -> Column:
 
 def epoch_ms_day(text: Column | str) -> Column:
     """UTC day ``yyyy-MM-dd`` of epoch-millisecond text; null unless an integer."""
-    ms = to_long_strict(text)
-    in_range = ms.between(MIN_EPOCH_MS, MAX_EPOCH_MS)
-    return F.when(in_range, F.date_format(F.timestamp_millis(ms), "yyyy-MM-dd"))
+    return F.date_format(epoch_ms_to_timestamp(to_long_strict(text)), "yyyy-MM-dd")

@@ -18,3 +18,15 @@ def stamp_day(ts: Column | str) -> Column:
 def stamp_epoch_ms(ts: Column | str) -> Column:
     """Whole milliseconds since the Unix epoch, sub-millisecond digits dropped."""
     return F.unix_millis(_as_col(ts).cast("timestamp"))
+
+
+# Epoch milliseconds of 0001-01-01 and 9999-12-31T23:59:59.999.
+MIN_EPOCH_MS = -62135596800000
+MAX_EPOCH_MS = 253402300799999
+
+
+def epoch_ms_to_timestamp(ms: Column | str) -> Column:
+    """Epoch milliseconds as a timestamp; null outside years 1 to 9999, where
+    the conversion would overflow."""
+    ms = _as_col(ms)
+    return F.timestamp_millis(F.when(ms.between(MIN_EPOCH_MS, MAX_EPOCH_MS), ms))

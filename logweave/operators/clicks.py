@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from logweave.functions.sketch import approx_distinct
 from logweave.functions.text import decode_utf8, split_fields, to_long_strict
+from logweave.functions.times import epoch_ms_to_timestamp
 from logweave.operators.ranking import top_n_per_group
 from logweave.operators.records import dedup_records
 from logweave.operators.windows import lag_by_key, row_number_by_key
@@ -74,9 +75,7 @@ def click_gaps(clicks: DataFrame) -> DataFrame:
 
 
 def click_hour(clicks: DataFrame) -> DataFrame:
-    ms = F.col("epoch_ms")
-    in_range = ms.between(-62135596800000, 253402300799999)
-    hour = F.date_trunc("hour", F.timestamp_millis(F.when(in_range, ms)))
+    hour = F.date_trunc("hour", epoch_ms_to_timestamp("epoch_ms"))
     return clicks.withColumn("hour_start", hour).where(F.col("hour_start").isNotNull())
 
 

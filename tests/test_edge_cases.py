@@ -190,3 +190,12 @@ def test_sessions_on_a_hot_key_spread_over_runs(spark):
         assert bag(got.collect()) == bag(want)
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
+
+
+def test_out_of_range_epochs_give_nulls(spark):
+    from logweave.functions.applog import epoch_ms_day
+    from logweave.functions.times import epoch_ms_to_timestamp
+    df = spark.createDataFrame([("9999999999999999",), ("1780272689932",), ("-1",), ("x",)], "t string")
+    got = [tuple(r) for r in df.select(epoch_ms_day("t"),
+                                       epoch_ms_to_timestamp(F.col("t").try_cast("bigint")).isNull()).collect()]
+    assert got == [(None, True), ("2026-06-01", False), ("1969-12-31", False), (None, True)]
