@@ -12,16 +12,17 @@ from logweave.functions.sketch import approx_distinct
 from logweave.functions.text import decode_utf8, split_fields, to_long_strict
 from logweave.functions.times import epoch_ms_to_timestamp
 from logweave.operators.ranking import top_n_per_group
-from logweave.operators.records import dedup_records
+from logweave.operators.records import dedup_positions
 from logweave.operators.windows import lag_by_key, row_number_by_key
 
 CLICK_FIELDS = ["day", "epoch_ms", "user_id", "page_id", "channel", "action"]
 NUMERIC_FIELDS = ["epoch_ms", "user_id", "page_id"]
 
 
-def click_records(records: DataFrame, topic: str = "user_clicks") -> DataFrame:
-    """The topic's records, each ``(partition, offset)`` once."""
-    return dedup_records(records.where(F.col("topic") == topic))
+def click_records(records: DataFrame, topic: str = "user_clicks",
+                  columns: tuple[str, ...] = ("value", "timestamp")) -> DataFrame:
+    """The topic's records, each ``(partition, offset)`` once, with ``columns``."""
+    return dedup_positions(records.where(F.col("topic") == topic), *columns)
 
 
 def classify_clicks(records: DataFrame, keep: list[str] | None = None) -> DataFrame:

@@ -27,6 +27,17 @@ def dedup_records(records: DataFrame) -> DataFrame:
     return records.distinct()
 
 
+def dedup_positions(records: DataFrame, *columns: str) -> DataFrame:
+    """One row per position carrying only ``columns``.
+
+    Selecting the needed columns before the distinct keeps the shuffle to
+    the bytes the caller uses (a binary value need not travel when only the
+    append time is wanted).
+    """
+    keep = [c for c in RECORD_KEY if c not in columns] + list(columns)
+    return records.select(*keep).distinct()
+
+
 def decode_records(records: DataFrame) -> DataFrame:
     """Key and value as UTF-8 text (invalid bytes become U+FFFD)."""
     return records.select("topic", "partition", "offset",
@@ -127,4 +138,4 @@ def records_from_positions(records: DataFrame, positions: DataFrame) -> DataFram
     pos = positions.select("topic", "partition", "next_offset")
     return (records.join(pos, on=["topic", "partition"])
             .where(F.col("offset") >= F.col("next_offset"))
-            .drop("next_offset").dropDuplicates(RECORD_KEY))
+            .drop("next_offset").distinct())

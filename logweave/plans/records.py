@@ -38,7 +38,7 @@ def offset_audit(spark: SparkSession, tables: str) -> DataFrame:
 
 def stamp_record_times(spark: SparkSession, tables: str) -> DataFrame:
     """Each record's append time as a UTC day and epoch milliseconds."""
-    return ops.stamp_records(ops.dedup_records(_records(spark, tables)))
+    return ops.stamp_records(ops.dedup_positions(_records(spark, tables), "timestamp"))
 
 
 def current_positions(spark: SparkSession, tables: str) -> DataFrame:
@@ -70,7 +70,7 @@ def unconsumed_records(spark: SparkSession, tables: str, group: str = "clicks-wo
 
 
 def _clicks_classified(spark: SparkSession, tables: str) -> DataFrame:
-    return clk.classify_clicks(clk.click_records(_records(spark, tables)))
+    return clk.classify_clicks(clk.click_records(_records(spark, tables), columns=("value",)))
 
 
 def parse_click_records(spark: SparkSession, tables: str, path: str | None = None) -> DataFrame:
@@ -130,7 +130,8 @@ def clicks_with_user_profile(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _click_tokens(spark: SparkSession, tables: str) -> DataFrame:
-    records = clk.click_records(_records(spark, tables)).where(F.col("value").isNotNull())
+    records = clk.click_records(_records(spark, tables), columns=("value",)) \
+        .where(F.col("value").isNotNull())
     text = records.select(decode_utf8(F.col("value")).alias("line"))
     return tok.tokenize(text, "line", "\t")
 

@@ -49,9 +49,10 @@ def word_count_with_commits(spark: SparkSession, records: DataFrame, topic: str,
         done = (committed_ranges(spark, commits).where(F.col("batch_id") < batch_id)
                 .groupBy("partition").agg(F.max("until_offset").alias("_pos")))
         fresh = (batch.where(F.col("topic") == topic)
+                 .select("topic", "partition", "offset", "value")
                  .join(done, on="partition", how="left")
                  .where(F.col("offset") >= F.coalesce(F.col("_pos"), F.lit(0)))
-                 .dropDuplicates(["partition", "offset"]).persist())
+                 .drop("_pos").distinct().persist())
         _words(fresh, sep).write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
         ranges = fresh.groupBy("topic", "partition").agg(
             F.min("offset").alias("from_offset"), (F.max("offset") + 1).alias("until_offset"))
@@ -84,10 +85,11 @@ def word_count_from_ledger(spark: SparkSession, records: DataFrame, saved: DataF
         pos = history.groupBy("partition").agg(F.max_by("next_offset", "batch_id").alias("_pos"))
         top = history.agg(F.coalesce(F.max("batch_id"), F.lit(-1))).scalar()
         pending = (batch.where(F.col("topic") == topic)
+                   .select("topic", "partition", "offset", "value")
                    .join(pos, on="partition", how="left")
                    .withColumn("_pos", F.coalesce(F.col("_pos"), F.lit(0)))
                    .where(F.col("offset") >= F.col("_pos"))
-                   .dropDuplicates(["partition", "offset"])
+                   .distinct()
                    .withColumn("_round", F.floor((F.col("offset") - F.col("_pos")) / per_batch_cap))
                    .persist())
         _words(pending, sep).write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
