@@ -17,26 +17,43 @@ def scan_text(spark: SparkSession, path: str, min_partitions: int | None = None)
     return reader.load(path)
 
 
+def _partitioned_by(spark: SparkSession, root: str, column: str) -> tuple[bool, str]:
+    """Whether ``root`` holds ``column=...`` folders, and its qualified path.
+
+    Only the top level of ``root`` is listed, on the driver.
+    """
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(root)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    qualified = fs.makeQualified(hpath).toString().rstrip("/")
+    names = [status.getPath().getName() for status in fs.listStatus(hpath)]
+    return any(n.startswith(column + "=") for n in names), qualified
+
+
 def read_log_files(spark: SparkSession, root: str, file_column: str = "log_file",
                    streaming: bool = False, max_files_per_trigger: int | None = None) -> DataFrame:
     """Log files below ``root`` as ``(log_file, line)``.
 
     ``log_file`` is taken from a ``<file_column>=...`` folder level when the
-    files are laid out that way, else it is the path relative to ``root``.
-    Lines are split on ``\\n`` only, so a trailing CR stays part of the line.
+    files are laid out that way; otherwise every file below ``root`` is read
+    and ``log_file`` is its path relative to ``root``.  Lines are split on
+    ``\\n`` only, so a trailing CR stays part of the line.
     """
+    partitioned, qualified = _partitioned_by(spark, root, file_column)
+    batch_reader = spark.read.format("text").option("lineSep", "\n")
+    if not partitioned:
+        batch_reader = batch_reader.option("recursiveFileLookup", "true")
     if streaming:
         reader = spark.readStream.format("text").option("lineSep", "\n")
+        if not partitioned:
+            reader = reader.option("recursiveFileLookup", "true")
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-        probe = spark.read.format("text").option("lineSep", "\n").load(root)
-        reader = reader.schema(probe.schema)
-        df = reader.load(root)
+        df = reader.schema(batch_reader.load(root).schema).load(root)
     else:
-        df = spark.read.format("text").option("lineSep", "\n").load(root)
-    if file_column in df.columns:
+        df = batch_reader.load(root)
+    if partitioned:
         return df.select(F.col(file_column).alias("log_file"), F.col("value").alias("line"))
-    prefix = root.rstrip("/") + "/"
-    path = F.col("_metadata.file_path")
-    rel = F.substring(path, F.locate(prefix.split("://")[-1], path) + F.lit(len(prefix.split("://")[-1])), 1 << 20)
+    prefix = "^" + "\\Q" + qualified + "/\\E"
+    rel = F.regexp_replace(F.col("_metadata.file_path"), prefix, "")
     return df.select(rel.alias("log_file"), F.col("value").alias("line"))

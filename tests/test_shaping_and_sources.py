@@ -92,3 +92,18 @@ def test_registered_sql_function_and_aggregate(spark):
         .createOrReplaceTempView("named")
     rows = spark.sql("SELECT day_of(ms) AS d, longest_name(name) AS n FROM named GROUP BY day_of(ms)").collect()
     assert sorted(tuple(r) for r in rows) == [("1970-01-01", "a"), ("1970-01-02", "abc")]
+
+
+def test_read_log_files_names_files_by_relative_path(spark, tmp_path):
+    from logweave.sources.text import read_log_files
+    # Two collector files made up for the test; one line ends in CR.
+    (tmp_path / "logs" / "collector-00").mkdir(parents=True)
+    (tmp_path / "logs" / "collector-00" / "app-2026-06-01.log").write_bytes(b"1|{}\n2|{}\r\n")
+    (tmp_path / "logs" / "collector-01").mkdir()
+    (tmp_path / "logs" / "collector-01" / "app-2026-06-02.log").write_bytes(b"\n3\n")
+    root = str(tmp_path / "logs")
+    df = spark.read.format("text").option("lineSep", "\n").option("recursiveFileLookup", "true").load(root)
+    assert df.count() == 4
+    got = bag(read_log_files(spark, root).collect())
+    assert got == bag([("collector-00/app-2026-06-01.log", "1|{}"), ("collector-00/app-2026-06-01.log", "2|{}\r"),
+                       ("collector-01/app-2026-06-02.log", ""), ("collector-01/app-2026-06-02.log", "3")])
