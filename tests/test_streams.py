@@ -209,3 +209,28 @@ def test_exact_late_rule_as_a_stream(spark, tmp_path):
     assert got == want
     # 2 is late; 187 is late for the window [185, 190) that its own batch closes.
     assert (_at(0), "w", 1) in got and (_at(185), "w", 1) in got
+
+
+def test_log_ingest_from_plain_file_tree_resumes(spark, tmp_path):
+    from logweave.sources.text import read_log_files
+    from logweave.streaming.ingest import ingest_app_logs, read_event_table
+    # Collector files made up for the test, landing in two waves.
+    root = tmp_path / "logs"
+    good = '{"cm":{"mid":"m1","uid":"1"},"ap":"app","et":[{"en":"a","ett":"5","kv":{"id":1}}]}'
+
+    def land(name, lines):
+        path = root / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text("".join(line + "\n" for line in lines))
+
+    def run():
+        files = read_log_files(spark, str(root), streaming=True, max_files_per_trigger=1)
+        ingest_app_logs(spark, files, str(tmp_path / "events"), str(tmp_path / "q"), str(tmp_path / "ck"))
+        return bag(read_event_table(spark, str(tmp_path / "events")).select("log_file", "dt", "en").collect())
+
+    land("c0/app-1.log", [f"1780272689932|{good}", "junk"])
+    assert run() == bag([("c0/app-1.log", "2026-06-01", "a")])
+    land("c1/app-2.log", [f"1780272689932|{good}", f"1780272689932|{good}"])
+    assert run() == bag([("c0/app-1.log", "2026-06-01", "a")] + [("c1/app-2.log", "2026-06-01", "a")] * 2)
+    quarantine = spark.read.parquet(str(tmp_path / "q")).select("log_file", "reason").collect()
+    assert [tuple(r) for r in quarantine] == [("c0/app-1.log", "no_payload")]
