@@ -234,3 +234,22 @@ def test_log_ingest_from_plain_file_tree_resumes(spark, tmp_path):
     assert run() == bag([("c0/app-1.log", "2026-06-01", "a")] + [("c1/app-2.log", "2026-06-01", "a")] * 2)
     quarantine = spark.read.parquet(str(tmp_path / "q")).select("log_file", "reason").collect()
     assert [tuple(r) for r in quarantine] == [("c0/app-1.log", "no_payload")]
+
+
+def test_built_in_watermark_counts_a_row_late_for_the_closing_batch(spark, tmp_path):
+    from logweave.streaming.wordcounts import windowed_counts_with_watermark
+    # Send seconds per arrival batch, made up for the test; 187 arrives in the
+    # batch whose watermark (190) closes its window [185, 190).
+    batches = [[1], [100], [101], [2, 97, 186], [200], [187, 300]]
+    schema = "sent_ts timestamp, word string"
+    for i, secs in enumerate(batches):
+        spark.createDataFrame([(_at(x), "w") for x in secs], schema).coalesce(1) \
+            .write.parquet(str(tmp_path / f"in/b{i}"))
+        os.utime(tmp_path / f"in/b{i}", (1_000_000 + i, 1_000_000 + i))
+    stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
+              .option("recursiveFileLookup", "true").parquet(str(tmp_path / "in")))
+    counts = windowed_counts_with_watermark(stream, "sent_ts", "word", "5 seconds", "10 seconds")
+    out = str(tmp_path / "out")
+    sinks.run_to_end(counts, str(tmp_path / "ck"), "append", sinks.batch_folder_writer(out))
+    emitted = bag(sinks.read_batches(spark, out, counts.schema).drop("batch_id").collect())
+    assert (_at(185), "w", 2) in emitted and (_at(0), "w", 1) in emitted
