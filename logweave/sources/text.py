@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 def scan_text(spark: SparkSession, path: str, min_partitions: int | None = None) -> DataFrame:
     """One ``value`` row per ``\\n``-terminated line; a CR before it is kept.
 
-    ``min_partitions`` asks for at least that many input splits.
+    With ``min_partitions``, a scan that yields fewer splits is spread over
+    that many partitions.
     """
-    reader = spark.read.format("text").option("lineSep", "\n")
-    if min_partitions:
-        spark.conf.set("spark.sql.files.minPartitionNum", str(min_partitions))
-    return reader.load(path)
+    df = spark.read.format("text").option("lineSep", "\n").load(path)
+    if min_partitions and df.rdd.getNumPartitions() < min_partitions:
+        df = df.repartition(min_partitions)
+    return df
 
 
 def _partitioned_by(spark: SparkSession, root: str, column: str) -> tuple[bool, str]:

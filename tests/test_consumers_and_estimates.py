@@ -7,7 +7,6 @@ import json
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from logweave.plans import applog, people, streams
 from tests import brute

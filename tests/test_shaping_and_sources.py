@@ -107,3 +107,11 @@ def test_read_log_files_names_files_by_relative_path(spark, tmp_path):
     got = bag(read_log_files(spark, root).collect())
     assert got == bag([("collector-00/app-2026-06-01.log", "1|{}"), ("collector-00/app-2026-06-01.log", "2|{}\r"),
                        ("collector-01/app-2026-06-02.log", ""), ("collector-01/app-2026-06-02.log", "3")])
+
+
+def test_scan_text_keeps_carriage_returns_and_spreads(spark, tmp_path):
+    from logweave.sources.text import scan_text
+    (tmp_path / "t.txt").write_bytes(b"a b\r\n\nc\n")
+    df = scan_text(spark, str(tmp_path / "t.txt"), min_partitions=4)
+    assert df.rdd.getNumPartitions() >= 4
+    assert bag(df.collect()) == bag([("a b\r",), ("",), ("c",)])
