@@ -39,3 +39,33 @@ FROM topic_records"""
 
 DEDUP_TOPIC_RECORDS = """
 SELECT DISTINCT topic, "partition", "offset", "key", "value", "timestamp" FROM topic_records"""
+
+# Click values cut at tabs using DuckDB's escaped text of the bytes (every
+# byte outside printable ASCII, tab included, reads as \xHH).  Only the
+# ASCII numeric fields are read from it, so invalid UTF-8 elsewhere in a
+# value does not matter.
+_CLICK_NUMBERS = r"""
+recs AS (SELECT DISTINCT "partition", "offset", value FROM topic_records WHERE topic = 'user_clicks'),
+esc AS (SELECT "partition", "offset", value::VARCHAR AS t FROM recs WHERE value IS NOT NULL),
+cut AS (SELECT "partition", "offset",
+          CASE WHEN t = '' THEN ['']
+               WHEN regexp_replace(t, '(\\x09)+$', '') = '' THEN []::VARCHAR[]
+               ELSE string_split(regexp_replace(t, '(\\x09)+$', ''), '\x09') END AS f
+        FROM esc),
+clicks AS (
+  SELECT "partition", "offset",
+         TRY_CAST(f[2] AS BIGINT) AS epoch_ms, TRY_CAST(f[3] AS BIGINT) AS user_id
+  FROM cut
+  WHERE len(f) = 6
+    AND regexp_full_match(f[2], '[+-]?[0-9]+') AND TRY_CAST(f[2] AS BIGINT) IS NOT NULL
+    AND regexp_full_match(f[3], '[+-]?[0-9]+') AND TRY_CAST(f[3] AS BIGINT) IS NOT NULL
+    AND regexp_full_match(f[4], '[+-]?[0-9]+') AND TRY_CAST(f[4] AS BIGINT) IS NOT NULL)"""
+
+HOURLY_UNIQUE_USERS = f"""WITH {_CLICK_NUMBERS}
+SELECT date_trunc('hour', make_timestamp(epoch_ms * 1000)) AS hour_start,
+       count(*)::BIGINT AS clicks, count(DISTINCT user_id)::BIGINT AS users
+FROM clicks WHERE epoch_ms BETWEEN -62135596800000 AND 253402300799999 GROUP BY ALL"""
+
+CLICK_GAP_PER_USER = f"""WITH {_CLICK_NUMBERS}
+SELECT user_id, epoch_ms, coalesce(lag(epoch_ms) OVER (PARTITION BY user_id ORDER BY epoch_ms), 0) AS prev_epoch_ms
+FROM clicks"""
