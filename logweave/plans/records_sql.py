@@ -1,5 +1,7 @@
 """DuckDB SQL stating what the message-log and consumer-position jobs return."""
 
+from logweave.plans.keyed_sql import _ACCEPTED, _HASHES
+
 _POSITIONS = """
 saved AS (SELECT group_id, topic, "partition", arg_max(next_offset, batch_id) AS next_offset
           FROM consumer_positions GROUP BY ALL),
@@ -69,3 +71,84 @@ FROM clicks WHERE epoch_ms BETWEEN -62135596800000 AND 253402300799999 GROUP BY
 CLICK_GAP_PER_USER = f"""WITH {_CLICK_NUMBERS}
 SELECT user_id, epoch_ms, coalesce(lag(epoch_ms) OVER (PARTITION BY user_id ORDER BY epoch_ms), 0) AS prev_epoch_ms
 FROM clicks"""
+
+# UTF-8 text of a binary column with each invalid byte as U+FFFD.  DuckDB's
+# decode refuses invalid bytes, so a value that fails is re-read from its
+# escaped text with the bytes FE and FF (never valid in UTF-8, the invalid
+# bytes these logs carry) turned into EF BF BD first.
+_DECODE = (r"coalesce(TRY(decode({x})), "
+           r"decode(regexp_replace({x}::VARCHAR, '\\x(FF|FE)', '\\xEF\\xBF\\xBD', 'g')::BLOB))")
+
+_NUM = "(regexp_full_match({x}, '[+-]?[0-9]+') AND TRY_CAST({x} AS BIGINT) IS NOT NULL)"
+
+_CLICKS = f"""
+crecs AS (SELECT DISTINCT "partition", "offset", value, "timestamp" FROM topic_records
+          WHERE topic = 'user_clicks'),
+ctxt AS (SELECT "partition", "offset", "timestamp", {_DECODE.format(x='value')} AS t FROM crecs),
+ccut AS (SELECT *, CASE WHEN t IS NULL THEN NULL WHEN t = '' THEN ['']
+                        WHEN rtrim(t, chr(9)) = '' THEN []::VARCHAR[]
+                        ELSE string_split(rtrim(t, chr(9)), chr(9)) END AS f FROM ctxt),
+classified AS (
+  SELECT *, CASE WHEN t IS NULL THEN 'null_value'
+                 WHEN len(f) <> 6 THEN 'field_count'
+                 WHEN NOT ({_NUM.format(x='f[2]')} AND {_NUM.format(x='f[3]')} AND {_NUM.format(x='f[4]')})
+                      THEN 'bad_number' END AS reason
+  FROM ccut),
+good AS (
+  SELECT "partition", "offset", "timestamp", f[1] AS day, CAST(f[2] AS BIGINT) AS epoch_ms,
+         CAST(f[3] AS BIGINT) AS user_id, CAST(f[4] AS BIGINT) AS page_id, f[5] AS channel, f[6] AS action
+  FROM classified WHERE reason IS NULL)"""
+
+PARSE_CLICK_RECORDS = f"""WITH {_CLICKS}
+SELECT "partition", "offset", day, epoch_ms, user_id, page_id, channel, action FROM good"""
+
+BAD_CLICK_RECORDS = f"""WITH {_CLICKS}
+SELECT "partition", "offset", t AS value_text, reason FROM classified WHERE reason IS NOT NULL"""
+
+DAILY_CHANNEL_ACTION_COUNTS = f"""WITH {_CLICKS}
+SELECT day, channel, action, count(*)::BIGINT AS clicks, count(DISTINCT user_id)::BIGINT AS users
+FROM good GROUP BY ALL"""
+
+TOP_PAGES_PER_DAY = f"""WITH {_CLICKS},
+c AS (SELECT day, page_id, count(*)::BIGINT AS clicks FROM good GROUP BY ALL),
+r AS (SELECT day, row_number() OVER (PARTITION BY day ORDER BY clicks DESC, page_id) AS rank, page_id, clicks
+      FROM c)
+SELECT day, rank::INTEGER AS rank, page_id, clicks FROM r WHERE rank <= 10"""
+
+_CLICK_TOKENS = f"""{_CLICKS},
+toks AS (SELECT unnest(f) AS word FROM ccut WHERE t IS NOT NULL AND len(f) > 0)"""
+
+TOKEN_SELF_JOIN_REDUCE = f"""WITH {_CLICK_TOKENS}
+SELECT word, (count(*) * count(*))::BIGINT AS c1, 1::BIGINT AS c2 FROM toks GROUP BY word"""
+
+DISTINCT_TOKEN_COUNT = f"""WITH {_CLICK_TOKENS}
+SELECT count(DISTINCT word)::BIGINT AS tokens FROM toks"""
+
+CLICK_WINDOWED_COUNTS_LATE_DROP = f"""WITH {_CLICKS},
+r AS (SELECT epoch_us("timestamp") // 5000000 AS b, epoch_ms * 1000 AS s, channel FROM good
+      WHERE epoch_ms BETWEEN -62135596800000 AND 253402300799999),
+mb AS (SELECT b, max(s) AS m FROM r GROUP BY b),
+wm AS (SELECT b, max(m) OVER (ORDER BY b ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before
+       FROM mb),
+kept AS (SELECT r.* FROM r JOIN wm USING (b)
+         WHERE wm.before IS NULL OR floor(r.s / 60000000) * 60000000 + 60000000 > wm.before - 600000000)
+SELECT make_timestamp((floor(s / 60000000) * 60000000)::BIGINT) AS window_start, channel,
+       count(*)::BIGINT AS clicks
+FROM kept GROUP BY ALL"""
+
+UNCONSUMED_RECORDS = f"""WITH {_POSITIONS},
+g AS (SELECT topic, "partition", next_offset FROM pos WHERE group_id = 'clicks-wordcount'),
+recs AS (SELECT DISTINCT r.topic, r."partition", r."offset", r."key", r.value, r."timestamp"
+         FROM topic_records r JOIN g USING (topic, "partition") WHERE r."offset" >= g.next_offset)
+SELECT topic, "partition", "offset", {_DECODE.format(x='"key"')} AS "key",
+       {_DECODE.format(x='value')} AS value, "timestamp"
+FROM recs"""
+
+DECODE_RECORD_VALUES = f"""
+SELECT topic, "partition", "offset", {_DECODE.format(x='"key"')} AS key_text,
+       {_DECODE.format(x='value')} AS value_text
+FROM topic_records"""
+
+CLICKS_WITH_USER_PROFILE = f"""WITH {_CLICKS}, {_ACCEPTED}, {_HASHES}
+SELECT g."partition", g."offset", g.user_id, g.page_id, h.fields['city'] AS city, h.fields['level'] AS level
+FROM good g LEFT JOIN h ON h.key = 'user:' || CAST(g.user_id AS VARCHAR)"""
