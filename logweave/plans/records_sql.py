@@ -152,3 +152,28 @@ FROM topic_records"""
 CLICKS_WITH_USER_PROFILE = f"""WITH {_CLICKS}, {_ACCEPTED}, {_HASHES}
 SELECT g."partition", g."offset", g.user_id, g.page_id, h.fields['city'] AS city, h.fields['level'] AS level
 FROM good g LEFT JOIN h ON h.key = 'user:' || CAST(g.user_id AS VARCHAR)"""
+
+TOPIC_WORD_COUNT_WITH_COMMITS = f"""
+WITH recs AS (SELECT DISTINCT "partition", "offset", value FROM topic_records
+              WHERE topic = 'user_clicks' AND value IS NOT NULL),
+txt AS (SELECT {_DECODE.format(x='value')} AS t FROM recs),
+cut AS (SELECT CASE WHEN t = '' THEN [''] WHEN rtrim(t, ' ') = '' THEN []::VARCHAR[]
+                    ELSE string_split(rtrim(t, ' '), ' ') END AS f FROM txt)
+SELECT word, count(*)::BIGINT AS n FROM (SELECT unnest(f) AS word FROM cut WHERE len(f) > 0) GROUP BY word"""
+
+TOPIC_WORD_COUNT_FROM_LEDGER = f"""WITH {_POSITIONS},
+g AS (SELECT "partition", next_offset FROM pos
+      WHERE group_id = 'clicks-wordcount' AND topic = 'user_clicks'),
+recs AS (SELECT DISTINCT r."partition", r."offset", r.value FROM topic_records r
+         LEFT JOIN g USING ("partition")
+         WHERE r.topic = 'user_clicks' AND r.value IS NOT NULL AND r."offset" >= coalesce(g.next_offset, 0)),
+txt AS (SELECT {_DECODE.format(x='value')} AS t FROM recs),
+cut AS (SELECT CASE WHEN t = '' THEN [''] WHEN rtrim(t, chr(9)) = '' THEN []::VARCHAR[]
+                    ELSE string_split(rtrim(t, chr(9)), chr(9)) END AS f FROM txt)
+SELECT word, count(*)::BIGINT AS n FROM (SELECT unnest(f) AS word FROM cut WHERE len(f) > 0) GROUP BY word"""
+
+FORMAT_CLICK_RECORDS = f"""WITH {_CLICKS}
+SELECT 'key-' || CAST(row_number() OVER (ORDER BY "partition", "offset") AS VARCHAR) AS "key",
+       concat_ws(chr(9), day, CAST(epoch_ms AS VARCHAR), CAST(user_id AS VARCHAR),
+                 CAST(page_id AS VARCHAR), channel, action) AS value
+FROM good"""
