@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from logweave.llm.tables import fold_ascii_case, stored
 
 SLICES = 64
+SPLITTER_CHARS = 64
 
 
 def _sorted_runs(docs: DataFrame, id_col: str, text: Column, keep: str, slices: int) -> DataFrame:
@@ -24,9 +25,12 @@ def _sorted_runs(docs: DataFrame, id_col: str, text: Column, keep: str, slices:
                        fold_ascii_case(F.coalesce(text, F.lit(""))).alias("norm"),
                        F.pmod(F.xxhash64(id_col), F.lit(slices)).cast("int").alias("slice"))
     best_first = F.col("id").desc_nulls_last() if keep == "largest" else F.col("id").asc_nulls_last()
-    run = Window.partitionBy("norm", "slice").orderBy(best_first)
+    # Spark gathers sampled splitters on the driver, so they hold only the start
+    # of a text.  The sort and the comparison use all of it.
+    rows = rows.withColumn("opening", F.left("norm", F.lit(SPLITTER_CHARS)))
+    run = Window.partitionBy("opening", "slice", "norm").orderBy(best_first)
     whole = run.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return (rows.repartitionByRange("norm", "slice")
+    return (rows.repartitionByRange("opening", "slice")
             .select("id", "slice",
                     F.row_number().over(run).alias("place"),
                     F.first("id").over(whole).alias("run_best"),
