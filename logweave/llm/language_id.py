@@ -74,12 +74,13 @@ def codewords(n: int, seed: int = 5) -> np.ndarray:
 def _fit_bits(features: np.ndarray, targets: np.ndarray, rounds: int = 300, decay: float = 1e-4) -> np.ndarray:
     """Logistic regressions, one per column of ``targets``, by accelerated gradient descent."""
     x = np.hstack([features, np.ones((len(features), 1), np.float32)])
-    weights = np.zeros((x.shape[1], targets.shape[1]))
-    ahead, step = weights, 2.0
+    targets = targets.astype(np.float32)
+    weights = np.zeros((x.shape[1], targets.shape[1]), np.float32)
+    ahead, step = weights, np.float32(2)
     for k in range(rounds):
         slope = -targets / (1 + np.exp(np.clip(targets * (x @ ahead), -30, 30)))
-        new = ahead - step * (x.T @ slope / len(x) + decay * ahead)
-        ahead = new + k / (k + 3) * (new - weights)
+        new = ahead - step * (x.T @ slope / np.float32(len(x)) + np.float32(decay) * ahead)
+        ahead = new + np.float32(k / (k + 3)) * (new - weights)
         weights = new
     return weights
 
