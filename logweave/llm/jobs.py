@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweave.llm import decontamination, exact_dedup, language_id, mixing, quality, simhash
+from logweave.llm import decontamination, exact_dedup, language_id, licenses, mixing, pii, quality, simhash, warc
+from logweave.session import fresh_dir
 from logweave.sources.tables import read_table
 
 
@@ -58,3 +59,27 @@ def benchmark_contamination(spark: SparkSession, tables: str) -> DataFrame:
     return found.select("doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
                         (n_hit > 0).alias("contaminated"))
+
+
+def archived_pages(spark: SparkSession, tables: str) -> DataFrame:
+    """Write all pages to web archives, read those back, and report each page's record."""
+    path = fresh_dir(spark, "warc")
+    warc.write_warc(read_table(spark, tables, "pages"), path)
+    page = lambda urn: F.regexp_extract(urn, r"^<urn:page:(-?\d+)>$", 1).try_cast("long")
+    return warc.read_warc(spark, path).where("last").select(
+        page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        page("refers_to").alias("refers_to"))
+
+
+def document_licenses(spark: SparkSession, tables: str) -> DataFrame:
+    """For every document: the licence notices in it."""
+    docs = read_table(spark, tables, "documents")
+    notices = docs.select("doc_id", licenses.find_licenses(F.col("text")).alias("notices"))
+    return notices.select("doc_id", F.array_sort(F.array_distinct("notices.license")).alias("licenses"), "notices")
+
+
+def pseudonymised_documents(spark: SparkSession, tables: str, key: str = "change me") -> DataFrame:
+    """Every document with its personal data replaced; pass a secret ``key`` of your own."""
+    docs = read_table(spark, tables, "documents")
+    return (docs.select("doc_id", pii.pseudonymise(F.col("text"), key).alias("new"))
+            .select("doc_id", F.size("new.found").alias("n_replaced"), "new.text", "new.found"))
