@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweave.llm import decontamination, exact_dedup, language_id, licenses, mixing, pii, quality, simhash, warc
+from logweave.llm import decontamination, exact_dedup, language_id, licenses, mixing, pii, quality, simhash, suffix_dedup, warc
 from logweave.session import fresh_dir
 from logweave.sources.tables import read_table
 
@@ -83,3 +83,10 @@ def pseudonymised_documents(spark: SparkSession, tables: str, key: str = "change
     docs = read_table(spark, tables, "documents")
     return (docs.select("doc_id", pii.pseudonymise(F.col("text"), key).alias("new"))
             .select("doc_id", F.size("new.found").alias("n_replaced"), "new.text", "new.found"))
+
+
+def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """For every document: how much of it repeats 50 bytes or more of a document with a smaller id."""
+    left = suffix_dedup.remove_repeats(read_table(spark, tables, "documents"))
+    return left.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+                       F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
