@@ -27,9 +27,38 @@ SHARD_BYTES = 8 << 20
 PIECE_BYTES = 2 << 20
 MAX_BROADCAST_ROWS = 500_000
 _NO_ID = np.iinfo(np.int64).max
+#: Bytes of segments whose suffixes are sorted together.
+SORTED_BYTES = 4 << 20
+#: Shards beyond which they grow instead of becoming more.
+MAX_SHARDS = 2000
 _SEGMENT = np.dtype([("gram", "<u8"), ("id", "<i8"), ("row", "<i8"), ("start", "<i8"), ("size", "<i8")])
 
 
+def _pack(table: np.ndarray) -> bytes:
+    """Lay out segments so that they compress well: by column and byte, as differences.
+
+    Five bytes of a gram are enough within a shard.  More segments may then
+    share one by chance, which costs time but changes no result.
+    """
+    columns = [table["gram"], *(np.diff(table[c], prepend=0) for c in ("id", "row", "start")), table["size"]]
+    return b"".join(np.ascontiguousarray(c).view(np.uint8).reshape(-1, 8).T[:width].tobytes()
+                    for c, width in zip(columns, (5, 8, 8, 8, 8), strict=True))
+
+
+def _unpack(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(data, np.uint8).reshape(37, -1)
+    table = np.zeros(planes.shape[1], _SEGMENT)
+    at = 0
+    for name, width in zip(_SEGMENT.names, (5, 8, 8, 8, 8), strict=True):
+        whole = np.zeros((planes.shape[1], 8), np.uint8)
+        whole[:, :width] = planes[at:at + width].T
+        table[name] = whole.view("<i8")[:, 0]
+        at += width
+    for name in ("id", "row", "start"):
+        table[name] = np.cumsum(table[name])
+    return table
+
+
 def _gram_hashes(data: np.ndarray) -> np.ndarray:
     """A hash of the GRAM bytes from each position on."""
     words = np.ndarray((len(data) - 7,), "<u8", data, strides=(1,))
@@ -102,7 +131,7 @@ def _segments(batches: Iterator[pa.RecordBatch], length: int, shards: int) -> It
         packed = []
         for s in used:
             own = slice(cuts[s], cuts[s + 1])
-            packed.append((packer.compress(table[own].tobytes()),
+            packed.append((packer.compress(_pack(table[own])),
                            packer.compress(data[_ragged(place[own], table["size"][own])].tobytes())))
         yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array([t for t, _ in packed], pa.binary()),
                                           pa.array([b for _, b in packed], pa.binary())], ["shard", "segments", "bytes"])
@@ -121,9 +150,19 @@ def _repeated(tables: list[np.ndarray], texts: list[bytes], length: int) -> np.n
     if not len(keep):
         return np.zeros((0, 4), np.int64)
     table, place = table[keep], place[keep]
-
-    raw, known = data.tobytes(), {}
-    which = np.array([known.setdefault(raw[p:p + n], len(known)) for p, n in zip(
+    # Segments with one gram stay together.
+    turn = (np.cumsum(table["size"]) - table["size"]) // SORTED_BYTES
+    new_gram = np.append(True, table["gram"][1:] != table["gram"][:-1])
+    parts = np.flatnonzero(new_gram)
+    cuts = parts[np.append(True, turn[parts][1:] != turn[parts][:-1])]
+    return np.concatenate([_sorted_repeats(table[a:b], place[a:b], data, length)
+                           for a, b in zip(cuts, np.append(cuts[1:], len(table)), strict=True)])
+
+
+def _sorted_repeats(table: np.ndarray, place: np.ndarray, data: np.ndarray, length: int) -> np.ndarray:
+    """The runs within segments that lie at ``place`` in ``data``, found by sorting their suffixes."""
+    known = {}
+    which = np.array([known.setdefault(data[p:p + n].tobytes(), len(known)) for p, n in zip(
         place.tolist(), table["size"].tolist(), strict=True)])
     least = np.full(len(known), _NO_ID)
     np.minimum.at(least, which, table["id"])
@@ -152,16 +191,16 @@ def _repeated(tables: list[np.ndarray], texts: list[bytes], length: int) -> np.n
 
 
 def repeated_runs(texts: DataFrame, length: int, shards: int) -> DataFrame:
-    """For rows ``(id, row, text)``: ``(row, start, end)`` of bytes that repeat a smaller id's text."""
+    """For rows ``(id, row, text)``: ``(id, row, start, end)`` of bytes that repeat a smaller id's text."""
     def shard_runs(packed: pa.Table) -> pa.Table:
         opener = zstandard.ZstdDecompressor()
-        tables = [np.frombuffer(opener.decompress(s.as_py()), _SEGMENT) for s in packed["segments"]]
+        tables = [_unpack(opener.decompress(s.as_py())) for s in packed["segments"]]
         runs = _repeated(tables, [opener.decompress(s.as_py()) for s in packed["bytes"]], length)
-        return pa.table({"row": runs[:, 1], "start": runs[:, 2], "end": runs[:, 3]})
+        return pa.table({"id": runs[:, 0], "row": runs[:, 1], "start": runs[:, 2], "end": runs[:, 3]})
 
     packed = texts.select("id", "row", "text").mapInArrow(
         lambda batches: _segments(batches, length, shards), "shard int, segments binary, bytes binary")
-    return packed.groupBy("shard").applyInArrow(shard_runs, "row long, start long, end long")
+    return packed.groupBy("shard").applyInArrow(shard_runs, "id long, row long, start long, end long")
 
 
 def _cut_out(text: Column, runs: Column) -> Column:
@@ -173,7 +212,8 @@ def _cut_out(text: Column, runs: Column) -> Column:
         kept, removed = [], []
         for text, found in zip(texts, ranges, strict=True):
             data, merged = text.as_py(), []
-            for r in sorted((r["start"], r["end"]) for r in found.as_py()):
+            runs = found.values
+            for r in sorted(zip(runs.field("start").to_pylist(), runs.field("end").to_pylist(), strict=True)):
                 if merged and r[0] <= merged[-1][1]:
                     merged[-1][1] = max(merged[-1][1], r[1])
                 else:
@@ -204,7 +244,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     none = F.array().cast("array<struct<start: long, end: long>>")
     rows = docs.select(F.col(id_col).cast("long").alias("id"), text.alias("text"))
     rows = rows.select("*", F.octet_length("text").cast("long").alias("n_bytes"),
-                       F.xxhash64("id", F.sha2("text", 256)).alias("row"), F.sha2("text", 256).alias("digest"))
+                       F.hash("id", F.sha2("text", 256)).cast("long").alias("row"), F.sha2("text", 256).alias("digest"))
     # A whole copy repeats its smallest id from end to end: it needs no search.
     lengths = stored(rows.select("id", "digest", "n_bytes"), "repeats-digests")
     total = lengths.agg(F.sum("n_bytes")).first()[0] or 0
@@ -214,12 +254,13 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     rows = rows.join(broadcast_up_to(copied, MAX_BROADCAST_ROWS), F.col("digest") == F.col("copied"), "left")
     is_copy = F.coalesce(F.coalesce("id", F.lit(_NO_ID)) > F.col("first_id"), F.lit(False))
 
-    shards = int(total // SHARD_BYTES + 1)
+    shards = min(int(total // SHARD_BYTES + 1), MAX_SHARDS)
     runs = stored(repeated_runs(rows.where(~is_copy), length, shards), "repeats-runs")
-    by_row = stored(runs.distinct().groupBy(F.col("row").alias("cut_row"))
+    by_row = stored(runs.distinct().groupBy(F.col("id").alias("cut_id"), F.col("row").alias("cut_row"))
                     .agg(F.collect_list(F.struct("start", "end")).alias("runs")), "repeats-by-row")
-    touched = broadcast_up_to(by_row.select("cut_row"), MAX_BROADCAST_ROWS)
-    same = F.col("row") == F.col("cut_row")
+    touched = broadcast_up_to(by_row.select("cut_id", "cut_row"), MAX_BROADCAST_ROWS)
+    # Rows that share an id are told apart by a hash of their texts.
+    same = (F.coalesce("id", F.lit(_NO_ID)) == F.col("cut_id")) & (F.col("row") == F.col("cut_row"))
     whole = rows.join(touched, same, "left_anti").select(
         "id", "n_bytes", F.when(is_copy, F.lit(b"")).otherwise(F.col("text")).alias("kept"),
         F.when(is_copy, F.array(F.struct(F.lit(0).cast("long").alias("start"), F.col("n_bytes").alias("end"))))
