@@ -50,9 +50,9 @@ def log_payload(line: Column | str) -> Column:
     """
     line = _as_col(line)
     first, second = _cuts(line)
-    field = (F.when(second == 0, F.substring(line, first + 1, F.lit(1 << 30)))
+    field = (F.when(second == 0, F.substring(line, first + 1, F.octet_length(line)))
              .otherwise(F.substring(line, first + 1, second - first - 1)))
-    rest = F.substring(line, first + 1, F.lit(1 << 30))
+    rest = F.substring(line, first + 1, F.octet_length(line))
     return (F.when(first == 0, F.lit(None).cast("string"))
             .when(field != F.lit(""), field)
             .when(_only_separators(rest), F.lit(None).cast("string"))
@@ -63,8 +63,8 @@ def log_field_count(line: Column | str) -> Column:
     """Number of fields, counted up to 3 (3 means "more than two")."""
     line = _as_col(line)
     first, second = _cuts(line)
-    rest = F.substring(line, first + 1, F.lit(1 << 30))
-    after_second = F.substring(line, second + 1, F.lit(1 << 30))
+    rest = F.substring(line, first + 1, F.octet_length(line))
+    after_second = F.substring(line, second + 1, F.octet_length(line))
     return (F.when(first == 0, F.lit(1))
             .when(_only_separators(rest), F.when(first == 1, F.lit(0)).otherwise(F.lit(1)))
             .when(second == 0, F.lit(2))

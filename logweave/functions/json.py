@@ -48,22 +48,27 @@ def json_text(v: Column) -> Column:
                   .otherwise(v.cast("string")))
 
 
-def parse_object(text: Column, schema: str) -> Column:
-    """``from_json`` with a corrupt-record column, for :func:`is_object`."""
-    return F.from_json(text, f"{schema}, _corrupt_record string",
-                       {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"})
+def parse_object(text: Column, members: str) -> Column:
+    """The named members of a JSON object as a struct; null for any other text.
 
+    The text is read as the only element of an array, so anything before or
+    after the object, a second object, or single quotes make it invalid.
+    """
+    docs = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<struct<{members}>>",
+                       {"allowSingleQuotes": "false"})
+    # A lambda's argument is worked out once, however often it is used.
+    return F.get(F.transform(F.array(docs), lambda d: F.when(F.size(d) == 1, d[0])), 0)
 
-def is_object(doc: Column, text: Column) -> Column:
-    """True when ``text`` parsed as a JSON object.
 
-    With only variant members, the corrupt column is set just for text that
-    is no JSON object; a typed member that mismatches also sets it, and then
-    the outer object is checked on its own.
-    """
-    return (F.when(doc.isNull(), F.lit(False))
-            .when(doc["_corrupt_record"].isNull(), F.lit(True))
-            .otherwise(F.json_object_keys(text).isNotNull()))
+def is_json(text: Column) -> Column:
+    """True when the text is exactly one JSON value."""
+    values = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", {"allowSingleQuotes": "false"})
+    return F.coalesce(F.size(values) == 1, F.lit(False))
+
+
+def json_elements(v: Column) -> Column:
+    """The elements of a variant that holds a JSON array; null for every other kind."""
+    return F.try_variant_get(v, "$", "array<variant>")
 
 
 def keep_where(df: DataFrame, condition: Column) -> DataFrame:

@@ -27,32 +27,6 @@ def infer_json_schema(spark: SparkSession, docs: DataFrame, column: str) -> T.St
     return inferred
 
 
-def _type_name(dt: T.DataType) -> str:
-    if isinstance(dt, (T.LongType, T.IntegerType, T.ShortType, T.ByteType)):
-        return "bigint"
-    if isinstance(dt, T.DecimalType):
-        return "bigint" if dt.scale == 0 else "double"
-    if isinstance(dt, (T.DoubleType, T.FloatType)):
-        return "double"
-    if isinstance(dt, T.BooleanType):
-        return "boolean"
-    return "string"
-
-
-def schema_leaves(schema: T.DataType, prefix: str = "") -> list[tuple[str, str]]:
-    """``(path, type)`` for every leaf of a Spark schema; arrays mark ``[]``."""
-    out: list[tuple[str, str]] = []
-    if isinstance(schema, T.StructType):
-        for f in schema.fields:
-            path = f"{prefix}.{f.name}" if prefix else f.name
-            out.extend(schema_leaves(f.dataType, path))
-    elif isinstance(schema, T.ArrayType):
-        out.extend(schema_leaves(schema.elementType, prefix + "[]"))
-    else:
-        out.append((prefix, _type_name(schema)))
-    return out
-
-
 # Variant type names as leaf type names; anything else (VARIANT for mixed
 # kinds, VOID for only-null members, STRING) reads as "string".
 _INTEGRAL = {"BIGINT", "INT", "SMALLINT", "TINYINT"}
@@ -162,14 +136,14 @@ def _variant_leaves(node, prefix: str = "") -> list[tuple[str, str]]:
     return [(prefix, _variant_leaf(body))]
 
 
-def discover_leaves(docs: DataFrame, column: str) -> list[tuple[str, str]]:
+def discover_leaves(docs: DataFrame, column: str, skip_blank: bool = True) -> list[tuple[str, str]]:
     """``(path, type)`` of every leaf across all JSON documents in ``column``.
 
     One distributed aggregate: each document is parsed to a variant and
     ``schema_of_variant_agg`` merges the shapes, partially per split, so only
-    a schema string per split crosses the network.  Blank documents are
-    skipped; any other document that is not a JSON object adds
-    ``_corrupt_record``.  Members repeated inside one object keep the last.
+    a schema string per split crosses the network.  A document that is not a
+    JSON object adds ``_corrupt_record``, unless it is blank and ``skip_blank``
+    is set.  Null documents are skipped.  Members repeated inside one object keep the last.
     """
     spark = docs.sparkSession
     text = F.col(column)
@@ -178,7 +152,7 @@ def discover_leaves(docs: DataFrame, column: str) -> list[tuple[str, str]]:
     previous = spark.conf.get("spark.sql.variant.allowDuplicateKeys", "false")
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     try:
-        parsed = docs.where(text.isNotNull() & text.rlike(r"\S")).select(
+        parsed = docs.where(text.isNotNull() & (F.lit(not skip_blank) | text.rlike(r"\S"))).select(
             F.try_parse_json(text).alias("v"), text.rlike(r"^\s*\{").alias("_brace"))
         is_object = F.col("v").isNotNull() & F.col("_brace")
         row = parsed.agg(
@@ -195,12 +169,12 @@ def discover_leaves(docs: DataFrame, column: str) -> list[tuple[str, str]]:
 
 
 def schema_report(spark: SparkSession, docs: DataFrame, column: str,
-                  dataset: str | None = None) -> DataFrame:
+                  dataset: str | None = None, skip_blank: bool = True) -> DataFrame:
     """The discovered schema as rows ``([dataset,] path, type)``.
 
     Only the merged schema (a handful of paths) passes through the driver.
     """
-    leaves = discover_leaves(docs, column)
+    leaves = discover_leaves(docs, column, skip_blank)
     if dataset is None:
         return spark.createDataFrame(leaves, "path string, type string")
     return spark.createDataFrame([(dataset, p, t) for p, t in leaves],

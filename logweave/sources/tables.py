@@ -18,6 +18,8 @@ def read_stream_table(spark: SparkSession, root: str, name: str,
     path = table_path(root, name)
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema).format("parquet")
+    # Old files count too, such as those that land after a long pause.
+    reader = reader.option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     jvm = spark.sparkContext._jvm

@@ -45,7 +45,8 @@ def read_log_files(spark: SparkSession, root: str, file_column: str = "log_file"
     if not partitioned:
         batch_reader = batch_reader.option("recursiveFileLookup", "true")
     if streaming:
-        reader = spark.readStream.format("text").option("lineSep", "\n")
+        # Old files count too, such as those that land after a long pause.
+        reader = spark.readStream.format("text").option("lineSep", "\n").option("maxFileAge", "36500d")
         if not partitioned:
             reader = reader.option("recursiveFileLookup", "true")
         if max_files_per_trigger:

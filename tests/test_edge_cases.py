@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from logweave.functions.text import glob_to_regex, split_fields
+from logweave.functions.text import glob_to_regex, split_fields, to_long_strict
 from logweave.operators import applog, keyed, people
 from logweave.operators.tokens import tokenize
 from tests.helpers import bag
@@ -199,3 +199,30 @@ def test_out_of_range_epochs_give_nulls(spark):
     got = [tuple(r) for r in df.select(epoch_ms_day("t"),
                                        epoch_ms_to_timestamp(F.col("t").try_cast("bigint")).isNull()).collect()]
     assert got == [(None, True), ("2026-06-01", False), ("1969-12-31", False), (None, True)]
+
+
+# Deliberately malformed documents, made up for the test.
+NOT_ONE_OBJECT = ['{"cm":{"mid":"a"},"et":[{"en":"d"}]} junk', '{"et":[{"en":"d"}]}{"a":2}', '{"et":[{"en":"d"}]}}',
+                  "{'et':[{'en':'d'}]}", '{"et":[]},{"et":[{"en":"d"}]}', '[{"et":[{"en":"d"}]}]', "5"]
+
+
+def test_payloads_that_are_not_one_object_are_quarantined(spark):
+    lines = spark.createDataFrame([("f", f"1000|{p}") for p in NOT_ONE_OBJECT], "log_file string, line string")
+    assert applog.flatten_events(lines).count() == 0
+    assert [r.reason for r in applog.quarantine_reasons(lines).collect()] == ["bad_json"] * len(NOT_ONE_OBJECT)
+    values = spark.createDataFrame([(p,) for p in NOT_ONE_OBJECT], "value string")
+    assert people.typed_people(values).count() == 0
+
+
+def test_one_odd_event_keeps_the_others(spark):
+    line = '1000|{"cm":{"mid":"a"},"et":[5,{"en":"d"},"x",{"en":"e","kv":7}]}'
+    lines = spark.createDataFrame([("f", line), ("f", '1|{"et":"[x"}')], "log_file string, line string")
+    assert [(r.mid_id, r.en) for r in applog.flatten_events(lines).collect()] == [
+        ("a", None), ("a", "d"), ("a", None), ("a", "e")]
+    assert [r.reason for r in applog.quarantine_reasons(lines).collect()] == ["no_events"]
+    assert applog.event_array_element(lines, 2).first().element == '"x"'
+
+
+def test_integers_end_with_their_last_digit(spark):
+    df = spark.createDataFrame([("5",), ("5\n",), ("5\r",), (" 5",)], "t string")
+    assert [r[0] for r in df.select(to_long_strict("t")).collect()] == [5, None, None, None]
