@@ -9,13 +9,13 @@ splits and run unchanged on a stream.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logweave.functions.applog import (
     epoch_ms_day, log_field_count, log_payload, log_prefix, payload_is_valid,
 )
-from logweave.functions.json import is_object
+from logweave.functions.json import json_elements, json_string, parse_object
 from logweave.functions.text import is_blank, to_long_strict
 
 # The 15 text fields of ``cm`` beyond the device and user ids, in table order.
@@ -24,17 +24,11 @@ CM_TEXT_FIELDS = [
     "sdk_version", "gmail", "height_width", "app_time", "network", "lng", "lat",
 ]
 
-CORRUPT = "_corrupt_record"
-EVENT_TYPE = "array<struct<en:string,ett:string,kv:map<string,string>>>"
 # Only what the flat event rows need; a narrow schema keeps the parse cheap.
-NARROW_PAYLOAD = f"cm struct<mid:string,uid:string>, et {EVENT_TYPE}, {CORRUPT} string"
+# Events stay variants, so one of an unexpected kind doesn't affect the others.
+NARROW_PAYLOAD = "cm struct<mid:string,uid:string>, et variant"
 WIDE_PAYLOAD = ("cm struct<" + ",".join(f"{f}:string" for f in ["mid", "uid"] + CM_TEXT_FIELDS)
-                + f">, ap string, et {EVENT_TYPE}, {CORRUPT} string")
-# Every member read as raw JSON text: never a type mismatch, so the corrupt
-# column is set only for text that is not a JSON object.
-TEXT_PAYLOAD = f"ap string, et string, {CORRUPT} string"
-
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
+                + ">, ap string, et variant")
 
 
 def split_lines(lines: DataFrame, line: str = "line") -> DataFrame:
@@ -48,22 +42,23 @@ def split_lines(lines: DataFrame, line: str = "line") -> DataFrame:
 
 def parse_payload(df: DataFrame, schema: str = NARROW_PAYLOAD,
                   payload: str = "payload") -> DataFrame:
-    """Parse the payload once into ``doc`` and flag ``is_object``."""
-    doc = F.from_json(F.col(payload), schema, _JSON_OPTIONS)
-    return (df.withColumn("doc", doc)
-            .withColumn("is_object", is_object(F.col("doc"), F.col(payload))))
+    """Parse the payload once into ``doc``, null where it is no JSON object."""
+    return df.withColumn("doc", parse_object(F.col(payload), schema))
+
 
+def explode_events(parsed: DataFrame, kv_type: str = "map<string,string>") -> DataFrame:
+    """One row per element of ``doc.et``, with ``ev`` holding ``en``, ``ett`` and ``kv``.
 
-def explode_events(parsed: DataFrame) -> DataFrame:
-    """One row per element of ``doc.et`` of every JSON-object payload.
+    An element that is no object gives a row of nulls.
 
     ``posexplode_outer`` plus a position filter keeps the parse in a single
     projection; a bare ``explode`` makes the optimizer copy ``from_json``
     into an inferred not-empty filter.
     """
-    et = F.when(F.col("is_object"), F.col("doc.et"))
-    return (parsed.select("*", F.posexplode_outer(et).alias("ev_pos", "ev"))
-            .where(F.col("ev_pos").isNotNull()))
+    events = (parsed.select("*", F.posexplode_outer(json_elements(F.col("doc.et"))).alias("ev_pos", "ev"))
+              .where(F.col("ev_pos").isNotNull()))
+    member = lambda name, kind: F.try_variant_get(F.col("ev"), f"$.{name}", kind).alias(name)
+    return events.withColumn("ev", F.struct(member("en", "string"), member("ett", "string"), member("kv", kv_type)))
 
 
 def kv_long(key: str) -> Column:
@@ -123,42 +118,35 @@ def flag_lines(lines: DataFrame) -> DataFrame:
 def event_array_text(lines: DataFrame) -> DataFrame:
     """JSON text of each payload's ``et`` member, ``''`` for an invalid line."""
     # The parse gets its own column so the expressions below share one parse.
-    parsed = split_lines(lines).withColumn(
-        "doc", F.from_json(F.col("payload"), TEXT_PAYLOAD, _JSON_OPTIONS))
-    is_obj = F.col("doc").isNotNull() & F.col(f"doc.{CORRUPT}").isNull()
+    parsed = parse_payload(split_lines(lines), "ap string, et variant")
+    et = F.col("doc.et")
     return parsed.select(
         "log_file", "line",
-        F.when(F.col("valid"), F.when(is_obj, F.col("doc.et"))).otherwise(F.lit("")).alias("et_text"),
-        F.when(F.col("valid") & is_obj, F.col("doc.ap")).alias("ap"),
+        F.when(F.col("valid"), F.when(~F.is_variant_null(et), F.to_json(et))).otherwise(F.lit("")).alias("et_text"),
+        F.when(F.col("valid"), F.col("doc.ap")).alias("ap"),
     )
 
 
 def event_array_element(lines: DataFrame, i: int = 1) -> DataFrame:
     """Element ``i`` (from 0) of each payload's ``et`` array as JSON text."""
-    schema = f"et array<string>, {CORRUPT} string"
-    split = split_lines(lines)
-    doc = F.from_json(F.col("payload"), schema, _JSON_OPTIONS)
-    parsed = split.withColumn("doc", doc).withColumn(
-        "is_object", is_object(F.col("doc"), F.col("payload")))
-    arr = F.when(F.col("is_object"), F.col("doc.et"))
+    parsed = parse_payload(split_lines(lines), "et variant")
+    arr = json_elements(F.col("doc.et"))
+    element = F.get(arr, F.lit(i))
     return parsed.select(
         "log_file", "line",
-        F.get(arr, F.lit(i)).alias("element"),
+        F.when(~F.is_variant_null(element), F.to_json(element)).alias("element"),
         F.when(arr.isNotNull(), F.size(arr)).alias("n_events"),
     )
 
 
 def quarantine_reasons(lines: DataFrame) -> DataFrame:
     """Lines that cannot yield events, each with its first failing check."""
-    parsed = split_lines(lines).withColumn(
-        "doc", F.from_json(F.col("payload"), f"et string, {CORRUPT} string", _JSON_OPTIONS))
-    is_obj = F.col("doc").isNotNull() & F.col(f"doc.{CORRUPT}").isNull()
-    et_is_array = F.ltrim(F.col("doc.et")).startswith("[")
+    parsed = parse_payload(split_lines(lines), "et variant")
     reason = (F.when(F.col("n_fields") < 2, F.lit("no_payload"))
               .when(F.col("n_fields") > 2, F.lit("extra_fields"))
               .when(is_blank(F.col("payload")), F.lit("blank_payload"))
-              .when(~is_obj, F.lit("bad_json"))
-              .when(F.col("doc.et").isNull() | ~et_is_array, F.lit("no_events")))
+              .when(F.col("doc").isNull(), F.lit("bad_json"))
+              .when(json_elements(F.col("doc.et")).isNull(), F.lit("no_events")))
     # Zero or one reason per line; a generator keeps the parse from being
     # copied into a pushed-down filter.
     return parsed.select("log_file", "line",
@@ -217,3 +205,44 @@ def reparse_elements(lines: DataFrame) -> DataFrame:
     events = explode_events(parse_payload(split_lines(lines)))
     return events.select(F.col("ev.en").alias("en"), F.col("ev.ett").alias("ett"),
                          F.col("ev.kv").alias("kv"))
+
+
+def roll_up_events(events: DataFrame, first_dt: str | None = None, last_dt: str | None = None) -> DataFrame:
+    """Events, distinct devices and distinct users per ``(dt, en)`` of an event table."""
+    if first_dt is not None:
+        events = events.where(F.col("dt") >= first_dt)
+    if last_dt is not None:
+        events = events.where(F.col("dt") <= last_dt)
+    return events.where(F.col("dt").isNotNull()).groupBy("dt", "en").agg(
+        F.count(F.lit(1)).alias("events"), F.count_distinct("mid_id").alias("devices"),
+        F.count_distinct("user_id").alias("users"))
+
+
+def version_health(lines: DataFrame) -> DataFrame:
+    """Devices and error events per ``version_name``, each distinct line once.
+
+    Lines are reduced to one row per version and device before versions are
+    counted, so a busy device weighs no more than any other.
+    """
+    parsed = parse_payload(split_lines(distinct_lines(lines)), "cm struct<mid:variant,version_name:string>, et variant")
+    errors = F.size(F.filter(json_elements(F.col("doc.et")), lambda e: F.coalesce(
+        F.try_variant_get(e, "$.en", "string") == "error", F.lit(False))))
+    rows = parsed.select(F.col("doc.cm.version_name").alias("version_name"), json_string(F.col("doc.cm.mid")).alias("mid"),
+                         F.greatest(F.coalesce(errors, F.lit(0)), F.lit(0)).alias("errors"))
+    devices = rows.groupBy("version_name", "mid").agg(F.sum("errors").alias("errors")).where(F.col("mid").isNotNull())
+    failing = F.count_if(F.col("errors") > 0)
+    total = F.count(F.lit(1))
+    return devices.groupBy("version_name").agg(
+        total.alias("devices"), F.sum("errors").alias("errors"), failing.alias("error_devices"),
+        ((total - failing) / total).alias("error_free_share"))
+
+
+def retention(device_days: DataFrame) -> DataFrame:
+    """Devices active ``days_after`` their first day, for rows ``(dt, mid)``."""
+    # A device has at most one entry per day, so its set stays small.
+    devices = device_days.groupBy("mid").agg(F.min("dt").alias("first_dt"), F.collect_set("dt").alias("days"))
+    counts = (devices.select("first_dt", F.explode("days").alias("dt"))
+              .groupBy("first_dt", F.date_diff(F.to_date("dt"), F.to_date("first_dt")).alias("days_after"))
+              .agg(F.count(F.lit(1)).alias("devices")))
+    cohort = F.max(F.when(F.col("days_after") == 0, F.col("devices"))).over(Window.partitionBy("first_dt"))
+    return counts.select("first_dt", "days_after", cohort.alias("cohort_devices"), "devices")

@@ -66,7 +66,7 @@ def daily_channel_action_counts(clicks: DataFrame) -> DataFrame:
 def top_pages_per_day(clicks: DataFrame, n: int = 10) -> DataFrame:
     counts = clicks.groupBy("day", "page_id").agg(F.count(F.lit(1)).alias("clicks"))
     ranked = top_n_per_group(counts, ["day"], [F.col("clicks").desc(), F.col("page_id").asc()],
-                             n, spread_by="page_id")
+                             n)
     return ranked.select("day", F.col("rank").cast("int"), "page_id", "clicks")
 
 

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.functions.json import (
-    is_object, json_long, json_string, json_text, keep_where, parse_object, variant_kind,
+    json_long, json_string, json_text, keep_where, parse_object, variant_kind,
 )
+from logweave.sources.text import scan_text
 
 
 def typed_people(docs: DataFrame, value: str = "value") -> DataFrame:
@@ -17,8 +18,8 @@ def typed_people(docs: DataFrame, value: str = "value") -> DataFrame:
     JSON-null age is 0, anything else (fractions, out of range) is null.
     """
     doc = parse_object(F.col(value), "id variant, name variant, age variant")
-    parsed = docs.select(doc.alias("d"), F.col(value).alias("_v"))
-    parsed = keep_where(parsed, is_object(F.col("d"), F.col("_v")))
+    parsed = docs.select(doc.alias("d"))
+    parsed = keep_where(parsed, F.col("d").isNotNull())
     age_v = F.col("d.age")
     age = (F.when(age_v.isNull() | F.is_variant_null(age_v), F.lit(0))
            .otherwise(json_long(age_v, quoted=True).try_cast("int")))
@@ -91,14 +92,14 @@ def conditional_fold(people: DataFrame, needle: str = "zhangsan") -> DataFrame:
 
 
 def profiles(docs: DataFrame, value: str = "value") -> DataFrame:
-    """``infos.age`` (a quoted integer counts) and ``infos.gender`` per object."""
-    doc = parse_object(F.col(value), "infos variant")
-    parsed = docs.select(doc.alias("d"), F.col(value).alias("_v"))
-    parsed = keep_where(parsed, is_object(F.col("d"), F.col("_v")))
+    """``id``, ``infos.age`` (a quoted integer counts) and ``infos.gender`` per object."""
+    doc = parse_object(F.col(value), "id variant, infos variant")
+    parsed = docs.select(doc.alias("d"))
+    parsed = keep_where(parsed, F.col("d").isNotNull())
     infos = F.col("d.infos")
     age = F.try_variant_get(infos, "$.age", "variant")
     gender = F.try_variant_get(infos, "$.gender", "variant")
-    return parsed.select(json_long(age, quoted=True).alias("age"),
+    return parsed.select(json_long(F.col("d.id")).alias("id"), json_long(age, quoted=True).alias("age"),
                          json_text(gender).alias("gender"))
 
 
@@ -108,8 +109,8 @@ SUBJECTS = ["dili", "shuxue", "yingyu", "yuwen"]
 def explode_scores(docs: DataFrame, value: str = "value") -> DataFrame:
     """One row per element of ``scores``: name, age, position and four marks."""
     doc = parse_object(F.col(value), "name variant, age variant, scores variant")
-    parsed = docs.select(doc.alias("d"), F.col(value).alias("_v"))
-    parsed = keep_where(parsed, is_object(F.col("d"), F.col("_v")))
+    parsed = docs.select(doc.alias("d"))
+    parsed = keep_where(parsed, F.col("d").isNotNull())
     scores = F.col("d.scores")
     elements = F.when(variant_kind(scores).startswith("ARRAY"),
                       F.try_variant_get(scores, "$", "array<variant>"))
@@ -126,3 +127,16 @@ def subject_averages(rows: DataFrame) -> DataFrame:
     """Element count and mean of each subject's non-null marks per age."""
     return rows.groupBy("age").agg(F.count(F.lit(1)).alias("elements"),
                                    *[F.avg(s).alias(f"avg_{s}") for s in SUBJECTS])
+
+
+def join_profile_files(spark: SparkSession, people_path: str, profiles_path: str) -> DataFrame:
+    """Join JSON-lines files of people and of profiles by id, in SQL.
+
+    Repeated rows count once.  A person without a profile has null
+    ``profile_age`` and ``gender``; one with several has a row for each.
+    """
+    typed_people(scan_text(spark, people_path)).distinct().createOrReplaceTempView("people")
+    profiles(scan_text(spark, profiles_path)).distinct().createOrReplaceTempView("profiles")
+    return spark.sql("""
+        SELECT people.id, people.name, people.age, profiles.age AS profile_age, profiles.gender
+        FROM people LEFT JOIN profiles ON people.id = profiles.id""")

@@ -1,4 +1,4 @@
-"""Top-n per group that stays balanced when one group is huge."""
+"""Top-n per group."""
 
 from __future__ import annotations
 
@@ -8,25 +8,12 @@ from pyspark.sql import functions as F
 
 
 def top_n_per_group(df: DataFrame, group_cols: list[str], order: list[Column], n: int,
-                    spread_by: str | None = None, buckets: int | None = None,
                     rank_col: str = "rank") -> DataFrame:
     """Keep the first ``n`` rows of each group under a total ``order``.
 
-    A plain ranking window sends a whole group to one task.  With
-    ``spread_by``, rows are first ranked inside ``buckets`` hash slices of
-    each group (a slice holds about 1/buckets of the group) and only the
-    best ``n`` per slice survive; the final ranking then sees at most
-    ``n * buckets`` rows per group.  The global top ``n`` is always inside
-    the union of the slices' top ``n``, so the answer is exact.  ``order``
+    Spark keeps only the first ``n`` rows of each group in every partition
+    before the shuffle, so a huge group doesn't gather in one task.  ``order``
     must be total (end with a unique tie-breaker) for ranks to be stable.
     """
-    if spread_by is not None:
-        if buckets is None:
-            buckets = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        slice_col = F.pmod(F.xxhash64(F.col(spread_by)), F.lit(buckets))
-        df = df.withColumn("_slice", slice_col)
-        local = Window.partitionBy(*group_cols, "_slice").orderBy(*order)
-        df = (df.withColumn("_local", F.row_number().over(local))
-              .where(F.col("_local") <= n).drop("_local", "_slice"))
-    final = Window.partitionBy(*group_cols).orderBy(*order)
-    return df.withColumn(rank_col, F.row_number().over(final)).where(F.col(rank_col) <= n)
+    ranked = df.withColumn(rank_col, F.row_number().over(Window.partitionBy(*group_cols).orderBy(*order)))
+    return ranked.where(F.col(rank_col) <= n)

@@ -83,11 +83,11 @@ def daily_event_counts(spark: SparkSession, tables: str) -> DataFrame:
 
 def _device_lines(spark: SparkSession, tables: str) -> DataFrame:
     split = ops.split_lines(_lines(spark, tables)).where(F.col("payload").isNotNull())
-    parsed = ops.parse_payload(split, f"cm struct<mid:variant>, {ops.CORRUPT} string")
+    parsed = ops.parse_payload(split, "cm struct<mid:variant>")
     mid = json_string(F.col("doc.cm.mid"))
     rows = (parsed.where(epoch_ms_day(F.col("prefix")).isNotNull())
             .select(epoch_ms_day(F.col("prefix")).alias("dt"),
-                    F.when(F.col("is_object"), mid).alias("mid")))
+                    mid.alias("mid")))
     return keep_where(rows, F.col("mid").isNotNull())
 
 
@@ -142,7 +142,7 @@ def top_devices_per_day(spark: SparkSession, tables: str, n: int = 10) -> DataFr
                         F.col("mid_id").isNotNull())
     counts = events.groupBy("dt", "mid_id").agg(F.count(F.lit(1)).alias("events"))
     ranked = top_n_per_group(counts, ["dt"], [F.col("events").desc(), F.col("mid_id").asc()],
-                             n, spread_by="mid_id")
+                             n)
     return ranked.select("dt", "rank", "mid_id", "events")
 
 
@@ -161,9 +161,7 @@ def kv_member_inventory(spark: SparkSession, tables: str) -> DataFrame:
     kind; all counts are map-side combined sums.
     """
     split = ops.split_lines(_lines(spark, tables)).where(F.col("payload").isNotNull())
-    schema = (f"et array<struct<en:string,kv:map<string,variant>>>, {ops.CORRUPT} string")
-    parsed = ops.parse_payload(split, schema)
-    events = ops.explode_events(parsed)
+    events = ops.explode_events(ops.parse_payload(split, "et variant"), "map<string,variant>")
     members = events.select(F.col("ev.en").alias("en"),
                             F.explode(F.col("ev.kv")).alias("member", "v"))
     kind = F.schema_of_variant(F.col("v"))
@@ -194,7 +192,7 @@ def quarantine_bad_log_lines(spark: SparkSession, tables: str) -> DataFrame:
 def app_log_schema_report(spark: SparkSession, tables: str) -> DataFrame:
     """Schema discovered across all payloads, one row per leaf path."""
     payloads = ops.split_lines(_lines(spark, tables)).where(F.col("payload").isNotNull())
-    return schema_report(spark, payloads, "payload")
+    return schema_report(spark, payloads, "payload", skip_blank=False)
 
 
 FAVORITES_TABLE = "dwd_favorites_log"
@@ -255,6 +253,27 @@ def app_events_wide(spark: SparkSession, tables: str, path: str | None = None) -
                          *ops.CM_TEXT_FIELDS, "en", "ett", "kv")
 
 
+def app_events_daily_rollup(spark: SparkSession, tables: str, first_dt: str | None = None,
+                            last_dt: str | None = None, path: str | None = None) -> DataFrame:
+    """Events, devices and users per server day and event name.
+
+    Writes the full event table and counts from that, so raw lines are parsed
+    once; only the days from ``first_dt`` to ``last_dt`` (both included) are read.
+    """
+    events = app_events_wide(spark, tables, path)
+    return ops.roll_up_events(events, first_dt, last_dt)
+
+
+def app_version_health(spark: SparkSession, tables: str) -> DataFrame:
+    """Devices per app version, and the share of them that sent no error event."""
+    return ops.version_health(_lines(spark, tables))
+
+
+def device_retention(spark: SparkSession, tables: str) -> DataFrame:
+    """For each day's new devices: how many are active that many days later."""
+    return ops.retention(_device_lines(spark, tables))
+
+
 SESSION_GAP_MS = 30 * 60 * 1000
 
 
@@ -274,5 +293,5 @@ def top_courses_per_day(spark: SparkSession, tables: str, n: int = 10) -> DataFr
     rows = ops.favorites_rows(lines, id_type="bigint").where(F.col("course_id").isNotNull())
     counts = rows.groupBy("dt", "course_id").agg(F.count(F.lit(1)).alias("favorites"))
     ranked = top_n_per_group(counts, ["dt"], [F.col("favorites").desc(), F.col("course_id").asc()],
-                             n, spread_by="course_id")
+                             n)
     return ranked.select("dt", "rank", "course_id", "favorites")

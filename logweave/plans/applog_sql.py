@@ -246,3 +246,29 @@ r AS (SELECT dt, row_number() OVER (PARTITION BY dt ORDER BY favorites DESC, cou
              course_id, favorites FROM c)
 SELECT dt, rank::INTEGER AS rank, course_id, favorites FROM r WHERE rank <= 10
 """
+
+APP_EVENTS_DAILY_ROLLUP = f"""
+SELECT dt, en, count(*) AS events, count(DISTINCT mid_id) AS devices, count(DISTINCT user_id) AS users
+FROM ({APP_EVENTS_WIDE}) WHERE dt IS NOT NULL GROUP BY dt, en"""
+
+APP_VERSION_HEALTH = f"""WITH {_FIELDS},
+sent AS (
+  SELECT DISTINCT line, json_extract_string(payload::JSON, '$.cm.version_name') AS version_name,
+    json_extract_string(payload::JSON, '$.cm.mid') AS mid,
+    CASE WHEN json_type(payload::JSON, '$.et') = 'ARRAY'
+         THEN len(list_filter(from_json(json_extract(payload::JSON, '$.et'), '["JSON"]'),
+                              lambda e: json_extract_string(e, '$.en') = 'error')) ELSE 0 END AS errors
+  FROM parsed WHERE is_object AND json_type(payload::JSON, '$.cm.mid') = 'VARCHAR')
+SELECT version_name, count(DISTINCT mid) AS devices, sum(errors)::BIGINT AS errors,
+  count(DISTINCT mid) FILTER (WHERE errors > 0) AS error_devices,
+  (count(DISTINCT mid) - count(DISTINCT mid) FILTER (WHERE errors > 0)) / count(DISTINCT mid) AS error_free_share
+FROM sent GROUP BY version_name"""
+
+DEVICE_RETENTION = f"""WITH {_FIELDS},
+active AS (
+  SELECT DISTINCT json_extract_string(payload::JSON, '$.cm.mid') AS mid, {_DAY.format(x="prefix")} AS dt
+  FROM parsed WHERE is_object AND json_type(payload::JSON, '$.cm.mid') = 'VARCHAR'),
+days AS (SELECT *, min(dt) OVER (PARTITION BY mid) AS first_dt FROM active WHERE dt IS NOT NULL)
+SELECT first_dt, date_diff('day', first_dt::DATE, dt::DATE)::INT AS days_after,
+  (SELECT count(DISTINCT mid) FROM days c WHERE c.first_dt = d.first_dt) AS cohort_devices, count(*) AS devices
+FROM days d GROUP BY first_dt, days_after, dt"""

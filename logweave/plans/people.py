@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logweave.functions.json import is_json
 from logweave.operators import people as ops
 from logweave.operators.udfs import count_names_containing as _count_containing
 from logweave.operators.windows import lag_by_key
@@ -48,12 +49,12 @@ def filter_people_by_name(spark: SparkSession, tables: str, value: str = "zhangs
 def person_name_json_path(spark: SparkSession, tables: str, path: str = "$.name") -> DataFrame:
     """The raw document and the value at ``path``, no schema involved."""
     docs = read_table(spark, tables, "person_lines")
-    return docs.select("value", F.get_json_object(F.col("value"), path).alias("name"))
+    return docs.select("value", F.when(is_json(F.col("value")), F.get_json_object(F.col("value"), path)).alias("name"))
 
 
 def profile_age_gender(spark: SparkSession, tables: str) -> DataFrame:
     """``infos.age`` and ``infos.gender`` of each profile document."""
-    return ops.profiles(read_table(spark, tables, "profile_lines"))
+    return ops.profiles(read_table(spark, tables, "profile_lines")).drop("id")
 
 
 def explode_score_rows(spark: SparkSession, tables: str) -> DataFrame:
