@@ -42,7 +42,12 @@ def split_lines(lines: DataFrame, line: str = "line") -> DataFrame:
 
 def parse_payload(df: DataFrame, schema: str = NARROW_PAYLOAD,
                   payload: str = "payload") -> DataFrame:
-    """Parse the payload once into ``doc``, null where it is no JSON object."""
+    """Parse the payload once into ``doc``, null where it is no JSON object.
+
+    Of members that an object repeats, the last counts; by default, a variant
+    would refuse the whole object, so the session's setting is changed.
+    """
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return df.withColumn("doc", parse_object(F.col(payload), schema))
 
 

@@ -226,3 +226,8 @@ def test_one_odd_event_keeps_the_others(spark):
 def test_integers_end_with_their_last_digit(spark):
     df = spark.createDataFrame([("5",), ("5\n",), ("5\r",), (" 5",)], "t string")
     assert [r[0] for r in df.select(to_long_strict("t")).collect()] == [5, None, None, None]
+
+
+def test_repeated_members_keep_the_event(spark):
+    lines = spark.createDataFrame([("f", '1000|{"cm":{"mid":"a"},"et":[{"en":"x","en":"y"}]}')], "log_file string, line string")
+    assert [(r.mid_id, r.en) for r in applog.flatten_events(lines).collect()] == [("a", "y")]
