@@ -125,8 +125,7 @@ def hourly_unique_users_approx(spark: SparkSession, tables: str) -> DataFrame:
 def clicks_with_user_profile(spark: SparkSession, tables: str) -> DataFrame:
     """Each click with the user's current city and level from the key/value store."""
     log = read_table(spark, tables, "kv_commands")
-    hashes = keyed.hash_records(keyed.accepted_writes(log, distinct=False))
-    return clk.with_user_profile(_clicks(spark, tables), hashes)
+    return clk.with_user_profile(_clicks(spark, tables), keyed.hash_records(log))
 
 
 def _click_tokens(spark: SparkSession, tables: str) -> DataFrame:

@@ -146,16 +146,15 @@ def test_kv_store_cases(spark):
         (11, "S ", "SET", None, "other"),
     ], "seq long, key string, cmd string, field string, value string").withColumn(
         "written_at", F.current_timestamp())
-    writes = keyed.accepted_writes(log)
-    assert {r.key: r.value for r in keyed.latest_strings(writes).collect()} == {"s": "c", "S ": "other"}
-    assert [r.value for r in keyed.list_range(writes).orderBy("pos").collect()] == ["c", "b", "a"]
-    assert [r.value for r in keyed.list_range(writes, 1, 5).orderBy("pos").collect()] == ["b", "a"]
-    assert [r.value for r in keyed.list_range(writes, -2, -1).orderBy("pos").collect()] == ["b", "a"]
-    assert keyed.list_range(writes, 2, 1).count() == 0
-    records = keyed.hash_records(writes)
+    assert {r.key: r.value for r in keyed.latest_strings(log).collect()} == {"s": "c", "S ": "other"}
+    assert [r.value for r in keyed.list_range(log).orderBy("pos").collect()] == ["c", "b", "a"]
+    assert [r.value for r in keyed.list_range(log, 1, 5).orderBy("pos").collect()] == ["b", "a"]
+    assert [r.value for r in keyed.list_range(log, -2, -1).orderBy("pos").collect()] == ["b", "a"]
+    assert keyed.list_range(log, 2, 1).count() == 0
+    records = keyed.hash_records(log)
     assert records.first().fields == {"a": "3", "b": "2"}
     assert keyed.hash_lookup(records, ["b", "z", "b"]).first()["values"] == ["2", None, "2"]
-    snap = {r.key: r for r in keyed.compacted_snapshot(writes).collect()}
+    snap = {r.key: r for r in keyed.compacted_snapshot(log).collect()}
     assert snap["s"].writes == 3 and snap["l"].list_value == ["c", "b", "a"]
 
 
