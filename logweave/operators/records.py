@@ -6,13 +6,14 @@ consumer positions kept in a ledger, lag, and rate-limited batch plans.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logweave.functions.text import decode_utf8
 from logweave.functions.times import stamp_day, stamp_epoch_ms
 
 RECORD_KEY = ["topic", "partition", "offset"]
+OFFSETS_PER_RUN = 65536
 
 
 def dedup_records(records: DataFrame) -> DataFrame:
@@ -133,6 +134,29 @@ def rate_limited_ranges(lag: DataFrame, per_batch: int = 50,
         F.least(F.col("e"), start + F.lit(per_batch)).alias("until_offset"))
 
 
+def offset_runs(records: DataFrame) -> DataFrame:
+    """``(topic, partition, from_offset, until_offset)``: runs of consecutive offsets.
+
+    Runs also end at every multiple of ``OFFSETS_PER_RUN``, so that a partition
+    with many records is not one task's work.
+    """
+    cut = F.floor(F.col("offset") / OFFSETS_PER_RUN)
+    in_order = Window.partitionBy("topic", "partition", "_cut").orderBy("offset")
+    numbered = (records.select(*RECORD_KEY).distinct().withColumn("_cut", cut)
+                .withColumn("_run", F.col("offset") - F.row_number().over(in_order)))
+    return numbered.groupBy("topic", "partition", "_cut", "_run").agg(
+        F.min("offset").alias("from_offset"), (F.max("offset") + 1).alias("until_offset")).drop("_cut", "_run")
+
+
+def outside_runs(records: DataFrame, runs: DataFrame) -> DataFrame:
+    """The records whose offset is in none of the ``runs`` of :func:`offset_runs`."""
+    r, o = records.alias("r"), runs.alias("o")
+    same = ((F.col("r.topic") == F.col("o.topic")) & (F.col("r.partition") == F.col("o.partition"))
+            & (F.floor(F.col("r.offset") / OFFSETS_PER_RUN) == F.floor(F.col("o.from_offset") / OFFSETS_PER_RUN))
+            & (F.col("r.offset") >= F.col("o.from_offset")) & (F.col("r.offset") < F.col("o.until_offset")))
+    return r.join(o, on=same, how="left_anti")
+
+
 def records_from_positions(records: DataFrame, positions: DataFrame) -> DataFrame:
     """Records at or past each partition's position, each offset once."""
     pos = positions.select("topic", "partition", "next_offset")

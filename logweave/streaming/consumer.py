@@ -1,11 +1,9 @@
 """Topic consumers that track their own positions.
 
-Records arrive as a stream with the columns of a message-log source
-(``topic, partition, offset, key, value, timestamp``).  Each micro-batch
-keeps only offsets at or past the consumer's position, writes its output,
-and only then saves the new positions, keyed by batch id so that a
-replayed batch overwrites its own rows.  Positions are tables, so the
-filter is a join against one row per partition.
+Records have the columns of a message-log source (``topic, partition, offset,
+key, value, timestamp``).  A consumer writes the output of a batch first and
+saves its positions afterwards, both under the batch's id: a batch that is read
+again after a stop replaces its own rows.
 """
 
 from __future__ import annotations
@@ -14,8 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from logweave.functions.text import decode_utf8
+from logweave.functions.text import decode_utf8, split_fields
+from logweave.operators import records as rec
 from logweave.operators import tokens as tok
+from logweave.session import shared_root
 from logweave.streaming import sinks
 
 RANGE_SCHEMA = T.StructType([
@@ -30,33 +30,30 @@ LEDGER_SCHEMA = T.StructType([
 COUNT_SCHEMA = T.StructType([T.StructField("word", T.StringType()), T.StructField("n", T.LongType())])
 
 
-def _words(records: DataFrame, sep: str) -> DataFrame:
-    text = records.where(F.col("value").isNotNull()).select(decode_utf8(F.col("value")).alias("line"))
-    return tok.word_count(tok.tokenize(text, "line", sep))
+def _words(records: DataFrame, sep: str, *keep: str) -> DataFrame:
+    text = records.where(F.col("value").isNotNull()).select(*keep, decode_utf8(F.col("value")).alias("line"))
+    return text.select(*keep, F.explode(split_fields(F.col("line"), sep)).alias("word"))
 
 
 def committed_ranges(spark: SparkSession, path: str) -> DataFrame:
-    """Offset ranges committed so far, one row per batch and partition."""
+    """Offset ranges committed so far, with the batch that read them."""
     return sinks.read_batches(spark, path, RANGE_SCHEMA)
 
 
 def word_count_with_commits(spark: SparkSession, records: DataFrame, topic: str, sep: str,
                             out: str, commits: str, checkpoint: str) -> DataFrame:
-    """Count words of a topic from its earliest offsets, committing each
-    batch's ranges after its counts are written; returns the totals."""
+    """Count words of a streamed topic from its earliest offsets, committing each
+    batch's offset ranges after its counts are written; returns the totals.
+
+    An offset counts once, however often and in whatever order it arrives.
+    """
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        done = (committed_ranges(spark, commits).where(F.col("batch_id") < batch_id)
-                .groupBy("partition").agg(F.max("until_offset").alias("_pos")))
-        fresh = (batch.where(F.col("topic") == topic)
-                 .select("topic", "partition", "offset", "value")
-                 .join(done, on="partition", how="left")
-                 .where(F.col("offset") >= F.coalesce(F.col("_pos"), F.lit(0)))
-                 .drop("_pos").distinct().persist())
-        _words(fresh, sep).write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
-        ranges = fresh.groupBy("topic", "partition").agg(
-            F.min("offset").alias("from_offset"), (F.max("offset") + 1).alias("until_offset"))
-        ranges.write.mode("overwrite").parquet(f"{commits}/batch_id={batch_id}")
+        done = committed_ranges(spark, commits).where(F.col("batch_id") < batch_id)
+        own = batch.where(F.col("topic") == topic).select("topic", "partition", "offset", "value")
+        fresh = rec.outside_runs(own, done).distinct().persist()
+        tok.word_count(_words(fresh, sep)).write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+        rec.offset_runs(fresh).write.mode("overwrite").parquet(f"{commits}/batch_id={batch_id}")
         fresh.unpersist()
 
     sinks.run_to_end(records, checkpoint, "append", per_batch)
@@ -64,57 +61,55 @@ def word_count_with_commits(spark: SparkSession, records: DataFrame, topic: str,
     return counts.groupBy("word").agg(F.sum("n").cast("bigint").alias("n"))
 
 
-def word_count_from_ledger(spark: SparkSession, records: DataFrame, saved: DataFrame,
-                           group: str, topic: str, sep: str, per_batch_cap: int,
-                           out: str, ledger: str, checkpoint: str) -> DataFrame:
-    """Resume a capped consumer from saved positions and count tokens.
+def read_from_ledger(spark: SparkSession, records: DataFrame, ends: DataFrame, saved: DataFrame, group: str,
+                     topic: str, sep: str, per_batch: int, out: str, ledger: str, batches: int) -> bool:
+    """Read up to ``batches`` batches past the group's positions; False if none is left.
 
-    Start positions are the group's latest saved positions (greatest batch
-    id per partition; partitions never saved start at 0).  Within a
-    micro-batch the pending records are read in rounds of at most
-    ``per_batch_cap`` offsets per partition; after the counts are written,
-    one ledger row per partition and round is saved with a batch id above
-    every earlier one.
+    A batch takes at most ``per_batch`` offsets of each partition up to its end
+    in ``ends``.  Every batch has its own counts in ``out`` and, once those are
+    written, one row per partition in ``ledger``.  Batches are numbered on from
+    the greatest saved id, so after a stop the same ones are written anew.
     """
-    base = saved.where((F.col("group_id") == group) & (F.col("topic") == topic)) \
-        .select(*[f.name for f in LEDGER_SCHEMA.fields])
-
-    def per_batch(batch: DataFrame, batch_id: int) -> None:
-        own = _own_ledger(spark, ledger).where(F.col("stream_batch") < batch_id)
-        history = base.unionByName(own.drop("stream_batch"))
-        pos = history.groupBy("partition").agg(F.max_by("next_offset", "batch_id").alias("_pos"))
-        top = history.agg(F.coalesce(F.max("batch_id"), F.lit(-1))).scalar()
-        pending = (batch.where(F.col("topic") == topic)
-                   .select("topic", "partition", "offset", "value")
-                   .join(pos, on="partition", how="left")
-                   .withColumn("_pos", F.coalesce(F.col("_pos"), F.lit(0)))
-                   .where(F.col("offset") >= F.col("_pos"))
-                   .distinct()
-                   .withColumn("_round", F.floor((F.col("offset") - F.col("_pos")) / per_batch_cap))
-                   .persist())
-        _words(pending, sep).write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
-        rounds = pending.groupBy("topic", "partition", "_round").agg(
-            (F.max("offset") + 1).alias("next_offset"))
-        # Rounds are numbered across partitions so every saved row of a
-        # later round has a greater batch id.
-        saved_rows = rounds.select(
-            F.lit(group).alias("group_id"), "topic", "partition", "next_offset",
-            (top + 1 + F.col("_round")).cast("bigint").alias("batch_id"),
-            F.current_timestamp().alias("saved_at"))
-        saved_rows.write.mode("overwrite").parquet(f"{ledger}/stream_batch={batch_id}")
-        pending.unpersist()
-
-    sinks.run_to_end(records, checkpoint, "append", per_batch)
-    counts = sinks.read_batches(spark, out, COUNT_SCHEMA)
+    own = saved.where((F.col("group_id") == group) & (F.col("topic") == topic))
+    history = own.select(*LEDGER_SCHEMA.names).unionByName(ledger_rows(spark, ledger))
+    first = history.agg(F.coalesce(F.max("batch_id"), F.lit(-1)) + 1).first()[0]
+    start = F.coalesce("next_offset", F.lit(0)).cast("bigint")
+    ahead = ends.join(rec.latest_positions(history), on=["topic", "partition"], how="left").select(
+        "topic", "partition", start.alias("next_offset"),
+        F.least("end_offset", start + per_batch * batches).alias("end_offset")).where("next_offset < end_offset")
+    if ahead.isEmpty():
+        return False
+    pending = (records.select("topic", "partition", "offset", "value").join(ahead, on=["topic", "partition"])
+               .where((F.col("offset") >= F.col("next_offset")) & (F.col("offset") < F.col("end_offset"))).distinct())
+    batch_id = F.floor((F.col("offset") - F.col("next_offset")) / per_batch) + first
+    words = _words(pending.withColumn("batch_id", batch_id), sep, "batch_id")
+    counts = words.groupBy("batch_id", "word").agg(F.count(F.lit(1)).alias("n"))
+    counts.write.mode("overwrite").parquet(f"{out}/first_batch={first}")
+    positions = rec.rate_limited_ranges(ahead, per_batch).select(
+        F.lit(group).alias("group_id"), "topic", "partition", F.col("until_offset").alias("next_offset"),
+        (F.col("batch") + first).alias("batch_id"), F.current_timestamp().alias("saved_at"))
+    positions.write.mode("overwrite").parquet(f"{ledger}/first_batch={first}")
+    return True
+
+
+def word_count_from_ledger(spark: SparkSession, records: DataFrame, saved: DataFrame, group: str, topic: str,
+                           sep: str, per_batch: int, out: str, ledger: str, batches: int = 4096) -> DataFrame:
+    """Resume a consumer from its saved positions, read to the log's end, and count tokens.
+
+    Positions are the group's newest ones (greatest batch id per partition) in
+    ``saved`` and in its own ``ledger``; partitions never saved start at 0.  The
+    log is read in batches of at most ``per_batch`` records per partition (see
+    :func:`read_from_ledger`); one scan serves up to ``batches`` of them.
+    """
+    shared_root(spark)
+    records = records.where(F.col("topic") == topic)
+    ends = rec.end_offsets(records).checkpoint()
+    while read_from_ledger(spark, records, ends, saved, group, topic, sep, per_batch, out, ledger, batches):
+        pass
+    counts = sinks.read_finished(spark, out, COUNT_SCHEMA)
     return counts.groupBy("word").agg(F.sum("n").cast("bigint").alias("n"))
 
 
-def _own_ledger(spark: SparkSession, path: str) -> DataFrame:
-    sinks.ensure_dir(spark, path)
-    schema = T.StructType(list(LEDGER_SCHEMA.fields) + [T.StructField("stream_batch", T.LongType())])
-    return spark.read.schema(schema).parquet(path)
-
-
 def ledger_rows(spark: SparkSession, path: str) -> DataFrame:
-    """Positions a ledger consumer saved, with the stream batch that saved them."""
-    return _own_ledger(spark, path)
+    """The positions that a consumer has saved in its ledger."""
+    return sinks.read_finished(spark, path, LEDGER_SCHEMA)

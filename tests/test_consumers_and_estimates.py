@@ -37,22 +37,61 @@ def test_topic_consumers(spark, tables):
     assert_same(bag(streams.topic_word_count_from_ledger(spark, tables).collect()), bag(tabbed.items()))
 
 
-def test_ledger_consumer_saves_capped_rounds(spark, tmp_path):
-    from logweave.streaming.consumer import ledger_rows, word_count_from_ledger
-    schema = "topic string, partition int, offset bigint, key binary, value binary, timestamp timestamp"
+LOG = "topic string, partition int, offset bigint, key binary, value binary, timestamp timestamp"
+POSITIONS = ("group_id string, topic string, partition int, next_offset bigint, "
+             "batch_id bigint, saved_at timestamp")
+
+
+def _log(spark):
     rows = [("t", 0, o, None, b"x y", None) for o in range(0, 120)] + [("t", 1, 0, None, b"z", None)]
-    src = tmp_path / "log"
-    spark.createDataFrame(rows, schema).coalesce(1).write.parquet(str(src))
-    saved = spark.createDataFrame([("g", "t", 0, 50, 3, None)],
-                                  "group_id string, topic string, partition int, next_offset bigint, "
-                                  "batch_id bigint, saved_at timestamp")
-    stream = spark.readStream.schema(schema).parquet(str(src))
-    counts = word_count_from_ledger(spark, stream, saved, "g", "t", " ", 50, str(tmp_path / "out"),
-                                    str(tmp_path / "ledger"), str(tmp_path / "ck"))
+    return spark.createDataFrame(rows + rows[60:70], LOG), spark.createDataFrame([("g", "t", 0, 50, 3, None)], POSITIONS)
+
+
+def _saved(spark, path):
+    from logweave.streaming.consumer import ledger_rows
+    return sorted((r.partition, r.next_offset, r.batch_id) for r in ledger_rows(spark, path).collect())
+
+
+@pytest.mark.parametrize("batches", [1, 4096])
+def test_ledger_consumer_saves_capped_batches(spark, tmp_path, batches):
+    from logweave.streaming.consumer import word_count_from_ledger
+    log, saved = _log(spark)
+    out, ledger = str(tmp_path / "out"), str(tmp_path / "ledger")
+    counts = word_count_from_ledger(spark, log, saved, "g", "t", " ", 50, out, ledger, batches)
+    assert bag(counts.collect()) == bag([("x", 70), ("y", 70), ("z", 1)])
+    assert _saved(spark, ledger) == [(0, 100, 4), (0, 120, 5), (1, 1, 4)]
+    assert bag(spark.read.parquet(out).select("batch_id", "word", "n").collect()) == bag(
+        [(4, "x", 50), (4, "y", 50), (4, "z", 1), (5, "x", 20), (5, "y", 20)])
+
+
+def test_ledger_consumer_resumes_after_a_stop(spark, tmp_path):
+    from logweave.operators.records import end_offsets
+    from logweave.streaming.consumer import read_from_ledger, word_count_from_ledger
+    log, saved = _log(spark)
+    out, ledger = str(tmp_path / "out"), str(tmp_path / "ledger")
+    assert read_from_ledger(spark, log, end_offsets(log), saved, "g", "t", " ", 50, out, ledger, 1)
+    assert _saved(spark, ledger) == [(0, 100, 4), (1, 1, 4)]
+    # The next batch stopped after its output, while its positions were being written.
+    spark.createDataFrame([("stale", 7)], "word string, n long").write.parquet(f"{out}/first_batch=5")
+    (tmp_path / "ledger/first_batch=5").mkdir()
+    counts = word_count_from_ledger(spark, log, saved, "g", "t", " ", 50, out, ledger, 1)
     assert bag(counts.collect()) == bag([("x", 70), ("y", 70), ("z", 1)])
-    saved_rows = sorted((r.partition, r.next_offset, r.batch_id)
-                        for r in ledger_rows(spark, str(tmp_path / "ledger")).collect())
-    assert saved_rows == [(0, 100, 4), (0, 120, 5), (1, 1, 4)]
+    assert _saved(spark, ledger) == [(0, 100, 4), (0, 120, 5), (1, 1, 4)]
+
+
+def test_commits_count_offsets_that_arrive_out_of_order(spark, tmp_path):
+    from logweave.streaming.consumer import committed_ranges, word_count_with_commits
+    # Offsets 10-19 come first, then 0-9 with some of 10-19 again.
+    for i, offsets in enumerate([range(10, 20), [*range(0, 10), 12, 13]]):
+        spark.createDataFrame([("t", 0, o, None, b"w", None) for o in offsets], LOG).coalesce(1) \
+            .write.parquet(str(tmp_path / f"in/b{i}"))
+    stream = (spark.readStream.schema(LOG).option("maxFilesPerTrigger", 1)
+              .option("recursiveFileLookup", "true").parquet(str(tmp_path / "in")))
+    commits = str(tmp_path / "commits")
+    counts = word_count_with_commits(spark, stream, "t", " ", str(tmp_path / "out"), commits, str(tmp_path / "ck"))
+    assert bag(counts.collect()) == bag([("w", 20)])
+    ranges = sorted((r.from_offset, r.until_offset) for r in committed_ranges(spark, commits).collect())
+    assert ranges == [(0, 10), (10, 20)]
 
 
 def test_daily_devices_estimate(spark, tables):
