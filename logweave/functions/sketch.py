@@ -19,3 +19,13 @@ def approx_distinct(c: Column | str, lg_k: int = SKETCH_LG_K) -> Column:
     """
     col = F.col(c) if isinstance(c, str) else c
     return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)).cast("bigint")
+
+
+def distinct_sketch(c: Column | str, lg_k: int = SKETCH_LG_K) -> Column:
+    """The sketch behind :func:`approx_distinct`, to be stored and merged later."""
+    return F.hll_sketch_agg(c, lg_k)
+
+
+def merged_estimate(sketches: Column | str) -> Column:
+    """Estimated number of distinct values over several stored sketches, as a long."""
+    return F.hll_sketch_estimate(F.hll_union_agg(sketches)).cast("bigint")

@@ -13,15 +13,15 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def read_stream_table(spark: SparkSession, root: str, name: str,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
+                      max_bytes_per_trigger: int | None = None) -> DataFrame:
     """The same table as a file stream: every file under its path, once."""
     path = table_path(root, name)
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema).format("parquet")
     # Old files count too, such as those that land after a long pause.
     reader = reader.option("maxFileAge", "36500d")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())

@@ -40,6 +40,17 @@ def committed_ranges(spark: SparkSession, path: str) -> DataFrame:
     return sinks.read_batches(spark, path, RANGE_SCHEMA)
 
 
+def new_records(batch: DataFrame, batch_id: int, commits: str) -> DataFrame:
+    """The records of a micro-batch whose offsets no earlier one has committed, each once."""
+    done = committed_ranges(batch.sparkSession, commits).where(F.col("batch_id") < batch_id)
+    return rec.outside_runs(batch, done).distinct()
+
+
+def commit(records: DataFrame, batch_id: int, commits: str) -> None:
+    """Save the offset ranges that a micro-batch has read."""
+    rec.offset_runs(records).write.mode("overwrite").parquet(f"{commits}/batch_id={batch_id}")
+
+
 def word_count_with_commits(spark: SparkSession, records: DataFrame, topic: str, sep: str,
                             out: str, commits: str, checkpoint: str) -> DataFrame:
     """Count words of a streamed topic from its earliest offsets, committing each
@@ -49,11 +60,10 @@ def word_count_with_commits(spark: SparkSession, records: DataFrame, topic: str,
     """
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        done = committed_ranges(spark, commits).where(F.col("batch_id") < batch_id)
         own = batch.where(F.col("topic") == topic).select("topic", "partition", "offset", "value")
-        fresh = rec.outside_runs(own, done).distinct().persist()
+        fresh = new_records(own, batch_id, commits).persist()
         tok.word_count(_words(fresh, sep)).write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
-        rec.offset_runs(fresh).write.mode("overwrite").parquet(f"{commits}/batch_id={batch_id}")
+        commit(fresh, batch_id, commits)
         fresh.unpersist()
 
     sinks.run_to_end(records, checkpoint, "append", per_batch)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logweave.functions.sketch import approx_distinct
+from logweave.functions.sketch import distinct_sketch, merged_estimate
 from logweave.functions.text import split_fields
 
 BATCH = "5 seconds"
@@ -27,25 +27,33 @@ def stream_words(lines: DataFrame, time_col: str = "arrival_ts", line: str = "li
 def batch_word_counts(words: DataFrame, every: str = BATCH) -> DataFrame:
     """Counts that reset every batch: a tumbling window on arrival time.
 
-    The zero-delay watermark on arrival time lets Spark drop a window's
-    state as soon as later input arrives.
+    Applied to each micro-batch of a stream, the counts add up to those of the
+    whole stream, in whatever order its input is read.  So nothing is late, and
+    no state is kept.
     """
-    return (words.withWatermark("ts", "0 seconds")
-            .groupBy(F.window("ts", every).alias("w"), "word")
+    return (words.groupBy(F.window("ts", every).alias("w"), "word")
             .agg(F.count(F.lit(1)).alias("n"))
             .select(F.col("w.start").alias("batch_start"), "word", "n"))
 
 
 def sliding_word_counts(words: DataFrame, length: str = "15 seconds",
                         slide: str = BATCH) -> DataFrame:
-    """Counts over the last ``length``, every ``slide``; absent words omitted."""
-    return (words.withWatermark("ts", "0 seconds")
-            .groupBy(F.window("ts", length, slide).alias("w"), "word")
+    """Counts over the last ``length``, every ``slide``; absent words omitted.
+
+    They add up over micro-batches like :func:`batch_word_counts`.
+    """
+    return (words.groupBy(F.window("ts", length, slide).alias("w"), "word")
             .agg(F.count(F.lit(1)).alias("n"))
             .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                     "word", "n"))
 
 
+def added_up(counts: DataFrame) -> DataFrame:
+    """The sums of the ``n`` that the micro-batches have written for the same words and windows."""
+    keys = [c for c in counts.columns if c not in ("n", "batch_id")]
+    return counts.groupBy(*keys).agg(F.sum("n").alias("n"))
+
+
 def running_word_counts(words: DataFrame) -> DataFrame:
     """Totals since the start; every word stays in state for good."""
     return words.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
@@ -67,12 +75,17 @@ def windowed_counts_with_watermark(rows: DataFrame, event_col: str, key: str,
             .select(F.col("w.start").alias("window_start"), out_key or key, count_col))
 
 
-def distinct_words_per_window(words: DataFrame, every: str = "1 minute") -> DataFrame:
-    """Sketch estimate of distinct words and exact tokens per window."""
-    return (words.withWatermark("ts", "0 seconds")
-            .groupBy(F.window("ts", every).alias("w"))
-            .agg(approx_distinct("word").alias("words_est"), F.count(F.lit(1)).alias("tokens"))
-            .select(F.col("w.start").alias("minute_start"), "words_est", "tokens"))
+def word_sketches(words: DataFrame, every: str = "1 minute") -> DataFrame:
+    """A mergeable sketch of the distinct words, and the number of tokens, per window."""
+    return (words.groupBy(F.window("ts", every).alias("w"))
+            .agg(distinct_sketch("word").alias("sketch"), F.count(F.lit(1)).alias("tokens"))
+            .select(F.col("w.start").alias("minute_start"), "sketch", "tokens"))
+
+
+def distinct_words_per_window(sketches: DataFrame) -> DataFrame:
+    """Estimated distinct words and exact tokens per window, merged over micro-batches."""
+    return sketches.groupBy("minute_start").agg(
+        merged_estimate("sketch").alias("words_est"), F.sum("tokens").alias("tokens"))
 
 
 def keep_zero_sliding_counts(batch_counts: DataFrame, slide_seconds: int = 5,

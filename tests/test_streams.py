@@ -59,29 +59,54 @@ def test_late_data_case(spark):
     assert got == bag([(_at(0), "w", 1), (_at(95), "w", 1), (_at(100), "w", 2), (_at(200), "w", 1)])
 
 
-def test_live_late_drop_stream_matches_replay(spark):
-    # One file per arrival batch, read one file per micro-batch.
-    rows = [(0, 1, "w"), (5, 100, "w"), (10, 101, "w"), (15, 2, "w x"), (15, 97, "w"), (20, 200, "w")]
-    folder = tempfile.mkdtemp(prefix="live-")
-    for i, batch in enumerate([[rows[0]], [rows[1]], [rows[2]], rows[3:5], [rows[5]]]):
-        data = [(_at(a), _at(s), "h", line) for a, s, line in batch]
-        part = spark.createDataFrame(data, "arrival_ts timestamp, sent_ts timestamp, host string, line string")
-        part.coalesce(1).write.parquet(os.path.join(folder, f"in/b{i}"))
-        os.utime(os.path.join(folder, f"in/b{i}"), (1_000_000 + i, 1_000_000 + i))
-    schema = "arrival_ts timestamp, sent_ts timestamp, host string, line string"
-    stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
-              .option("recursiveFileLookup", "true").parquet(os.path.join(folder, "in")))
-    counts = streams.sent_time_word_count_stream(stream)
-    out = os.path.join(folder, "out")
-    sinks.run_to_end(counts, os.path.join(folder, "ck"), "append", sinks.batch_folder_writer(out))
-    from logweave.streaming.late import final_counts
-    emitted = sinks.read_batches(spark, out, counts.schema)
-    got = bag(final_counts(emitted, "word").collect())
-    # The rows at second 2 ("w" and "x") are late; the window at 200 is still open.
-    assert got == bag([(_at(0), "w", 1), (_at(95), "w", 1), (_at(100), "w", 2), (_at(200), "w", 1)])
-    t0_ms = int(T0.replace(tzinfo=dt.timezone.utc).timestamp() * 1000)
-    finished = bag(emitted.where("final").select("window_start_ms").collect())
-    assert finished == bag([(t0_ms + s * 1000,) for s in (0, 95, 100)])
+LINES = "arrival_ts timestamp, sent_ts timestamp, host string, line string"
+
+
+def _one_by_one(spark, folder, batches, schema):
+    """A stream that brings each of ``batches`` as its own micro-batch."""
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{folder}/b{i}")
+        for name in os.listdir(f"{folder}/b{i}"):
+            os.utime(f"{folder}/b{i}/{name}", (1_000_000 + i, 1_000_000 + i))
+    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).option("maxFileAge", "36500d")
+            .option("recursiveFileLookup", "true").parquet(folder))
+
+
+@pytest.mark.parametrize("seconds", [
+    [[1], [100], [101], [2, 97], [200]],
+    # The window of 91 ends at 95, after the watermark of 93.
+    [[1], [102], [103], [91], [200]],
+    # 187 arrives in the batch that closes its window.
+    [[1], [100], [101], [2, 97, 186], [200], [187, 300], [301], [188]],
+])
+def test_late_rows_are_dropped_in_small_and_large_micro_batches(spark, tmp_path, seconds):
+    lines = [[(_at(5 * i), _at(x), "h", "w x") for x in batch] for i, batch in enumerate(seconds)]
+    arrivals = [(brute.micros(a), brute.micros(s), word) for batch in lines for a, s, _, line in batch
+                for word in line.split()]
+    want = bag(brute.late_drop_counts(arrivals, 5_000_000, 10_000_000))
+    counts, holder = streams.sent_time_word_counts(spark, _one_by_one(spark, str(tmp_path / "in"), lines, LINES))
+    assert_same(bag(counts.collect()), want)
+    finished = bag(holder.finished(spark).select("window_start", "word").collect())
+    assert set(finished.values()) == {1} and (_at(0), "w") in finished
+    pairs = [lines[0] + lines[1], *lines[2:-1], lines[-1]]
+    counts, _ = streams.sent_time_word_counts(spark, _one_by_one(spark, str(tmp_path / "pairs"), pairs, LINES))
+    assert_same(bag(counts.collect()), want)
+
+
+def test_an_arrival_batch_cut_in_two_has_one_watermark(spark, tmp_path):
+    # The second half of a batch is judged like the first: 100 does not make 1 late.
+    halves = [[(_at(0), _at(50), "h", "w")], [(_at(5), _at(100), "h", "w")], [(_at(5), _at(44), "h", "w")],
+              [(_at(10), _at(44), "h", "late")], []]
+    counts, _ = streams.sent_time_word_counts(spark, _one_by_one(spark, str(tmp_path / "in"), halves, LINES))
+    assert bag(counts.collect()) == bag([(_at(50), "w", 1), (_at(100), "w", 1), (_at(40), "w", 1)])
+
+
+def test_word_counts_do_not_depend_on_the_order_of_files(spark, tmp_path):
+    from logweave.streaming import wordcounts as wc
+    lines = [[(_at(100), None, "h", "a b")], [(_at(1), None, "h", "a a")], [(_at(2), None, "h", "a")]]
+    stream = wc.stream_words(_one_by_one(spark, str(tmp_path / "in"), lines, LINES))
+    counts = wc.added_up(streams._run_each(spark, stream, wc.batch_word_counts, "words"))
+    assert bag(counts.collect()) == bag([(_at(100), "a", 1), (_at(100), "b", 1), (_at(0), "a", 3)])
 
 
 @pytest.fixture(scope="module", params=["small", "odd"])
@@ -154,61 +179,23 @@ def test_distinct_words_estimate(spark, tables):
         assert toks == n and abs(est - len(words[m])) <= 0.05 * len(words[m])
 
 
-def test_live_click_stream_matches_replay(spark, tmp_path):
-    from logweave.operators.clicks import classify_clicks, click_records, good_clicks
-    from logweave.streaming.replay import late_drop_window_counts
-    # Click records made up for the test: arrival batches 5 s apart; the
-    # third batch carries a click from 20 minutes earlier, which is late.
+def test_late_and_repeated_clicks(spark, tmp_path):
+    # Click records made up for the test: arrival batches 5 s apart; the third
+    # one carries a click from 20 minutes earlier, which is late, and offset 1 again.
     base = 1_700_000_000
     batches = [[(0, base + 1, "ads")], [(1, base + 1200, "ads"), (2, base + 1210, "push")],
-               [(3, base + 5, "ads"), (4, base + 1300, "push")], [(5, base + 2000, "ads")]]
+               [(3, base + 5, "ads"), (1, base + 1200, "ads"), (4, base + 1300, "push")], [(5, base + 2000, "ads")]]
     schema = "topic string, partition int, offset bigint, key binary, value binary, timestamp timestamp"
-    rows_all = []
-    for i, batch in enumerate(batches):
-        rows = [("user_clicks", 0, off, None, f"2023-11-14\t{sec * 1000}\t1\t2\t{ch}\tView".encode(),
-                 dt.datetime(2024, 1, 1) + dt.timedelta(seconds=5 * i)) for off, sec, ch in batch]
-        rows_all += rows
-        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(str(tmp_path / f"in/b{i}"))
-        os.utime(tmp_path / f"in/b{i}", (1_000_000 + i, 1_000_000 + i))
-    stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
-              .option("recursiveFileLookup", "true").parquet(str(tmp_path / "in")))
-    counts = streams.click_windowed_counts_stream(good_clicks(classify_clicks(stream)))
-    out = str(tmp_path / "out")
-    sinks.run_to_end(counts, str(tmp_path / "ck"), "append", sinks.batch_folder_writer(out))
-    from logweave.streaming.late import final_counts
-    got = bag(final_counts(sinks.read_batches(spark, out, counts.schema), "channel", "clicks").collect())
-    table = spark.createDataFrame(rows_all, schema)
-    clicks = classify_clicks(click_records(table), keep=["timestamp"]).where("reason IS NULL")
-    replayed = late_drop_window_counts(
-        clicks.select("timestamp", F.timestamp_millis("epoch_ms").alias("event_ts"), "channel"),
-        "timestamp", "event_ts", "channel", 60, 600, count_col="clicks")
-    # The click from 20 minutes earlier is dropped by both.
-    assert got == bag(replayed.collect())
-    assert (dt.datetime(1970, 1, 1) + dt.timedelta(seconds=base // 60 * 60), "ads", 1) in got
-
-
-def test_exact_late_rule_as_a_stream(spark, tmp_path):
-    from logweave.streaming.late import final_counts, late_drop_counts_stream
-    # Arrival batches of send seconds [1], [100], [101], [2, 97], [200] plus
-    # a batch whose late row lands in the window it closes.
-    batches = [[1], [100], [101], [2, 97, 186], [200], [187, 300]]
-    schema = "sent_ts timestamp, word string"
-    for i, secs in enumerate(batches):
-        spark.createDataFrame([(_at(x), "w") for x in secs], schema).coalesce(1) \
-            .write.parquet(str(tmp_path / f"in/b{i}"))
-        os.utime(tmp_path / f"in/b{i}", (1_000_000 + i, 1_000_000 + i))
-    stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
-              .option("recursiveFileLookup", "true").parquet(str(tmp_path / "in")))
-    counts = late_drop_counts_stream(stream, "sent_ts", "word", 5, 10)
-    out = str(tmp_path / "out")
-    sinks.run_to_end(counts, str(tmp_path / "ck"), "append", sinks.batch_folder_writer(out))
-    got = bag(final_counts(sinks.read_batches(spark, out, counts.schema), "word").collect())
-    arrivals = [(5 * i, x, "w") for i, secs in enumerate(batches) for x in secs]
-    tables = _text_table(spark, arrivals)
-    want = bag(streams.sent_time_word_count_late_drop(spark, tables).collect())
-    assert got == want
-    # 2 is late; 187 is late for the window [185, 190) that its own batch closes.
-    assert (_at(0), "w", 1) in got and (_at(185), "w", 1) in got
+    rows = [[("user_clicks", 0, off, None, f"2023-11-14\t{sec * 1000}\t1\t2\t{ch}\tView".encode(), _at(5 * i))
+             for off, sec, ch in batch] for i, batch in enumerate(batches)]
+    counts, _ = streams.click_windowed_counts(spark, _one_by_one(spark, str(tmp_path / "in"), rows, schema))
+
+    def minute(seconds):
+        return dt.datetime(1970, 1, 1) + dt.timedelta(seconds=(base + seconds) // 60 * 60)
+
+    assert bag(counts.collect()) == bag([
+        (minute(1), "ads", 1), (minute(1200), "ads", 1), (minute(1210), "push", 1), (minute(1300), "push", 1),
+        (minute(2000), "ads", 1)])
 
 
 def test_log_ingest_from_plain_file_tree_resumes(spark, tmp_path):
