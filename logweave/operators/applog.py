@@ -51,17 +51,21 @@ def parse_payload(df: DataFrame, schema: str = NARROW_PAYLOAD,
     return df.withColumn("doc", parse_object(F.col(payload), schema))
 
 
-def explode_events(parsed: DataFrame, kv_type: str = "map<string,string>") -> DataFrame:
+def explode_events(parsed: DataFrame, kv_type: str = "map<string,string>",
+                   rejected: Column | None = None) -> DataFrame:
     """One row per element of ``doc.et``, with ``ev`` holding ``en``, ``ett`` and ``kv``.
 
-    An element that is no object gives a row of nulls.
+    An element that is no object gives a row of nulls.  A ``rejected`` line
+    gives one row, without an event.
 
     ``posexplode_outer`` plus a position filter keeps the parse in a single
     projection; a bare ``explode`` makes the optimizer copy ``from_json``
     into an inferred not-empty filter.
     """
-    events = (parsed.select("*", F.posexplode_outer(json_elements(F.col("doc.et"))).alias("ev_pos", "ev"))
-              .where(F.col("ev_pos").isNotNull()))
+    elements, used = json_elements(F.col("doc.et")), F.col("ev_pos").isNotNull()
+    if rejected is not None:
+        elements, used = F.when(~rejected, elements), used | rejected
+    events = parsed.select("*", F.posexplode_outer(elements).alias("ev_pos", "ev")).where(used)
     member = lambda name, kind: F.try_variant_get(F.col("ev"), f"$.{name}", kind).alias(name)
     return events.withColumn("ev", F.struct(member("en", "string"), member("ett", "string"), member("kv", kv_type)))
 
@@ -93,26 +97,30 @@ def flatten_events(lines: DataFrame, line: str = "line") -> DataFrame:
     )
 
 
-def distinct_lines(lines: DataFrame, line: str = "line") -> DataFrame:
-    """Each distinct line text once, compared byte for byte."""
-    return lines.select(line).distinct()
+def with_digest(lines: DataFrame, line: str = "line") -> DataFrame:
+    """Add ``digest``, the SHA-256 of the line's text.
 
+    It stands for the text where repeated lines are found, so the text itself
+    stays out of shuffles.
+    """
+    return lines.withColumn("digest", F.unhex(F.sha2(F.col(line), 256)))
+
+
+EVENT_FIELDS = ("server_time", "mid_id", "user_id", "en", "ett", "id")
 
-def flatten_distinct_events(lines: DataFrame, line: str = "line") -> DataFrame:
-    """Events of each distinct line text, with ``server_time`` (the prefix).
+
+def flatten_distinct_events(lines: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` of the events of each distinct line text; by default all EVENT_FIELDS.
 
     Repeated uploads of a line (same text, any file) count once; two equal
-    events inside one line both stay.
+    events inside one line both stay.  ``server_time`` is the line's prefix.
     """
-    events = explode_events(parse_payload(split_lines(distinct_lines(lines, line), line)))
-    return events.select(
-        F.col("prefix").alias("server_time"),
-        F.col("doc.cm.mid").alias("mid_id"),
-        F.col("doc.cm.uid").alias("user_id"),
-        F.col("ev.en").alias("en"),
-        F.col("ev.ett").alias("ett"),
-        kv_long("id").alias("id"),
-    )
+    events = explode_events(parse_payload(split_lines(with_digest(lines))))
+    fields = {"server_time": F.col("prefix"), "mid_id": F.col("doc.cm.mid"), "user_id": F.col("doc.cm.uid"),
+              "en": F.col("ev.en"), "ett": F.col("ev.ett"), "id": kv_long("id")}
+    columns = columns or EVENT_FIELDS
+    return (events.select("digest", "ev_pos", *[fields[c].alias(c) for c in columns])
+            .distinct().select(*columns))
 
 
 def flag_lines(lines: DataFrame) -> DataFrame:
@@ -144,24 +152,35 @@ def event_array_element(lines: DataFrame, i: int = 1) -> DataFrame:
     )
 
 
+def _reason() -> Column:
+    """The first check that a parsed line fails; null if its events can be read."""
+    return (F.when(F.col("n_fields") < 2, F.lit("no_payload"))
+            .when(F.col("n_fields") > 2, F.lit("extra_fields"))
+            .when(is_blank(F.col("payload")), F.lit("blank_payload"))
+            .when(F.col("doc").isNull(), F.lit("bad_json"))
+            .when(json_elements(F.col("doc.et")).isNull(), F.lit("no_events")))
+
+
 def quarantine_reasons(lines: DataFrame) -> DataFrame:
     """Lines that cannot yield events, each with its first failing check."""
     parsed = parse_payload(split_lines(lines), "et variant")
-    reason = (F.when(F.col("n_fields") < 2, F.lit("no_payload"))
-              .when(F.col("n_fields") > 2, F.lit("extra_fields"))
-              .when(is_blank(F.col("payload")), F.lit("blank_payload"))
-              .when(F.col("doc").isNull(), F.lit("bad_json"))
-              .when(json_elements(F.col("doc.et")).isNull(), F.lit("no_events")))
     # Zero or one reason per line; a generator keeps the parse from being
     # copied into a pushed-down filter.
     return parsed.select("log_file", "line",
-                         F.explode(F.array_compact(F.array(reason))).alias("reason"))
+                         F.explode(F.array_compact(F.array(_reason()))).alias("reason"))
+
+
+WIDE_COLUMNS = ["log_file", "server_time", "dt", "ap", "mid_id", "user_id", *CM_TEXT_FIELDS, "en", "ett", "kv"]
 
 
 def wide_events(lines: DataFrame) -> DataFrame:
-    """All events of valid, parsable lines with every common field and ``dt``."""
-    parsed = parse_payload(split_lines(lines).where(F.col("valid")), WIDE_PAYLOAD)
-    events = explode_events(parsed)
+    """All events with every common field, and the lines that cannot yield any, from one parse.
+
+    ``reason`` is null for an event.  A rejected line has one row, with its
+    ``reason`` and its text in ``line``, which is null for events.
+    """
+    parsed = parse_payload(split_lines(lines), WIDE_PAYLOAD).withColumn("reason", _reason())
+    events = explode_events(parsed, rejected=F.col("reason").isNotNull())
     return events.select(
         "log_file",
         F.col("prefix").alias("server_time"),
@@ -173,6 +192,7 @@ def wide_events(lines: DataFrame) -> DataFrame:
         F.col("ev.en").alias("en"),
         F.col("ev.ett").alias("ett"),
         F.col("ev.kv").alias("kv"),
+        "reason", F.when(F.col("reason").isNotNull(), F.col("line")).alias("line"),
     )
 
 
@@ -181,17 +201,19 @@ FAVORITES_COLUMNS = (["mid_id", "user_id"] + CM_TEXT_FIELDS
 
 
 def favorites_rows(lines: DataFrame, event_name: str = "favorites",
-                   id_type: str = "int") -> DataFrame:
+                   id_type: str = "int", keep: tuple[str, ...] = ()) -> DataFrame:
     """Rows of the favorites table: one per event named ``event_name`` exactly.
 
     ``id``, ``course_id`` and ``userid`` come from ``kv`` as 32-bit integers
     (``id_type="bigint"`` keeps 64 bits); ``dt`` is the UTC day of the
-    prefix, and lines whose prefix is not an integer are left out.
+    prefix, and lines whose prefix is not an integer are left out.  Columns
+    named in ``keep`` are carried along.
     """
     parsed = parse_payload(split_lines(lines), WIDE_PAYLOAD)
     events = explode_events(parsed).where(F.col("ev.en") == F.lit(event_name))
     to_num = kv_int if id_type == "int" else kv_long
     out = events.select(
+        *keep,
         F.col("doc.cm.mid").alias("mid_id"),
         F.col("doc.cm.uid").alias("user_id"),
         *[F.col(f"doc.cm.{f}").alias(f) for f in CM_TEXT_FIELDS],
@@ -205,6 +227,13 @@ def favorites_rows(lines: DataFrame, event_name: str = "favorites",
     return out.where(F.col("dt").isNotNull())
 
 
+def distinct_favorites(lines: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` of the favorites of each distinct line text, ids as longs."""
+    place = ("digest", "ev_pos")
+    rows = favorites_rows(with_digest(lines), id_type="bigint", keep=place)
+    return rows.select(*place, *columns).distinct().select(*columns)
+
+
 def reparse_elements(lines: DataFrame) -> DataFrame:
     """Every ``et`` element of every JSON-object payload: ``(en, ett, kv)``."""
     events = explode_events(parse_payload(split_lines(lines)))
@@ -229,11 +258,11 @@ def version_health(lines: DataFrame) -> DataFrame:
     Lines are reduced to one row per version and device before versions are
     counted, so a busy device weighs no more than any other.
     """
-    parsed = parse_payload(split_lines(distinct_lines(lines)), "cm struct<mid:variant,version_name:string>, et variant")
+    parsed = parse_payload(split_lines(with_digest(lines)), "cm struct<mid:variant,version_name:string>, et variant")
     errors = F.size(F.filter(json_elements(F.col("doc.et")), lambda e: F.coalesce(
         F.try_variant_get(e, "$.en", "string") == "error", F.lit(False))))
-    rows = parsed.select(F.col("doc.cm.version_name").alias("version_name"), json_string(F.col("doc.cm.mid")).alias("mid"),
-                         F.greatest(F.coalesce(errors, F.lit(0)), F.lit(0)).alias("errors"))
+    rows = parsed.select("digest", F.col("doc.cm.version_name").alias("version_name"), json_string(F.col("doc.cm.mid")).alias("mid"),
+                         F.greatest(F.coalesce(errors, F.lit(0)), F.lit(0)).alias("errors")).distinct()
     devices = rows.groupBy("version_name", "mid").agg(F.sum("errors").alias("errors")).where(F.col("mid").isNotNull())
     failing = F.count_if(F.col("errors") > 0)
     total = F.count(F.lit(1))

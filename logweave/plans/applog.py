@@ -68,14 +68,14 @@ def dedup_app_events(spark: SparkSession, tables: str) -> DataFrame:
     return ops.flatten_distinct_events(_lines(spark, tables))
 
 
-def _dated_events(spark: SparkSession, tables: str) -> DataFrame:
-    events = ops.flatten_distinct_events(_lines(spark, tables))
+def _dated_events(spark: SparkSession, tables: str, *columns: str) -> DataFrame:
+    events = ops.flatten_distinct_events(_lines(spark, tables), "server_time", *columns)
     return events.withColumn("dt", epoch_ms_day(F.col("server_time")))
 
 
 def daily_event_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Events and distinct devices per server day and event name."""
-    events = _dated_events(spark, tables).where(F.col("dt").isNotNull())
+    events = _dated_events(spark, tables, "en", "mid_id").where(F.col("dt").isNotNull())
     return events.groupBy("dt", "en").agg(
         F.count(F.lit(1)).alias("events"),
         F.count_distinct("mid_id").alias("devices"))
@@ -115,7 +115,7 @@ def event_delay_quantiles(spark: SparkSession, tables: str, accuracy: int = 1000
     ``percentile_approx`` keeps a mergeable quantile summary per group; its
     rank error is at most ``events / accuracy``.
     """
-    events = _dated_events(spark, tables)
+    events = _dated_events(spark, tables, "en", "ett")
     server = to_long_strict(F.col("server_time"))
     ett = to_long_strict(F.col("ett"))
     delays = (events.select("dt", "en", (server - ett).alias("delay_ms"))
@@ -130,7 +130,7 @@ def event_delay_quantiles(spark: SparkSession, tables: str, accuracy: int = 1000
 
 def device_event_gaps(spark: SparkSession, tables: str) -> DataFrame:
     """Each event with the device's previous event time (0 for its first)."""
-    events = ops.flatten_distinct_events(_lines(spark, tables))
+    events = ops.flatten_distinct_events(_lines(spark, tables), "mid_id", "ett")
     rows = keep_where(events.select("mid_id", to_long_strict(F.col("ett")).alias("ett_ms")),
                       F.col("mid_id").isNotNull() & F.col("ett_ms").isNotNull())
     return lag_by_key(rows, ["mid_id"], "ett_ms", "prev_ett_ms", default=0)
@@ -138,7 +138,7 @@ def device_event_gaps(spark: SparkSession, tables: str) -> DataFrame:
 
 def top_devices_per_day(spark: SparkSession, tables: str, n: int = 10) -> DataFrame:
     """The ``n`` devices with most events on each server day."""
-    events = keep_where(_dated_events(spark, tables).where(F.col("dt").isNotNull()),
+    events = keep_where(_dated_events(spark, tables, "mid_id").where(F.col("dt").isNotNull()),
                         F.col("mid_id").isNotNull())
     counts = events.groupBy("dt", "mid_id").agg(F.count(F.lit(1)).alias("events"))
     ranked = top_n_per_group(counts, ["dt"], [F.col("events").desc(), F.col("mid_id").asc()],
@@ -148,8 +148,7 @@ def top_devices_per_day(spark: SparkSession, tables: str, n: int = 10) -> DataFr
 
 def favorites_per_course(spark: SparkSession, tables: str) -> DataFrame:
     """Favorites events and distinct favoriting users per course."""
-    lines = ops.distinct_lines(_lines(spark, tables))
-    rows = ops.favorites_rows(lines, id_type="bigint")
+    rows = ops.distinct_favorites(_lines(spark, tables), "course_id", "userid")
     return rows.groupBy("course_id").agg(F.count(F.lit(1)).alias("favorites"),
                                          F.count_distinct("userid").alias("users"))
 
@@ -239,18 +238,19 @@ def recreate_favorites_table(spark: SparkSession, tables: str, location: str | N
 
 
 def app_events_wide(spark: SparkSession, tables: str, path: str | None = None) -> DataFrame:
-    """The full event table, written partitioned by ``dt``, with rejected lines
-    written to a quarantine beside it; returns the event table read back."""
+    """The full event table, written partitioned by ``dt``.
+
+    One pass parses every line and writes its events below ``status=good``, or
+    the line and a reason below ``status=rejected``, which is the quarantine.
+    Returns the events read back.
+    """
     path = path or fresh_dir(spark, "app-events")
-    lines = _lines(spark, tables)
-    ops.quarantine_reasons(lines).write.mode("overwrite").parquet(f"{path}/quarantine")
-    wide = ops.wide_events(lines)
-    wide.write.mode("overwrite").partitionBy("dt").parquet(f"{path}/events")
+    status = F.when(F.col("reason").isNull(), F.lit("good")).otherwise(F.lit("rejected"))
+    wide = ops.wide_events(_lines(spark, tables)).withColumn("status", status)
+    wide.write.mode("overwrite").partitionBy("status", "dt").parquet(path)
     # Read with the written schema: partition values would otherwise be
     # inferred, and day strings would come back as dates.
-    events = spark.read.schema(wide.schema).parquet(f"{path}/events")
-    return events.select("log_file", "server_time", "dt", "ap", "mid_id", "user_id",
-                         *ops.CM_TEXT_FIELDS, "en", "ett", "kv")
+    return spark.read.schema(wide.schema).parquet(path).where(F.col("status") == "good").select(*ops.WIDE_COLUMNS)
 
 
 def app_events_daily_rollup(spark: SparkSession, tables: str, first_dt: str | None = None,
@@ -280,7 +280,7 @@ SESSION_GAP_MS = 30 * 60 * 1000
 def device_sessions(spark: SparkSession, tables: str, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
     """Sessions per device: events (distinct lines, integer event times) with
     no pause longer than ``gap_ms`` (30 minutes by default)."""
-    events = ops.flatten_distinct_events(_lines(spark, tables))
+    events = ops.flatten_distinct_events(_lines(spark, tables), "mid_id", "ett")
     rows = keep_where(events.select("mid_id", to_long_strict(F.col("ett")).alias("ett_ms")),
                       F.col("mid_id").isNotNull() & F.col("ett_ms").isNotNull())
     return sessionize(rows, "mid_id", "ett_ms", gap_ms)
@@ -289,8 +289,7 @@ def device_sessions(spark: SparkSession, tables: str, gap_ms: int = SESSION_GAP_
 def top_courses_per_day(spark: SparkSession, tables: str, n: int = 10) -> DataFrame:
     """The ``n`` most favorited courses of each server day (distinct lines;
     ties by course id; events without a course id left out)."""
-    lines = ops.distinct_lines(_lines(spark, tables))
-    rows = ops.favorites_rows(lines, id_type="bigint").where(F.col("course_id").isNotNull())
+    rows = ops.distinct_favorites(_lines(spark, tables), "dt", "course_id").where(F.col("course_id").isNotNull())
     counts = rows.groupBy("dt", "course_id").agg(F.count(F.lit(1)).alias("favorites"))
     ranked = top_n_per_group(counts, ["dt"], [F.col("favorites").desc(), F.col("course_id").asc()],
                              n)

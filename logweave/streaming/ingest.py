@@ -29,13 +29,13 @@ def ingest_app_logs(spark: SparkSession, lines: DataFrame, table: str, quarantin
     """Run the ingestion stream over ``lines`` (``log_file, line``) to its end."""
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        rows = ops.wide_events(batch).select(*EVENT_COLUMNS, "reason", "line").persist()
         stamp = F.lit(batch_id).cast("bigint").alias("batch_id")
-        events = ops.wide_events(batch).select(*EVENT_COLUMNS, stamp)
+        events = rows.where(F.col("reason").isNull()).select(*EVENT_COLUMNS, stamp)
         _overwrite_dynamic(events, table, ["dt", "batch_id"])
-        bad = ops.quarantine_reasons(batch).select("*", stamp)
+        bad = rows.where(F.col("reason").isNotNull()).select("log_file", "line", "reason", stamp)
         _overwrite_dynamic(bad, quarantine, ["batch_id"])
-        batch.unpersist()
+        rows.unpersist()
 
     sinks.run_to_end(lines, checkpoint, "append", per_batch)
 
