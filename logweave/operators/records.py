@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from logweave.functions.text import decode_utf8
 from logweave.functions.times import stamp_day, stamp_epoch_ms
+from logweave.session import shared_root
 
 RECORD_KEY = ["topic", "partition", "offset"]
 OFFSETS_PER_RUN = 65536
@@ -157,9 +158,16 @@ def outside_runs(records: DataFrame, runs: DataFrame) -> DataFrame:
     return r.join(o, on=same, how="left_anti")
 
 
-def records_from_positions(records: DataFrame, positions: DataFrame) -> DataFrame:
-    """Records at or past each partition's position, each offset once."""
-    pos = positions.select("topic", "partition", "next_offset")
+def records_from_positions(records: DataFrame, positions: DataFrame, max_broadcast: int = 500_000) -> DataFrame:
+    """Records at or past each partition's position, each offset once.
+
+    Up to ``max_broadcast`` positions are sent to every task, so that records
+    are not shuffled by their few partitions; more are joined by a shuffle.
+    """
+    shared_root(records.sparkSession)
+    pos = positions.select("topic", "partition", "next_offset").checkpoint()
+    if pos.count() <= max_broadcast:
+        pos = F.broadcast(pos)
     return (records.join(pos, on=["topic", "partition"])
             .where(F.col("offset") >= F.col("next_offset"))
             .drop("next_offset").distinct())
