@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from logweave.functions.text import is_blank, split_fields, to_long_strict
-from logweave.functions.times import epoch_ms_to_timestamp
+from logweave.functions.times import epoch_ms_to_timestamp, stamp_day
 
 LOG_SEPARATOR = "|"
 
@@ -84,4 +84,4 @@ def payload_is_valid(n_fields: Column, payload: Column) -> Column:
 
 def epoch_ms_day(text: Column | str) -> Column:
     """UTC day ``yyyy-MM-dd`` of epoch-millisecond text; null unless an integer."""
-    return F.date_format(epoch_ms_to_timestamp(to_long_strict(text)), "yyyy-MM-dd")
+    return stamp_day(epoch_ms_to_timestamp(to_long_strict(text)))

@@ -11,8 +11,11 @@ def _as_col(c: Column | str) -> Column:
 
 
 def stamp_day(ts: Column | str) -> Column:
-    """UTC calendar day of an instant as ``yyyy-MM-dd`` (session zone is UTC)."""
-    return F.date_format(_as_col(ts).cast("timestamp"), "yyyy-MM-dd")
+    """UTC calendar day of an instant as ``yyyy-MM-dd`` (session zone is UTC).
+
+    A year after 9999 has a plus sign, one before 0 a minus sign.
+    """
+    return _as_col(ts).cast("timestamp").cast("date").cast("string")
 
 
 def stamp_epoch_ms(ts: Column | str) -> Column:
@@ -20,13 +23,13 @@ def stamp_epoch_ms(ts: Column | str) -> Column:
     return F.unix_millis(_as_col(ts).cast("timestamp"))
 
 
-# Epoch milliseconds of 0001-01-01 and 9999-12-31T23:59:59.999.
-MIN_EPOCH_MS = -62135596800000
-MAX_EPOCH_MS = 253402300799999
+# The whole days that a timestamp, which counts microseconds in 64 bits, can hold.
+DAY_MS = 86_400_000
+MAX_EPOCH_MS = 2**63 // 1000 // DAY_MS * DAY_MS - 1
+MIN_EPOCH_MS = -MAX_EPOCH_MS - 1
 
 
 def epoch_ms_to_timestamp(ms: Column | str) -> Column:
-    """Epoch milliseconds as a timestamp; null outside years 1 to 9999, where
-    the conversion would overflow."""
+    """Epoch milliseconds as a timestamp; null beyond the days that a timestamp can hold."""
     ms = _as_col(ms)
     return F.timestamp_millis(F.when(ms.between(MIN_EPOCH_MS, MAX_EPOCH_MS), ms))

@@ -13,7 +13,7 @@ from logweave.functions.text import decode_utf8, split_fields, to_long_strict
 from logweave.functions.times import epoch_ms_to_timestamp
 from logweave.operators.ranking import top_n_per_group
 from logweave.operators.records import dedup_positions
-from logweave.operators.windows import lag_by_key, row_number_by_key
+from logweave.operators.windows import lag_by_key, row_number_by_key, running_max_by_key
 
 CLICK_FIELDS = ["day", "epoch_ms", "user_id", "page_id", "channel", "action"]
 NUMERIC_FIELDS = ["epoch_ms", "user_id", "page_id"]
@@ -105,12 +105,28 @@ def with_user_profile(clicks: DataFrame, hashes: DataFrame,
             .select("partition", "offset", "user_id", "page_id", *fields))
 
 
+def attribute_registrations(clicks: DataFrame) -> DataFrame:
+    """Each ``Register`` click with the channel and time of the user's last ``View`` until then.
+
+    Of views at one time, the greatest ``(partition, offset)`` counts.  Both
+    columns are null without a view.  A user's clicks are first reduced to one
+    row per time.
+    """
+    view = F.when(F.col("action") == "View", F.struct("epoch_ms", "partition", "offset", "channel"))
+    moments = (clicks.where(F.col("action").isin("View", "Register"))
+               .groupBy("user_id", "epoch_ms").agg(F.max(view).alias("_here")))
+    latest = running_max_by_key(moments, ["user_id"], "epoch_ms", "_here", "_view").drop("_here")
+    registered = clicks.where(F.col("action") == "Register")
+    return registered.join(latest, on=["user_id", "epoch_ms"]).select(
+        "partition", "offset", "user_id", "epoch_ms", "channel",
+        F.col("_view.channel").alias("view_channel"), F.col("_view.epoch_ms").alias("view_epoch_ms"))
+
+
 def format_click_log(clicks: DataFrame, key_from: int = 1) -> DataFrame:
     """Clicks rendered as keyed records: ``key-N`` and six tab-separated fields.
 
-    ``N`` counts from ``key_from`` in ``(partition, offset)`` order.  The
-    numbering range-partitions the rows and adds per-range offsets, so no
-    single task sees every row.
+    ``N`` counts from ``key_from`` in ``(partition, offset)`` order.  Slices of
+    offsets are numbered apart, so no single task sees every row.
     """
     fields = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in CLICK_FIELDS]
     body = F.concat_ws("\t", *fields)

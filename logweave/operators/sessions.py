@@ -2,26 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from logweave.operators.windows import lag_by_key, running_max_by_key
+from logweave.operators.windows import SLICE_BITS, count_points, previous_points
 
 
-def sessionize(events: DataFrame, key: str, time_ms: str, gap_ms: int) -> DataFrame:
+def sessionize(events: DataFrame, key: str, time_ms: str, gap_ms: int, slice_bits: int = SLICE_BITS) -> DataFrame:
     """``(key, session_start_ms, session_end_ms, events)`` per session.
 
     An event opens a session when it is the key's first or comes more than
-    ``gap_ms`` after the previous event.  Each event's session start is the
-    latest opening time at or before it (a running maximum), so sessions
-    are found with two passes over range-partitioned runs and one
-    aggregation, and a very active key is spread over many tasks.
+    ``gap_ms`` after the previous event.  Sessions are summed up within fixed
+    slices of time first; one that began in an earlier slice has no start there
+    yet and takes the latest one before it.  So only sessions, not events, of a
+    very active key meet in one task.
     """
-    rows = events.select(F.col(key), F.col(time_ms))
-    with_prev = lag_by_key(rows, [key], time_ms, "_prev", default=None)
-    opens = with_prev.withColumn(
-        "_open", F.when(F.col("_prev").isNull() | (F.col(time_ms) - F.col("_prev") > gap_ms),
-                        F.col(time_ms)))
-    started = running_max_by_key(opens, [key], time_ms, "_open", "session_start_ms")
-    return started.groupBy(key, "session_start_ms").agg(
-        F.max(time_ms).alias("session_end_ms"), F.count(F.lit(1)).alias("events"))
+    seen = previous_points(count_points(events, [key], time_ms, slice_bits), [key], time_ms)
+    # Null where there is no event before, or one too long ago for a 64-bit difference.
+    pause = F.try_subtract(F.col(time_ms), F.col("previous"))
+    opened = F.when(F.coalesce(pause > gap_ms, F.lit(True)), F.col(time_ms))
+    in_slice = Window.partitionBy(key, "_slice").orderBy(time_ms)
+    parts = seen.withColumn("_start", F.max(opened).over(in_slice)).groupBy(key, "_slice", "_start").agg(
+        F.max(time_ms).alias("_end"), F.sum("copies").alias("_events"))
+    in_order = Window.partitionBy(key).orderBy("_slice", F.col("_start").asc_nulls_first())
+    return parts.withColumn("session_start_ms", F.max("_start").over(in_order)).groupBy(key, "session_start_ms").agg(
+        F.max("_end").alias("session_end_ms"), F.sum("_events").alias("events"))

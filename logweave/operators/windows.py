@@ -1,128 +1,111 @@
-"""Previous-value lookups that survive a hot key."""
+"""Looking back along the rows of a key, also where one key holds much of the data.
+
+A window over a whole key would sort a hot key in one task.  Here the order
+column is a whole number, and every key is cut into slices of ``2**SLICE_BITS``
+consecutive numbers (about 70 minutes of milliseconds).  A slice holds at most
+that many different numbers, however large the table, and what crosses from one
+slice into the next comes from a small table of one row per key and slice.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from logweave.session import shared_root
+SLICE_BITS = 22
+# Rows that one task makes at a time from rows counted together.
+COPIES = 1 << 16
+
+
+def _with_slice(df: DataFrame, order: str, slice_bits: int) -> DataFrame:
+    return df.withColumn("_slice", F.shiftright(F.col(order).cast("bigint"), slice_bits))
+
+
+def _slices_before(keys: list[str], descending: bool = False) -> WindowSpec:
+    order = F.col("_slice").desc_nulls_last() if descending else F.col("_slice").asc_nulls_first()
+    return Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _from_earlier_slices(points: DataFrame, keys: list[str], greatest: Column, out: str) -> DataFrame:
+    """``(keys, _slice, out)``: the greatest value in a key's earlier slices, for all but its first slice."""
+    before = _slices_before(keys)
+    per_slice = points.groupBy(*keys, "_slice").agg(F.max(greatest).alias("_max"))
+    return per_slice.select(*keys, "_slice", F.max("_max").over(before).alias(out),
+                            F.count(F.lit(1)).over(before).alias("_earlier")).where("_earlier > 0").drop("_earlier")
 
 
-def _cut_into_runs(df: DataFrame, ranges: int, sort_cols: list) -> DataFrame:
-    """Range-partition on ``sort_cols`` and tag each row with its range.
+def count_points(df: DataFrame, keys: list[str], order: str, slice_bits: int = SLICE_BITS) -> DataFrame:
+    """``(keys, order, copies, _slice)``: the different rows of ``(keys, order)``, counted."""
+    points = df.groupBy(*keys, order).agg(F.count(F.lit(1)).alias("copies"))
+    # True of every group: with it, all uses of the result need the same
+    # columns, so that Spark evaluates and shuffles the input once.
+    return _with_slice(points.where(F.col("copies") > 0), order, slice_bits)
 
-    The range bounds come from a sample, and a sample of shuffled input can
-    differ between two evaluations, so the tagged rows are checkpointed to
-    the shared checkpoint folder: every later use (and every retry after a
-    lost executor) sees the same runs.
+
+def previous_points(points: DataFrame, keys: list[str], order: str) -> DataFrame:
+    """Add to :func:`count_points` the number before (``previous``) and whether there is none (``is_first``)."""
+    edges = _from_earlier_slices(points, keys, F.col(order), order).withColumn("copies", F.lit(0).cast("bigint"))
+    in_slice = Window.partitionBy(*keys, "_slice").orderBy(F.col(order).asc_nulls_first())
+    return (points.unionByName(edges)
+            .withColumn("previous", F.lag(order).over(in_slice))
+            .withColumn("is_first", F.row_number().over(in_slice) == 1)
+            .where(F.col("copies") > 0))
+
+
+def lag_by_key(df: DataFrame, keys: list[str], order: str, out: str, default: int | None = 0,
+               slice_bits: int = SLICE_BITS) -> DataFrame:
+    """``(keys, order, out)`` for every row: ``out`` is the ``order`` of the row just before.
+
+    Rows are taken within the same ``keys``, ascending by ``order`` with nulls
+    first.  The first row of a key gets ``default``; a previous null gives null.
+    Rows with the same ``(keys, order)`` are counted first and written out again
+    at the end, in parts, so not even a third of a table gathers in one task.
     """
-    shared_root(df.sparkSession)
-    tagged = (df.repartitionByRange(ranges, *sort_cols)
-              .withColumn("_run", F.spark_partition_id()))
-    return tagged.checkpoint(eager=True)
-
-
-def lag_by_key(df: DataFrame, keys: list[str], order: str, out: str,
-               default: int | None = 0, value: str | None = None,
-               ranges: int | None = None) -> DataFrame:
-    """Add ``out``: the ``value`` (default: ``order``) of the row just before,
-    within the same ``keys``, ascending by ``order`` with nulls first.
-
-    The first row of a key gets ``default``; a previous row whose value is
-    null gives null.  Rows tied on ``order`` may come in any order, so the
-    output is a fixed multiset of rows.
-
-    A window partitioned by the key alone would put a key that holds a third
-    of the data into one task.  Instead the rows are range-partitioned on
-    ``(keys, order)``, so a hot key is cut into consecutive runs over many
-    partitions, and the lag is taken inside each ``(key, run)``.  The first
-    row of a run then takes the last value of the key's previous non-empty
-    run, found from a table of one row per ``(key, run)``.
+    points = count_points(df, keys, order, slice_bits)
+    kind = df.schema[order].dataType
+    before = F.when(F.col("is_first"), F.lit(default)).otherwise(F.col("previous"))
+    copy = F.explode(F.sequence(F.lit(1), F.least("copies", F.lit(COPIES)).cast("int"))).alias("_copy")
+    first_copies = previous_points(points, keys, order).select(*keys, order, before.alias("_before"), copy)
+    rows = first_copies.select(
+        *keys, order, F.when(F.col("_copy") == 1, F.col("_before")).otherwise(F.col(order)).cast(kind).alias(out))
+    # All further copies follow an equal row.
+    start = F.explode(F.sequence(F.lit(COPIES).cast("bigint"), F.col("copies") - 1, F.lit(COPIES).cast("bigint")))
+    parts = (points.where(F.col("copies") > COPIES).select(*keys, order, "copies", start.alias("_start"))
+             .repartition(*keys, order, "_start"))
+    end = F.least(F.col("_start") + COPIES, F.col("copies")) - 1
+    further = parts.select(*keys, order, F.col(order).alias(out), F.explode(F.sequence("_start", end)).alias("_copy"))
+    return rows.unionByName(further.drop("_copy"))
+
+
+def running_max_by_key(points: DataFrame, keys: list[str], order: str, value: str, out: str,
+                       slice_bits: int = SLICE_BITS) -> DataFrame:
+    """Add ``out``: the greatest non-null ``value`` of the key up to and including this row by ``order``.
+
+    ``(keys, order)`` must be unique.
     """
-    value = value or order
-    spark = df.sparkSession
-    if ranges is None:
-        ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sort_cols = [F.col(k).asc_nulls_first() for k in keys] + [F.col(order).asc_nulls_first()]
-    runs = _cut_into_runs(df, ranges, sort_cols)
-    in_run = Window.partitionBy(*keys, "_run").orderBy(F.col(order).asc_nulls_first())
-    lagged = (runs.withColumn("_prev", F.lag(F.col(value)).over(in_run))
-              .withColumn("_first", F.row_number().over(in_run) == 1))
-    # Last value of each (key, run): ranges are contiguous in (keys, order),
-    # so the greatest order value of the run is its last row.
-    last = (runs.groupBy(*keys, "_run")
-            .agg(F.max_by(F.col(value), F.struct(F.col(order).isNotNull(), F.col(order)))
-                 .alias("_last")))
-    by_key = Window.partitionBy(*keys).orderBy("_run")
-    carry = last.select(*[F.col(k).alias(f"_c_{k}") for k in keys], F.col("_run").alias("_c_run"),
-                        F.lag("_last").over(by_key).alias("_carry"),
-                        (F.row_number().over(by_key) == 1).alias("_key_first"))
-    # Keys may be null (a null key is a group of its own): join null-safely.
-    cond = F.col("_run") == F.col("_c_run")
-    for k in keys:
-        cond = cond & F.col(k).eqNullSafe(F.col(f"_c_{k}"))
-    joined = lagged.join(carry, on=cond, how="left")
-    prev = (F.when(~F.col("_first"), F.col("_prev"))
-            .when(F.col("_key_first"), F.lit(default))
-            .otherwise(F.col("_carry")))
-    cols = [c for c in df.columns]
-    return joined.select(*cols, prev.cast(df.schema[value].dataType).alias(out))
-
-
-def row_number_by_key(df: DataFrame, keys: list[str], order: str, out: str,
-                      descending: bool = False, ranges: int | None = None) -> DataFrame:
+    points = _with_slice(points, order, slice_bits)
+    edges = _from_earlier_slices(points, keys, F.col(value), value).withColumn("_edge", F.lit(True))
+    upto = (Window.partitionBy(*keys, "_slice").orderBy(F.col("_edge").desc_nulls_last(), F.col(order).asc_nulls_first())
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (points.unionByName(edges, allowMissingColumns=True).withColumn(out, F.max(value).over(upto))
+            .where(F.col("_edge").isNull()).drop("_edge", "_slice"))
+
+
+def row_number_by_key(df: DataFrame, keys: list[str], order: str, out: str, descending: bool = False,
+                      slice_bits: int = SLICE_BITS) -> DataFrame:
     """Add ``out``: the 0-based position of each row within its key by ``order``.
 
-    ``order`` must be unique within a key.  Like :func:`lag_by_key`, rows are
-    range-partitioned on ``(keys, order)`` so a hot key is spread over many
-    tasks; each run numbers its rows locally and adds the number of rows
-    the key has in earlier runs.
-    """
-    spark = df.sparkSession
-    if ranges is None:
-        ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    direction = (lambda c: F.col(c).desc_nulls_last()) if descending \
-        else (lambda c: F.col(c).asc_nulls_first())
-    sort_cols = [F.col(k).asc_nulls_first() for k in keys] + [direction(order)]
-    runs = _cut_into_runs(df, ranges, sort_cols)
-    in_run = Window.partitionBy(*keys, "_run").orderBy(direction(order))
-    local = runs.withColumn("_local", F.row_number().over(in_run) - 1)
-    sizes = runs.groupBy(*keys, "_run").agg(F.count(F.lit(1)).alias("_n"))
-    by_key = Window.partitionBy(*keys).orderBy("_run").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(*[F.col(k).alias(f"_c_{k}") for k in keys], F.col("_run").alias("_c_run"),
-                           F.coalesce(F.sum("_n").over(by_key), F.lit(0)).alias("_before"))
-    cond = F.col("_run") == F.col("_c_run")
-    for k in keys:
-        cond = cond & F.col(k).eqNullSafe(F.col(f"_c_{k}"))
-    joined = local.join(offsets, on=cond, how="left")
-    return joined.select(*df.columns, (F.col("_local") + F.col("_before")).cast("bigint").alias(out))
-
-
-def running_max_by_key(df: DataFrame, keys: list[str], order: str, value: str, out: str,
-                       ranges: int | None = None) -> DataFrame:
-    """Add ``out``: the greatest non-null ``value`` over the key's rows up to
-    and including this one, ascending by ``order`` (rows tied on ``order``
-    all see each other's values).
-
-    Same layout as :func:`lag_by_key`: runs of a range partitioning are
-    scanned locally, then each run adds the maximum of the key's earlier
-    runs, so a hot key never sits in one task.
+    ``order`` must be unique within a key.  Each slice numbers its rows and adds
+    the number of rows in the slices before it.
     """
-    spark = df.sparkSession
-    if ranges is None:
-        ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sort_cols = [F.col(k).asc_nulls_first() for k in keys] + [F.col(order).asc_nulls_first()]
-    runs = _cut_into_runs(df, ranges, sort_cols)
-    upto = (Window.partitionBy(*keys, "_run").orderBy(F.col(order).asc_nulls_first())
-            .rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    local = runs.withColumn("_local", F.max(F.col(value)).over(upto))
-    per_run = runs.groupBy(*keys, "_run").agg(F.max(F.col(value)).alias("_m"))
-    earlier = Window.partitionBy(*keys).orderBy("_run").rowsBetween(Window.unboundedPreceding, -1)
-    carry = per_run.select(*[F.col(k).alias(f"_c_{k}") for k in keys], F.col("_run").alias("_c_run"),
-                           F.max("_m").over(earlier).alias("_carry"))
-    cond = F.col("_run") == F.col("_c_run")
-    for k in keys:
-        cond = cond & F.col(k).eqNullSafe(F.col(f"_c_{k}"))
-    joined = local.join(carry, on=cond, how="left")
-    result = F.greatest(F.col("_local"), F.col("_carry"))
-    return joined.select(*df.columns, result.cast(df.schema[value].dataType).alias(out))
+    rows = _with_slice(df, order, slice_bits)
+    direction = F.col(order).desc_nulls_last() if descending else F.col(order).asc_nulls_first()
+    in_slice = Window.partitionBy(*keys, "_slice").orderBy(direction)
+    sizes = rows.groupBy(*keys, "_slice").agg(F.count(F.lit(1)).alias("_n"))
+    before = F.coalesce(F.sum("_n").over(_slices_before(keys, descending)), F.lit(0))
+    offsets = sizes.select(*[F.col(k).alias(f"_c_{k}") for k in keys + ["_slice"]], before.alias("_before"))
+    same = F.lit(True)
+    for k in keys + ["_slice"]:
+        same = same & F.col(k).eqNullSafe(F.col(f"_c_{k}"))
+    numbered = rows.withColumn("_local", F.row_number().over(in_slice) - 1).join(offsets, on=same)
+    return numbered.select(*df.columns, (F.col("_local") + F.col("_before")).cast("bigint").alias(out))

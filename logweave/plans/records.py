@@ -112,6 +112,14 @@ def click_gap_per_user(spark: SparkSession, tables: str) -> DataFrame:
     return clk.click_gaps(_clicks(spark, tables))
 
 
+def registration_attribution(spark: SparkSession, tables: str) -> DataFrame:
+    """Each registration with the channel through which its user last viewed a page.
+
+    Records are parsed once and written; both sides of the lookup read that.
+    """
+    return clk.attribute_registrations(parse_click_records(spark, tables))
+
+
 def hourly_unique_users(spark: SparkSession, tables: str) -> DataFrame:
     """Clicks and exact distinct users per UTC hour."""
     return clk.hourly_unique_users(_clicks(spark, tables))

@@ -177,3 +177,21 @@ SELECT 'key-' || CAST(row_number() OVER (ORDER BY "partition", "offset") AS VARC
        concat_ws(chr(9), day, CAST(epoch_ms AS VARCHAR), CAST(user_id AS VARCHAR),
                  CAST(page_id AS VARCHAR), channel, action) AS value
 FROM good"""
+
+REGISTRATION_ATTRIBUTION = f"""WITH {_CLICKS},
+v AS (SELECT user_id, epoch_ms, arg_max(channel, ("partition", "offset")) AS channel
+      FROM good WHERE action = 'View' GROUP BY ALL)
+SELECT r."partition", r."offset", r.user_id, r.epoch_ms, r.channel,
+       v.channel AS view_channel, v.epoch_ms AS view_epoch_ms
+FROM good r ASOF LEFT JOIN v ON r.user_id = v.user_id AND r.epoch_ms >= v.epoch_ms
+WHERE r.action = 'Register'"""
+
+RATE_LIMITED_WORD_COUNTS = f"""WITH {_POSITIONS},
+g AS (SELECT "partition", next_offset FROM pos
+      WHERE group_id = 'clicks-wordcount' AND topic = 'user_clicks'),
+recs AS (SELECT DISTINCT (r."offset" - coalesce(g.next_offset, 0)) // 50 AS batch, r."partition", r."offset", r.value
+         FROM topic_records r LEFT JOIN g USING ("partition")
+         WHERE r.topic = 'user_clicks' AND r.value IS NOT NULL AND r."offset" >= coalesce(g.next_offset, 0)),
+cut AS (SELECT batch, rtrim({_DECODE.format(x='value')}, chr(9)) AS t, octet_length(value) AS n FROM recs)
+SELECT batch::BIGINT AS batch, word, count(*)::BIGINT AS n
+FROM (SELECT batch, unnest(string_split(t, chr(9))) AS word FROM cut WHERE t <> '' OR n = 0) GROUP BY ALL"""

@@ -28,6 +28,7 @@ LEDGER_SCHEMA = T.StructType([
     T.StructField("batch_id", T.LongType()), T.StructField("saved_at", T.TimestampType()),
 ])
 COUNT_SCHEMA = T.StructType([T.StructField("word", T.StringType()), T.StructField("n", T.LongType())])
+BATCH_COUNT_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType()), *COUNT_SCHEMA.fields])
 
 
 def _words(records: DataFrame, sep: str, *keep: str) -> DataFrame:
@@ -102,21 +103,31 @@ def read_from_ledger(spark: SparkSession, records: DataFrame, ends: DataFrame, s
     return True
 
 
-def word_count_from_ledger(spark: SparkSession, records: DataFrame, saved: DataFrame, group: str, topic: str,
-                           sep: str, per_batch: int, out: str, ledger: str, batches: int = 4096) -> DataFrame:
-    """Resume a consumer from its saved positions, read to the log's end, and count tokens.
+def word_counts_by_batch(spark: SparkSession, records: DataFrame, saved: DataFrame, group: str, topic: str,
+                         sep: str, per_batch: int, out: str, ledger: str, batches: int = 4096) -> DataFrame:
+    """Resume a consumer from its saved positions, read to the log's end, and count each batch's tokens.
 
     Positions are the group's newest ones (greatest batch id per partition) in
     ``saved`` and in its own ``ledger``; partitions never saved start at 0.  The
     log is read in batches of at most ``per_batch`` records per partition (see
     :func:`read_from_ledger`); one scan serves up to ``batches`` of them.
+
+    Returns ``(batch, word, n)``; ``batch`` counts from 0, the first one in ``ledger``.
     """
     shared_root(spark)
     records = records.where(F.col("topic") == topic)
     ends = rec.end_offsets(records).checkpoint()
     while read_from_ledger(spark, records, ends, saved, group, topic, sep, per_batch, out, ledger, batches):
         pass
-    counts = sinks.read_finished(spark, out, COUNT_SCHEMA)
+    first = ledger_rows(spark, ledger).agg(F.min("batch_id")).scalar()
+    return sinks.read_finished(spark, out, BATCH_COUNT_SCHEMA).select(
+        (F.col("batch_id") - first).alias("batch"), "word", "n")
+
+
+def word_count_from_ledger(spark: SparkSession, records: DataFrame, saved: DataFrame, group: str, topic: str,
+                           sep: str, per_batch: int, out: str, ledger: str, batches: int = 4096) -> DataFrame:
+    """The sums over all batches of :func:`word_counts_by_batch`."""
+    counts = word_counts_by_batch(spark, records, saved, group, topic, sep, per_batch, out, ledger, batches)
     return counts.groupBy("word").agg(F.sum("n").cast("bigint").alias("n"))
 
 

@@ -126,17 +126,56 @@ def test_lag_keeps_null_keys_and_null_values(spark):
     from logweave.operators.windows import lag_by_key
     rows = spark.createDataFrame([(None, 5), (None, None), ("k", 1), ("k", 3), ("k", 3)],
                                  "name string, age long")
-    got = lag_by_key(rows, ["name"], "age", "prev", default=0, ranges=3)
+    got = lag_by_key(rows, ["name"], "age", "prev", default=0, slice_bits=1)
     assert bag(got.collect()) == bag([(None, None, 0), (None, 5, None), ("k", 1, 0), ("k", 3, 1), ("k", 3, 3)])
 
 
 def test_lag_on_a_hot_key_spread_over_runs(spark):
     from logweave.operators.windows import lag_by_key
     rows = spark.range(0, 5000).select(F.lit("hot").alias("k"), (F.col("id") * 7 % 5000).alias("t"))
-    got = lag_by_key(rows, ["k"], "t", "prev", default=0, ranges=16)
+    got = lag_by_key(rows, ["k"], "t", "prev", default=0, slice_bits=8)
     assert got.where(F.col("t") != F.when(F.col("t") == 0, F.lit(0)).otherwise(F.col("prev") + 1)).count() == 0
 
 
+def test_lag_writes_out_many_equal_rows(spark):
+    from logweave.operators.windows import COPIES, lag_by_key
+    n = 2 * COPIES + 3
+    rows = spark.range(n).select(F.lit("hot").alias("k"), F.lit(18).alias("age")).union(
+        spark.createDataFrame([("hot", 20), ("hot", None), ("hot", None)], "k string, age int"))
+    got = lag_by_key(rows, ["k"], "age", "prev").groupBy("age", "prev").count()
+    assert bag(got.collect()) == bag([(None, 0, 1), (None, None, 1), (18, None, 1), (18, 18, n - 1), (20, 18, 1)])
+
+
+def test_lag_evaluates_its_input_once_and_writes_no_checkpoint(spark):
+    from logweave.operators.windows import lag_by_key
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(rows):
+        for batch in rows:
+            seen.add(batch.num_rows)
+            yield batch
+
+    rows = spark.range(1000).select((F.col("id") % 7).alias("k"), F.col("id").alias("t")).mapInArrow(count, "k long, t long")
+    assert lag_by_key(rows, ["k"], "t", "prev", slice_bits=4).count() == 1000
+    assert seen.value == 1000
+
+
+@pytest.mark.parametrize("slice_bits", [1, 22])
+def test_registrations_find_the_last_view(spark, slice_bits, monkeypatch):
+    from logweave.operators import clicks, windows
+    monkeypatch.setattr(clicks, "running_max_by_key",
+                        lambda *args: windows.running_max_by_key(*args, slice_bits=slice_bits))
+    # Clicks made up for the test.
+    rows = [(0, 0, 1, 10, "a", "View"), (0, 1, 1, 10, "b", "View"), (1, 0, 1, 10, "", "View"),
+            (0, 2, 1, 10, "x", "Register"), (0, 3, 1, 900, "y", "Register"), (0, 4, 1, 901, "z", "View"),
+            (0, 5, 2, 5, "x", "Register"), (0, 6, 2, 6, "q", "View"), (0, 7, 3, 5, "w", "view"),
+            (0, 8, 3, 7, None, "Register"), (0, 9, 4, -50, "m", "View"), (0, 10, 4, 50, "n", "Register")]
+    df = spark.createDataFrame(rows, "partition int, offset long, user_id long, epoch_ms long, channel string, action string")
+    assert bag(clicks.attribute_registrations(df).collect()) == bag([
+        (0, 2, 1, 10, "x", "", 10), (0, 3, 1, 900, "y", "", 10), (0, 5, 2, 5, "x", None, None),
+        (0, 8, 3, 7, None, None, None), (0, 10, 4, 50, "n", "m", -50)])
+
+
 def test_kv_store_cases(spark):
     log = spark.createDataFrame([
         (1, "s", "SET", None, "a"), (2, "s", "set", None, "b"), (3, "s", "SET", None, "c"),
@@ -191,13 +230,15 @@ def test_sessions_on_a_hot_key_spread_over_runs(spark):
         spark.conf.set("spark.sql.shuffle.partitions", "8")
 
 
-def test_out_of_range_epochs_give_nulls(spark):
+def test_days_of_far_off_times(spark):
     from logweave.functions.applog import epoch_ms_day
-    from logweave.functions.times import epoch_ms_to_timestamp
-    df = spark.createDataFrame([("9999999999999999",), ("1780272689932",), ("-1",), ("x",)], "t string")
-    got = [tuple(r) for r in df.select(epoch_ms_day("t"),
-                                       epoch_ms_to_timestamp(F.col("t").try_cast("bigint")).isNull()).collect()]
-    assert got == [(None, True), ("2026-06-01", False), ("1969-12-31", False), (None, True)]
+    from logweave.functions.times import MAX_EPOCH_MS, MIN_EPOCH_MS, epoch_ms_to_timestamp
+    texts = ["253402300800000", "1780272689932", "-1", "x", str(MAX_EPOCH_MS), str(MAX_EPOCH_MS + 1), str(MIN_EPOCH_MS)]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    hour = F.date_trunc("hour", epoch_ms_to_timestamp(F.col("t").try_cast("bigint")))
+    got = [tuple(r) for r in df.select(epoch_ms_day("t"), hour.isNull()).collect()]
+    assert got == [("+10000-01-01", False), ("2026-06-01", False), ("1969-12-31", False), (None, True),
+                   ("+294247-01-09", False), (None, True), ("-290308-12-22", False)]
 
 
 # Deliberately malformed documents, made up for the test.
