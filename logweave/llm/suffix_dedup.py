@@ -29,8 +29,12 @@ MAX_BROADCAST_ROWS = 500_000
 _NO_ID = np.iinfo(np.int64).max
 #: Bytes of segments whose suffixes are sorted together.
 SORTED_BYTES = 4 << 20
-#: Shards beyond which they grow instead of becoming more.
-MAX_SHARDS = 2000
+#: Shards that texts are sent to at once; where more are needed, each is split again.
+MAX_FANOUT = 2000
+#: Bytes of segments that are split again at once.
+SPLIT_BYTES = 64 << 20
+#: What segments keep of their gram's hash.
+_KEPT_BITS = np.uint64(2 ** 40 - 1)
 _SEGMENT = np.dtype([("gram", "<u8"), ("id", "<i8"), ("row", "<i8"), ("start", "<i8"), ("size", "<i8")])
 
 
@@ -121,20 +125,45 @@ def _segments(batches: Iterator[pa.RecordBatch], length: int, shards: int) -> It
             tables.append(table)
             places.append(starts + base)
             base += len(part)
-        table, place = np.concatenate(tables), np.concatenate(places)
-        # The smallest hashes win, so only their lower bits are spread evenly.
-        shard = (table["gram"] % np.uint64(shards)).astype(np.int32)
-        order = np.argsort(shard, kind="stable")
-        table, place = table[order], place[order]
-        cuts = np.searchsorted(shard[order], np.arange(shards + 1))
-        used = np.flatnonzero(np.diff(cuts))
-        packed = []
-        for s in used:
-            own = slice(cuts[s], cuts[s + 1])
-            packed.append((packer.compress(_pack(table[own])),
-                           packer.compress(data[_ragged(place[own], table["size"][own])].tobytes())))
-        yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array([t for t, _ in packed], pa.binary()),
-                                          pa.array([b for _, b in packed], pa.binary())], ["shard", "segments", "bytes"])
+        yield _by_shard(np.concatenate(tables), np.concatenate(places), data, shards, packer)
+
+
+def _by_shard(table: np.ndarray, place: np.ndarray, data: np.ndarray, shards: int,
+              packer: zstandard.ZstdCompressor) -> pa.RecordBatch:
+    """Pack segments, which lie at ``place`` in ``data``, into one row for each shard."""
+    # The smallest hashes win, so only their lower bits are spread evenly.
+    shard = ((table["gram"] & _KEPT_BITS) % np.uint64(shards)).astype(np.int32)
+    order = np.argsort(shard, kind="stable")
+    table, place = table[order], place[order]
+    used, first = np.unique(shard[order], return_index=True)
+    packed = []
+    for a, b in zip(first, np.append(first[1:], len(table)), strict=True):
+        packed.append((packer.compress(_pack(table[a:b])),
+                       packer.compress(data[_ragged(place[a:b], table["size"][a:b])].tobytes())))
+    return pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array([t for t, _ in packed], pa.binary()),
+                                       pa.array([b for _, b in packed], pa.binary())], ["shard", "segments", "bytes"])
+
+
+def _split(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
+    """Pack the segments of larger shards anew for ``shards`` smaller ones."""
+    packer, opener = zstandard.ZstdCompressor(level=3), zstandard.ZstdDecompressor()
+    tables, texts, size = [], [], 0
+
+    def split() -> pa.RecordBatch:
+        table = np.concatenate(tables)
+        return _by_shard(table, np.cumsum(table["size"]) - table["size"], np.frombuffer(b"".join(texts), np.uint8),
+                         shards, packer)
+
+    for batch in batches:
+        for segments, text in zip(batch["segments"], batch["bytes"], strict=True):
+            tables.append(_unpack(opener.decompress(segments.as_py())))
+            texts.append(opener.decompress(text.as_py()))
+            size += len(texts[-1])
+            if size >= SPLIT_BYTES:
+                yield split()
+                tables, texts, size = [], [], 0
+    if tables:
+        yield split()
 
 
 def _repeated(tables: list[np.ndarray], texts: list[bytes], length: int) -> np.ndarray:
@@ -198,8 +227,13 @@ def repeated_runs(texts: DataFrame, length: int, shards: int) -> DataFrame:
         runs = _repeated(tables, [opener.decompress(s.as_py()) for s in packed["bytes"]], length)
         return pa.table({"id": runs[:, 0], "row": runs[:, 1], "start": runs[:, 2], "end": runs[:, 3]})
 
-    packed = texts.select("id", "row", "text").mapInArrow(
-        lambda batches: _segments(batches, length, shards), "shard int, segments binary, bytes binary")
+    schema = "shard int, segments binary, bytes binary"
+    parts = -(-shards // MAX_FANOUT)
+    fanout = -(-shards // parts)
+    packed = texts.select("id", "row", "text").mapInArrow(lambda batches: _segments(batches, length, fanout), schema)
+    if parts > 1:
+        # A multiple of the first number, so that every shard comes from one of the larger ones.
+        packed = packed.repartition(fanout, "shard").mapInArrow(lambda batches: _split(batches, parts * fanout), schema)
     return packed.groupBy("shard").applyInArrow(shard_runs, "id long, row long, start long, end long")
 
 
@@ -254,8 +288,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     rows = rows.join(broadcast_up_to(copied, MAX_BROADCAST_ROWS), F.col("digest") == F.col("copied"), "left")
     is_copy = F.coalesce(F.coalesce("id", F.lit(_NO_ID)) > F.col("first_id"), F.lit(False))
 
-    shards = min(int(total // SHARD_BYTES + 1), MAX_SHARDS)
-    runs = stored(repeated_runs(rows.where(~is_copy), length, shards), "repeats-runs")
+    runs = stored(repeated_runs(rows.where(~is_copy), length, int(total // SHARD_BYTES + 1)), "repeats-runs")
     by_row = stored(runs.distinct().groupBy(F.col("id").alias("cut_id"), F.col("row").alias("cut_row"))
                     .agg(F.collect_list(F.struct("start", "end")).alias("runs")), "repeats-by-row")
     touched = broadcast_up_to(by_row.select("cut_id", "cut_row"), MAX_BROADCAST_ROWS)

@@ -122,9 +122,11 @@ def _without_repeats(rows, length):
         yield data, gone
 
 
-@pytest.mark.parametrize("piece", [1000, suffix_dedup.PIECE_BYTES])
-def test_repeated_passages(spark, rows, monkeypatch, piece):
+@pytest.mark.parametrize("piece,fanout", [(1000, 2000), (suffix_dedup.PIECE_BYTES, 2000), (suffix_dedup.PIECE_BYTES, 3)])
+def test_repeated_passages(spark, rows, monkeypatch, piece, fanout):
     monkeypatch.setattr(suffix_dedup, "PIECE_BYTES", piece)
+    monkeypatch.setattr(suffix_dedup, "MAX_FANOUT", fanout)
+    monkeypatch.setattr(suffix_dedup, "SPLIT_BYTES", 9000)
     monkeypatch.setattr(suffix_dedup, "SHARD_BYTES", 20_000)
     got = suffix_dedup.remove_repeats(spark.createDataFrame(rows, SCHEMA), length=50).collect()
     want = sorted((str(r[0]), bytes(c for c, g in zip(data, gone, strict=True) if not g), sum(gone),
