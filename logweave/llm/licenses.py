@@ -1,16 +1,17 @@
 """Licence notices in documents.
 
-Texts and licence templates are reduced to lower-case words.  Runs of words
-that share word pairs with a template are compared with it by the Dice
-coefficient of their pairs; a run that is too short or too long to reach the
-least similarity is passed over without counting.
+Texts and licence templates are reduced to lower-case words.  Every stretch of
+text that shares enough word pairs with a template is compared with it by the
+Dice coefficient of their pairs, so notices are found singly even where they
+follow one another without a break.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import Counter, defaultdict
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -54,8 +55,6 @@ TEMPLATES = {
 }
 
 _WORD = re.compile(r"[^\W_]+")
-#: Words in a row without a pair of the template that still belong to one run.
-_GAP = 4
 
 
 class _Index:
@@ -74,11 +73,38 @@ class _Index:
         self.first_words = {a for a, _ in self.by_pair}
 
 
+def _stretches(words: list[str], at: list[int], size: int, pairs: Counter,
+               least: float) -> Iterator[list[tuple[float, float, int, int]]]:
+    """For each hit, the stretches from it on that are similar enough: weight, similarity, first and last word."""
+    # 2 min(x, y) / (x + y) bounds the coefficient of sets of x and y pairs.
+    fewest, longest = least * size / (2 - least) - 1e-9, size * (2 - least) / least + 1e-9
+    needed = max(int(-(-fewest // 1)), 1)
+    for i in range(len(at) - needed + 1):
+        if at[i + needed - 1] - at[i] + 1 > longest:
+            continue
+        own, shared, found = Counter(), 0, []
+        for k in at[i:]:
+            span = k - at[i] + 1
+            if span > longest:
+                break
+            pair = (words[k], words[k + 1])
+            own[pair] += 1
+            if own[pair] <= pairs[pair]:
+                shared += 1
+                dice = 2 * shared / (size + span)
+                if dice >= least:
+                    found.append((shared * dice, dice, at[i], k + 1))
+        if found:
+            yield found
+
+
 def scan_text(text: str, index: _Index, least: float) -> list[tuple[str, float, int, int]]:
     """Notices in one text: licence, similarity, and start and length in characters.
 
-    Of notices that overlap, the most similar one stays; of equally similar
-    ones, the longest, then the first by name.
+    Of notices that overlap, the one with the largest product of shared pairs
+    and similarity stays, so a whole licence text outweighs a sentence in it;
+    of equal ones, the first by name.  What lies between notices is then
+    searched again by itself.
     """
     places = list(_WORD.finditer(text))
     words = [m[0].lower() for m in places]
@@ -87,23 +113,27 @@ def scan_text(text: str, index: _Index, least: float) -> list[tuple[str, float,
         if word in index.first_words:
             for t in index.by_pair.get((word, words[k + 1]), ()):
                 hits[t].append(k)
-    found = []
-    for t, at in hits.items():
-        name, size, pairs = index.known[t]
-        cuts = [0, *(k for k in range(1, len(at)) if at[k] - at[k - 1] > _GAP), len(at)]
-        for a, b in zip(cuts, cuts[1:], strict=False):
-            start, end = at[a], at[b - 1] + 1
-            # 2 min(x, y) / (x + y) bounds the coefficient of sets of x and y pairs.
-            if 2 * min(size, end - start) < least * (size + end - start):
-                continue
-            own = Counter(zip(words[start:end], words[start + 1:end + 1], strict=False))
-            dice = 2 * sum((own & pairs).values()) / (size + end - start)
-            if dice >= least:
-                found.append((-dice, start - end, name, start, end))
-    kept = []
-    for minus_dice, _, name, start, end in sorted(found):
-        if all(end < s or e < start for s, e, _, _ in kept):
-            kept.append((start, end, name, -minus_dice))
+    hits = {t: at for t, at in hits.items() if len(at) * (2 - least) >= least * index.known[t][1] - 1e-9}
+    if not hits:
+        return []
+    kept, taken, left = [], bytearray(len(words)), [(0, len(words))]
+    while left:
+        low, high = left.pop()
+        found = []
+        for t, at in hits.items():
+            name, size, pairs = index.known[t]
+            for options in _stretches(words, at[bisect_left(at, low):bisect_left(at, high - 1)], size, pairs, least):
+                weight, dice, start, end = max(options)
+                found.append((-weight, name, start, end, dice))
+        ends = []
+        for _, name, start, end, dice in sorted(found):
+            if taken.find(1, start, end + 1) < 0:
+                taken[start:end + 1] = b"\1" * (end + 1 - start)
+                kept.append((start, end, name, dice))
+                ends.append((start, end + 1))
+        if ends:
+            edges = [low, *(e for pair in sorted(ends) for e in pair), high]
+            left += [(a, b) for a, b in zip(edges[::2], edges[1::2], strict=True) if b - a > 1]
     return [(name, dice, places[s].start(), places[e].end() - places[s].start()) for s, e, name, dice in sorted(kept)]
 
 

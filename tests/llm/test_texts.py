@@ -68,6 +68,17 @@ def test_licences(spark):
     assert found[0].text[found[0].n[0].start:][:found[0].n[0].length] == "Released under the MIT License"
 
 
+def _licences(text):
+    return [n[0] for n in licenses.scan_text(text, licenses._Index(licenses.TEMPLATES), 0.8)]
+
+
+def test_neighbouring_licence_notices():
+    mit, apache = "Released under the MIT License. ", "Licensed under the Apache License, Version 2.0. "
+    assert _licences(mit + apache) == ["MIT", "Apache-2.0"]
+    assert _licences(mit * 2) == ["MIT"] * 2
+    assert _licences(apache * 3 + mit) == ["Apache-2.0"] * 3 + ["MIT"]
+
+
 def test_pseudonyms_keep_format_and_link_documents(spark):
     # Invented values: a test card number, documentation addresses and made-up people.
     text = ("Jo: jo.doe7@example.org, +1 (017) 555-7713, 4111 1111 1111 1111, 192.0.2.44, 2024-02-29, 29.02.2024; "
