@@ -12,56 +12,114 @@ import re
 from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-#: Usual wordings of licence notices by SPDX identifier.
+_BSD = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
+        "the following conditions are met: 1. Redistributions of source code must retain the above copyright notice, "
+        "this list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the "
+        "above copyright notice, this list of conditions and the following disclaimer in the documentation and/or "
+        "other materials provided with the *distribution")
+_BSD_NAMES = ("*Neither the name* of the copyright holder nor the names of its contributors may be used to endorse or "
+              "promote products derived from this software without specific prior written permission")
+_MIT = ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+        "documentation files (the \"Software\"), to *deal in* the Software without restriction")
+_ISC = ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+        "*hereby granted")
+
+
+def _gnu(name: str, version: str) -> list[str]:
+    """The notices of a GNU licence; all of them have the same wordings."""
+    free = f"This program is free software: you can redistribute it and/or modify it under the terms of the {name}"
+    return [
+        f"This work is licensed under the {name}, *version {version}*.",
+        f"Licensed under the {name}, *version {version}*.",
+        f"Licensed under the {name} *v{version}*.",
+        f"{free} as published by the Free Software Foundation, either *version {version}* of the License",
+        f"{free} *version {version}* as published by the Free Software Foundation",
+    ]
+
+
+def _creative_commons() -> dict[str, list[str]]:
+    parts = {"BY": "Attribution", "SA": "ShareAlike", "NC": "NonCommercial", "ND": "NoDerivatives"}
+    found = {}
+    for kind in ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND"):
+        for version, scope in (("4*.0", "International"), ("3*.0", "Unported"), ("2.5*", "Generic"), ("2*.0", "Generic")):
+            name = "-".join(parts[p] for p in kind.split("-"))
+            found[f"CC-{kind}-{version.replace('*', '')}"] = [
+                f"Licensed under *CC {kind} {version}.",
+                f"This work is licensed under a Creative Commons *{name} {version} {scope} License."]
+    return found
+
+
+#: Usual wordings of licence notices by SPDX identifier.  A notice must have the
+#: words between asterisks, which tell the licence from others with like wordings.
+#: ``LicenseRef-`` names stand for a family where a notice leaves the version open.
 TEMPLATES = {
     "Apache-2.0": [
-        "Licensed under the Apache License, Version 2.0.",
-        "This software is released under the Apache License, Version 2.0.",
-        "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
+        "Licensed under the *Apache* License, *Version 2*.0.",
+        "This software is released under the *Apache* License, *Version 2*.0.",
+        "Licensed under the *Apache* License, *Version 2*.0 (the \"License\"); you may not use this file except in "
         "compliance with the License. You may obtain a copy of the License at",
     ],
-    "MIT": [
-        "Released under the MIT License.",
-        "This project is licensed under the MIT License.",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
-        "documentation files (the \"Software\"), to deal in the Software without restriction",
-    ],
-    "BSD-3-Clause": [
-        "Released under the 3-Clause BSD License.",
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
-        "the following conditions are met",
-    ],
-    "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2."],
-    "GPL-3.0": [
-        "This work is licensed under the GNU General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-        "Public License as published by the Free Software Foundation, either version 3 of the License",
-    ],
-    "LGPL-3.0": ["This work is licensed under the GNU Lesser General Public License, version 3."],
-    "AGPL-3.0": ["This work is licensed under the GNU Affero General Public License, version 3."],
-    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0.",
-                  "This work is licensed under a Creative Commons Attribution 4.0 International License."],
-    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0.",
-                     "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0.",
-                     "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
-    "CC0-1.0": ["Released under CC0 1.0.", "To the extent possible under law, the author has waived all copyright"],
+    "MIT": ["Released under the *MIT* License.", "This project is licensed under the *MIT* License.", _MIT],
+    "MIT-0": [f"{_MIT}, including without limitation the rights to use, copy, modify, merge, publish, distribute, "
+              "sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished "
+              "to *do so. THE SOFTWARE* IS PROVIDED"],
+    "NCSA": [_MIT.replace("deal in", "deal with")],
+    "ISC": ["Released under the *ISC* License.", "This project is licensed under the *ISC* License.",
+            f"{_ISC}, provided* that the above copyright notice and this permission notice appear in all copies"],
+    "0BSD": [f"{_ISC}. THE SOFTWARE* IS PROVIDED"],
+    "BSD-2-Clause": ["Released under the *2-Clause* BSD License.", "Released under the BSD *2-Clause* License.",
+                     "This project is licensed under the BSD *2-Clause* License.", f"{_BSD}. THIS SOFTWARE* IS PROVIDED"],
+    "BSD-3-Clause": ["Released under the *3-Clause* BSD License.", "Released under the BSD *3-Clause* License.",
+                     "This project is licensed under the BSD *3-Clause* License.", f"{_BSD}*. 3. {_BSD_NAMES}"],
+    "BSD-4-Clause": [f"{_BSD}*. 3. All *advertising materials* mentioning features or use of this software must display "
+                     f"the following acknowledgement: This product includes software developed by the. 4. {_BSD_NAMES}"],
+    "LicenseRef-BSD": ["Released under the *BSD* License.", "This project is licensed under the *BSD* License.",
+                       _BSD.partition(":")[0]],
+    "GPL-1.0": _gnu("*GNU General* Public License", "1"),
+    "GPL-2.0": _gnu("*GNU General* Public License", "2"),
+    "GPL-3.0": _gnu("*GNU General* Public License", "3"),
+    "LicenseRef-GPL": ["This work is licensed under the *GNU General* Public License."],
+    "LGPL-2.0": _gnu("GNU *Library* General Public License", "2") + _gnu("GNU *Lesser* General Public License", "2"),
+    "LGPL-2.1": _gnu("GNU *Lesser* General Public License", "2.1"),
+    "LGPL-3.0": _gnu("GNU *Lesser* General Public License", "3"),
+    "LicenseRef-LGPL": ["This work is licensed under the GNU *Lesser* General Public License."],
+    "AGPL-3.0": _gnu("GNU *Affero* General Public License", "3"),
+    "LicenseRef-AGPL": ["This work is licensed under the GNU *Affero* General Public License."],
+    "MPL-2.0": ["This Source Code Form is subject to the terms of the *Mozilla* Public License, v. *2*.0.",
+                "Licensed under the *Mozilla* Public License, version *2*.0."],
+    "MPL-1.1": ["The contents of this file are subject to the *Mozilla* Public License Version *1.1* (the \"License\"); you "
+                "may not use this file except in compliance with the License"],
+    "EPL-1.0": ["This program and the accompanying materials are made available under the terms of the *Eclipse* Public "
+                "License *v1*.0"],
+    "EPL-2.0": ["This program and the accompanying materials are made available under the terms of the *Eclipse* Public "
+                "License *2*.0"],
+    "BSL-1.0": ["Distributed under the *Boost* Software License, Version *1*.0."],
+    "Zlib": ["Permission is granted to anyone to use this software for any purpose, including commercial applications, "
+             "and to alter it and redistribute it freely, subject to the following restrictions"],
+    "Unlicense": ["This is free and unencumbered software released into the public domain."],
+    **_creative_commons(),
+    "CC0-1.0": ["Released under *CC0* 1.0.", "To the extent possible under law, the author has waived all copyright"],
 }
 
 _WORD = re.compile(r"[^\W_]+")
+_MARKED = re.compile(r"\*([^*]+)\*")
+
+
+def _flat(words: list[str]) -> str:
+    return f" {' '.join(words)} "
 
 
 class _Index:
     """The templates' word pairs, and which templates have them."""
 
     def __init__(self, templates: Mapping[str, list[str]]) -> None:
-        self.known: list[tuple[str, int, Counter]] = []
+        self.known: list[tuple[str, int, Counter, list[str]]] = []
         self.by_pair: dict[tuple[str, str], list[int]] = defaultdict(list)
         for name, wordings in templates.items():
             for wording in wordings:
@@ -69,7 +127,8 @@ class _Index:
                 pairs = Counter(zip(words, words[1:], strict=False))
                 for pair in pairs:
                     self.by_pair[pair].append(len(self.known))
-                self.known.append((name, len(words) - 1, pairs))
+                marked = [_flat(_WORD.findall(m)) for m in _MARKED.findall(wording.lower())]
+                self.known.append((name, len(words) - 1, pairs, marked))
         self.first_words = {a for a, _ in self.by_pair}
 
 
@@ -116,15 +175,19 @@ def scan_text(text: str, index: _Index, least: float) -> list[tuple[str, float,
     hits = {t: at for t, at in hits.items() if len(at) * (2 - least) >= least * index.known[t][1] - 1e-9}
     if not hits:
         return []
+    flat = _flat(words)
+    offsets = [0, *accumulate(len(w) + 1 for w in words)]
     kept, taken, left = [], bytearray(len(words)), [(0, len(words))]
     while left:
         low, high = left.pop()
         found = []
         for t, at in hits.items():
-            name, size, pairs = index.known[t]
+            name, size, pairs, marked = index.known[t]
             for options in _stretches(words, at[bisect_left(at, low):bisect_left(at, high - 1)], size, pairs, least):
-                weight, dice, start, end = max(options)
-                found.append((-weight, name, start, end, dice))
+                for weight, dice, start, end in sorted(options, reverse=True):
+                    if all(flat.find(m, offsets[start], offsets[end + 1] + 1) >= 0 for m in marked):
+                        found.append((-weight, name, start, end, dice))
+                        break
         ends = []
         for _, name, start, end, dice in sorted(found):
             if taken.find(1, start, end + 1) < 0:
@@ -141,7 +204,8 @@ def find_licenses(text: Column, templates: Mapping[str, list[str]] = TEMPLATES,
     """Find licence notices anywhere in a text column.
 
     Returns an array of ``license``, ``similarity`` (``least`` to 1), ``start``
-    and ``length`` (characters), in text order; empty for a null text.
+    and ``length`` (characters), in text order; empty for a null text.  Words
+    between asterisks in a template must be in its notices.
     """
     index = _Index(templates)
     kind = pa.list_(pa.struct([("license", pa.string()), ("similarity", pa.float64()), ("start", pa.int32()),

@@ -79,6 +79,31 @@ def test_neighbouring_licence_notices():
     assert _licences(apache * 3 + mit) == ["Apache-2.0"] * 3 + ["MIT"]
 
 
+@pytest.mark.parametrize("kind,name,version,licence", [
+    ("program", "GNU General", "2", "GPL-2.0"), ("program", "GNU General", "3", "GPL-3.0"),
+    ("library", "GNU Lesser General", "2.1", "LGPL-2.1"), ("library", "GNU Lesser General", "3", "LGPL-3.0"),
+    ("program", "GNU Affero General", "3", "AGPL-3.0")])
+def test_gnu_file_headers(kind, name, version, licence):
+    assert _licences(f"This {kind} is free software; you can redistribute it and/or modify it under the terms of the {name} "
+                     f"Public License as published by the Free Software Foundation; either version {version} of the "
+                     "License, or (at your option) any later version.") == [licence]
+
+
+def test_licences_with_like_wordings():
+    bsd = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+           "following conditions are met:\n* Redistributions of source code must retain the above copyright notice, this "
+           "list of conditions and the following disclaimer.\n* Redistributions in binary form must reproduce the above "
+           "copyright notice, this list of conditions and the following disclaimer in the documentation and/or other "
+           "materials provided with the distribution.\n")
+    names = ("* Neither the name of Example Ltd. nor the names of its contributors may be used to endorse or promote products "
+             "derived from this software without specific prior written permission.\n")
+    end = "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS"
+    assert _licences(bsd + end) == ["BSD-2-Clause"]
+    assert _licences(bsd + names + end) == ["BSD-3-Clause"]
+    assert _licences("Licensed under CC BY-NC-SA 4.0") == ["CC-BY-NC-SA-4.0"]
+    assert _licences("This project is licensed under the Example License. Licensed under the Apache License, Version 1.1") == []
+
+
 def test_pseudonyms_keep_format_and_link_documents(spark):
     # Invented values: a test card number, documentation addresses and made-up people.
     text = ("Jo: jo.doe7@example.org, +1 (017) 555-7713, 4111 1111 1111 1111, 192.0.2.44, 2024-02-29, 29.02.2024; "
