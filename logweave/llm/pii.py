@@ -22,10 +22,11 @@ _FOUND = re.compile(r"""
   | (?<![\w.-])(?P<date>[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{1,2}[./][0-9]{1,2}[./][0-9]{4})(?![\w-]|\.[0-9])
   | (?<![\w.])(?P<ip>[0-9]{1,3}(?:\.[0-9]{1,3}){3})(?![\w]|\.[0-9])
   | (?<![\w.])(?P<phone>(?:\+[0-9]{1,3}[ .-]?)?\([0-9]{2,4}\)[ .-]?[0-9]{3,4}[ .-]?[0-9]{3,4}
-                       |\+[0-9]{1,3}(?:[ .-]?[0-9]{2,4}){2,4})(?![\w])
+                       |\+[0-9]{1,3}(?:[ .-][0-9](?=[ .-]))?(?:[ .-]?[0-9]{2,4}){2,4})(?![\w])
   | (?<![\w.])(?P<card>[0-9](?:[ -]?[0-9]){12,18})(?![\w])
 """, re.VERBOSE)
-_MAYBE = re.compile(r"@|[0-9]{4}|[0-9]\.[0-9]")
+#: Every valid value has an @ or, from its first digit on, seven characters like these.
+_MAYBE = re.compile(r"@|[0-9][0-9 ./()-]{6}")
 _FIRST_DAY, _DAYS = datetime.date(1900, 1, 1).toordinal(), 73_049  # up to 2099-12-31
 _ROUNDS = 8
 

@@ -120,6 +120,15 @@ def test_pseudonyms_keep_format_and_link_documents(spark):
     assert [r[0] for r in back] == [text, None, "", "mail jo.doe7@example.org"]
 
 
+@pytest.mark.parametrize("number", ["+49 30 123 456 78", "+45 12 34 56 78", "(030) 123 456", "+33 1 23 45 67 89"])
+def test_lone_phone_numbers(number):
+    # Invented numbers.
+    alone, found = pii.pseudonymise_text(f"Call {number}, please", b"key")
+    assert found == [("phone", 5, len(number))] and number not in alone
+    assert pii.pseudonymise_text(f"In 2024: {number}", b"key")[0] == f"In 2024: {alone[5:-8]}"
+    assert pii.pseudonymise_text(alone, b"key", back=True)[0] == f"Call {number}, please"
+
+
 def test_permutation_is_one_to_one():
     for size in (1, 2, 10, 777):
         made = [pii.permute(v, size, b"k", "t") for v in range(size)]
