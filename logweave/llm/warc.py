@@ -30,13 +30,16 @@ CHUNKS = ("record_id string, chunk int, last boolean, record_type string, target
 
 
 def choose_revisits(pages: DataFrame, id_col: str, payload: Column, min_bytes: int) -> DataFrame:
-    """Pages whose payload another page holds: ``revisit`` and ``refers_to``, the largest id with that payload."""
+    """Pages whose payload another page holds: ``revisit`` and ``refers_to``, the largest id with that payload.
+
+    ``digest`` and ``size`` name the payload, as a page id can come with several.
+    """
     seen = stored(pages.select(F.col(id_col).alias("revisit"), F.octet_length(payload).alias("size"),
                                F.sha1(payload).alias("digest")).where(F.col("size") >= min_bytes), "warc-digests")
     shared = (seen.groupBy("digest", "size").agg(F.max("revisit").alias("refers_to"), F.count(F.lit(1)).alias("n"))
               .where(F.col("n") > 1).drop("n"))
     return (seen.join(shared, ["digest", "size"]).where(F.col("revisit") != F.col("refers_to"))
-            .select("revisit", "refers_to").distinct())
+            .select("revisit", "refers_to", "digest", "size").distinct())
 
 
 def _field(name: str, value: Column) -> Column:
@@ -58,16 +61,18 @@ def write_warc(pages: DataFrame, path: str, id_col: str = "page_id", url_col: st
                                MAX_BROADCAST_ROWS)
     urn = lambda key: F.concat(F.lit("<urn:page:"), F.coalesce(key.cast("string"), F.lit("null")), F.lit(">"))
     rows = pages.select(F.col(id_col).alias("id"), F.regexp_replace(
-        F.coalesce(F.col(url_col), F.lit("")), r"[\r\n]+", " ").alias("url"), payload.alias("payload"))
-    rows = rows.join(revisits, F.col("id") == F.col("revisit"), "left")
-    size, stays = F.octet_length("payload"), F.col("refers_to").isNull()
+        F.coalesce(F.col(url_col), F.lit("")), r"[\r\n]+", " ").alias("url"), payload.alias("payload"),
+        F.sha1(payload).alias("sha1"), F.octet_length(payload).alias("bytes"))
+    rows = rows.join(revisits, (F.col("id") == F.col("revisit")) & (F.col("sha1") == F.col("digest"))
+                     & (F.col("bytes") == F.col("size")), "left").drop("digest", "size")
+    size, stays = F.col("bytes"), F.col("refers_to").isNull()
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "),
                     size.cast("string"), F.lit(_END)).cast("binary")
     # The first chunk comes with the HTTP header, the others alone.
     parts = F.when(stays, F.transform(
         F.sequence(F.lit(0), F.greatest(F.ceil(size / chunk_bytes).cast("int") - 1, F.lit(0))),
         lambda k: F.substring(F.col("payload"), k * chunk_bytes + 1, F.lit(chunk_bytes)))).otherwise(F.array(F.lit(b"")))
-    chunked = rows.select("id", "url", "refers_to", http.alias("http"), F.sha1("payload").alias("sha1"),
+    chunked = rows.select("id", "url", "refers_to", http.alias("http"), "sha1",
                           size.alias("size"), F.size(parts).alias("n"), F.posexplode(parts).alias("k", "part"))
     first, several = F.col("k") == 0, F.col("n") > 1
     block = F.when(first, F.concat("http", "part")).otherwise(F.col("part"))

@@ -216,6 +216,19 @@ def test_archives_round_trip(spark, tmp_path):
     assert (whole["<urn:page:1>"].record_type, whole["<urn:page:1>"].refers_to) == ("revisit", "<urn:page:4>")
 
 
+def test_archives_of_repeated_page_ids(spark, tmp_path):
+    shared, other, third = "a" * 1500, "b" * 1500, "c" * 1500
+    pages = [(1, "u", shared), (1, "u", other), (1, "u", third), (2, "u", shared), (3, "u", third)]
+    warc.write_warc(spark.createDataFrame(pages, "page_id long, url string, html string"), str(tmp_path / "w"))
+    digest = lambda text: hashlib.sha1(text.encode()).hexdigest()
+    got = [(r.record_id[10:-1], r.record_type, r.refers_to, r.payload_digest)
+           for r in warc.read_warc(spark, str(tmp_path / "w")).collect()]
+    assert sorted(got, key=str) == sorted([
+        ("1", "revisit", "<urn:page:2>", digest(shared)), ("1", "response", None, digest(other)),
+        ("1", "revisit", "<urn:page:3>", digest(third)), ("2", "response", None, digest(shared)),
+        ("3", "response", None, digest(third))], key=str)
+
+
 def test_pipeline_stages(spark, tables):
     odd = [(1, None, None, None, None), (2, "", "en", "a", 0), (3, "Same text here", "en", "a", 1),
            (4, "same text here", "en", "a", 1), (4, "same text here", "en", "a", 1)]
