@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.llm import decontamination, exact_dedup, language_id, mixing, simhash
-from logweave.llm.tables import drop_documents, stored
+from logweave.llm.tables import document_key, drop_documents, stored
 from logweave.sources.tables import read_table
 
 
@@ -25,25 +25,29 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables: str) -> D
     return docs.where(~found.eqNullSafe(F.lit(language_id.UNKNOWN)))
 
 
+def _by_key(docs: DataFrame) -> DataFrame:
+    """The texts under keys that differ even where ids repeat or are missing."""
+    return docs.select(document_key("doc_id").alias("key"), "text")
+
+
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Of equal texts, keep the document with the smallest id."""
-    copies = exact_dedup.group_copies(docs)
-    gone = copies.groupBy("doc_id").agg(F.bool_or("kept").alias("kept")).where(~F.col("kept"))
-    return drop_documents(docs, stored(gone.select("doc_id"), "copies-dropped"), "doc_id")
+    copies = exact_dedup.group_copies(_by_key(docs), id_col="key")
+    gone = copies.groupBy("key").agg(F.bool_or("kept").alias("kept")).where(~F.col("kept"))
+    return drop_documents(docs, stored(gone.select("key"), "copies-dropped"), "doc_id", one_each=True)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Of documents linked by similar fingerprints, keep the one with the smallest id."""
-    groups = simhash.near_duplicate_groups(docs, shingle_words=3, max_bits=3)
-    stays = F.col("doc_id").eqNullSafe(F.col("component_id"))
-    gone = groups.groupBy("doc_id").agg(F.bool_or(stays).alias("stays")).where(~F.col("stays"))
-    return drop_documents(docs, stored(gone.select("doc_id"), "near-duplicates-dropped"), "doc_id")
+    groups = simhash.near_duplicate_groups(_by_key(docs), id_col="key", shingle_words=3, max_bits=3)
+    gone = groups.where(F.col("key") != F.col("component_id")).select("key")
+    return drop_documents(docs, stored(gone, "near-duplicates-dropped"), "doc_id", one_each=True)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drop documents that hold ten words in a row of a benchmark item, or a whole shorter item."""
-    found = decontamination.find_contamination(docs, read_table(spark, tables, "benchmark"))
-    gone = found.where(F.size("hits") > 0).select("doc_id")
+    found = decontamination.find_contamination(_by_key(docs), read_table(spark, tables, "benchmark"), id_col="key")
+    gone = found.where(F.size("hits") > 0).select("key")
     return drop_documents(docs, stored(gone, "contaminated-dropped"), "doc_id")
 
 

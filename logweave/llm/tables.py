@@ -35,18 +35,33 @@ def fold_ascii_case(text: Column) -> Column:
     return F.when(plain, F.lower(text)).otherwise(F.translate(text, UPPER, UPPER.lower()))
 
 
-def drop_documents(docs: DataFrame, dropped: DataFrame, id_col: str, max_broadcast: int = 500_000) -> DataFrame:
-    """The rows of ``docs`` whose id is not in the stored table ``dropped``.
+def document_key(id_col: str, text_col: str = "text") -> Column:
+    """A document's id with a digest of its text: in order of ids, those without one last."""
+    text = F.col(text_col)
+    return F.struct(F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id"),
+                    F.xxhash64(text).alias("digest"), F.xxhash64(F.lit(1), text).alias("second_digest"))
 
-    Rows that are equal in every column count once.  Other rows that share an
-    id, or have none, stay or go together.
+
+def drop_documents(docs: DataFrame, dropped: DataFrame, id_col: str, text_col: str = "text", one_each: bool = False,
+                   max_broadcast: int = 500_000) -> DataFrame:
+    """The rows of ``docs`` whose ``document_key`` is not in the stored table ``dropped``, in its only column.
+
+    Rows that share an id, or have none, are told apart by their texts.  Rows
+    that are equal in every column count once.  With ``one_each``, so do rows
+    that share an id and a text: the smallest by all columns stays.
     """
-    gone = dropped.select(F.col(id_col).alias("gone")).distinct()
-    left = docs.join(broadcast_up_to(gone, max_broadcast), F.col(id_col).eqNullSafe(F.col("gone")), "left_anti")
-    repeated = stored(docs.groupBy(F.col(id_col).alias("again")).agg(F.count(F.lit(1)).alias("n"))
-                      .where(F.col("n") > 1).select("again"), "repeated-ids")
+    keyed = docs.withColumn("document_key", document_key(id_col, text_col))
+    gone = dropped.toDF("gone").distinct()
+    left = keyed.join(broadcast_up_to(gone, max_broadcast), F.col("document_key") == F.col("gone"), "left_anti")
+    repeated = stored(keyed.groupBy(F.col("document_key").alias("again")).agg(F.count(F.lit(1)).alias("n"))
+                      .where(F.col("n") > 1).select("again"), "repeated-documents")
     if repeated.isEmpty():
-        return left
+        return left.drop("document_key")
     again = broadcast_up_to(repeated, max_broadcast)
-    same = F.col(id_col).eqNullSafe(F.col("again"))
-    return left.join(again, same, "left_anti").unionByName(left.join(again, same, "left_semi").dropDuplicates())
+    same = F.col("document_key") == F.col("again")
+    copies = left.join(again, same, "left_semi")
+    if one_each:
+        copies = copies.groupBy("document_key").agg(F.min(F.struct(*docs.columns)).alias("row")).select("row.*")
+    else:
+        copies = copies.drop("document_key").dropDuplicates()
+    return left.join(again, same, "left_anti").drop("document_key").unionByName(copies)

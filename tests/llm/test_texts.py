@@ -240,3 +240,17 @@ def test_pipeline_stages(spark, tables):
         assert left.count() == 0 and left.columns == docs.columns
     final = corpus_pipeline.run(spark, tables)
     assert 0 < final.count() and final.columns == docs.columns
+
+
+@pytest.mark.parametrize("shared", [None, 7])
+def test_stages_judge_rows_that_share_an_id_by_their_texts(spark, tables, shared):
+    item = spark.read.parquet(f"{tables}/benchmark.parquet").orderBy("item_id").first().text
+    clean, other = "a clean text about rivers and stones", "quite another text on the weather at sea"
+    rows = [(shared, item, "en", "a", 1), (shared, clean, "en", "a", 1), (shared, other, "en", "a", 1),
+            (shared, clean.upper(), "en", "b", 1), (shared, clean, "en", "c", 1), (1, other, "en", "a", 1)]
+    docs = spark.createDataFrame(rows, DOCS)
+    left = lambda stage: sorted(((r.doc_id, r.text.lower()) for r in stage(spark, docs, tables).collect()), key=str)
+    once = sorted([(shared, item.lower()), (shared, clean), (1, other)], key=str)
+    assert left(corpus_pipeline.drop_exact_copies) == once
+    assert left(corpus_pipeline.drop_near_duplicates) == once
+    assert left(corpus_pipeline.drop_contaminated) == sorted([(shared, clean)] * 3 + [(shared, other), (1, other)], key=str)
