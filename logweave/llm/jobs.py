@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweave.llm import decontamination, exact_dedup, language_id, licenses, mixing, pii, quality, simhash, suffix_dedup, warc
+from logweave.llm import decontamination, exact_dedup, language_id, licenses, mixing, pii, quality, simhash, suffix_dedup, warc, whitening
 from logweave.session import fresh_dir
 from logweave.sources.tables import read_table
 
@@ -90,3 +90,18 @@ def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
     left = suffix_dedup.remove_repeats(read_table(spark, tables, "documents"))
     return left.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
                        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, tables: str, components: int = 4) -> DataFrame:
+    """For every usable embedding: its place along the main components of all of them."""
+    vectors = read_table(spark, tables, "embeddings")
+    model = whitening.fit(vectors, components=components)
+    if model is None:
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, "
+                                         "explained double, identity_error double")
+    placed = (vectors.select("vec_id", whitening.scaled(F.col("embedding")).alias("x")).where(F.col("x").isNotNull())
+              .select("vec_id", whitening.whiten(F.col("x"), model).alias("at"))
+              .select("vec_id", "at.deviation", F.posexplode("at.whitened").alias("i", "whitened")))
+    return placed.select("vec_id", (F.col("i") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation",
+                         "whitened", F.get(F.lit(model.explained.tolist()), "i").alias("explained"),
+                         F.lit(model.identity_error).alias("identity_error"))
