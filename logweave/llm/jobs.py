@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweave.llm import decontamination, exact_dedup, language_id, licenses, mixing, pii, quality, simhash, suffix_dedup, warc, whitening
+from logweave.llm import (
+    decontamination, exact_dedup, language_id, licenses, mixing, pii, quality, secrets, simhash, suffix_dedup, warc, whitening,
+)
 from logweave.session import fresh_dir
 from logweave.sources.tables import read_table
 
@@ -105,3 +107,14 @@ def whitened_embeddings(spark: SparkSession, tables: str, components: int = 4) -
     return placed.select("vec_id", (F.col("i") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation",
                          "whitened", F.get(F.lit(model.explained.tolist()), "i").alias("explained"),
                          F.lit(model.identity_error).alias("identity_error"))
+
+
+def document_secrets(spark: SparkSession, tables: str) -> DataFrame:
+    """For every document: the passwords, keys and tokens in it, as ``kind:start:end``."""
+    found = secrets.find_secrets(read_table(spark, tables, "documents"))
+    count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long")
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    by_pattern = F.filter("secrets", lambda s: s["kind"] != secrets.RANDOM)
+    return found.select("doc_id", *[count(k).alias(f"n_{k}") for k in secrets.KINDS if k != secrets.RANDOM],
+                        F.sha2(listed(by_pattern).cast("binary"), 256).alias("base_sha256"),
+                        listed(F.col("secrets")).alias("spans"))
