@@ -6,7 +6,7 @@ a JSON null and a missing member stay distinguishable.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.functions.text import to_long_strict
@@ -48,6 +48,22 @@ def json_text(v: Column) -> Column:
                   .otherwise(v.cast("string")))
 
 
+def keep_last_of_repeated(spark: SparkSession) -> None:
+    """Of members that a JSON object repeats, let the last count.
+
+    Spark's variant reader refuses such objects unless the session says
+    otherwise, and it asks when a query runs.  So every function that reads
+    variants calls this, and leaves the setting on.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
+def with_object(df: DataFrame, text: str, members: str, into: str) -> DataFrame:
+    """Add column ``into``: :func:`parse_object` of the column ``text``."""
+    keep_last_of_repeated(df.sparkSession)
+    return df.withColumn(into, parse_object(F.col(text), members))
+
+
 def parse_object(text: Column, members: str) -> Column:
     """The named members of a JSON object as a struct; null for any other text.
 
@@ -60,6 +76,12 @@ def parse_object(text: Column, members: str) -> Column:
     return F.get(F.transform(F.array(docs), lambda d: F.when(F.size(d) == 1, d[0])), 0)
 
 
+def json_value(text: Column) -> Column:
+    """A text that is exactly one JSON value as a variant; null for any other text."""
+    values = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<variant>", {"allowSingleQuotes": "false"})
+    return F.get(F.transform(F.array(values), lambda v: F.when(F.size(v) == 1, v[0])), 0)
+
+
 def is_json(text: Column) -> Column:
     """True when the text is exactly one JSON value."""
     values = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", {"allowSingleQuotes": "false"})

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from logweave.functions.applog import (
     epoch_ms_day, log_field_count, log_payload, log_prefix, payload_is_valid,
 )
-from logweave.functions.json import json_elements, json_string, parse_object
+from logweave.functions.json import json_elements, json_string, with_object
 from logweave.functions.text import is_blank, to_long_strict
 
 # The 15 text fields of ``cm`` beyond the device and user ids, in table order.
@@ -42,13 +42,8 @@ def split_lines(lines: DataFrame, line: str = "line") -> DataFrame:
 
 def parse_payload(df: DataFrame, schema: str = NARROW_PAYLOAD,
                   payload: str = "payload") -> DataFrame:
-    """Parse the payload once into ``doc``, null where it is no JSON object.
-
-    Of members that an object repeats, the last counts; by default, a variant
-    would refuse the whole object, so the session's setting is changed.
-    """
-    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    return df.withColumn("doc", parse_object(F.col(payload), schema))
+    """Parse the payload once into ``doc``, null where it is no JSON object."""
+    return with_object(df, payload, schema, "doc")
 
 
 def explode_events(parsed: DataFrame, kv_type: str = "map<string,string>",

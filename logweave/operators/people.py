@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.functions.json import (
-    json_long, json_string, json_text, keep_where, parse_object, variant_kind,
+    json_long, json_string, json_text, keep_where, variant_kind, with_object,
 )
 from logweave.sources.text import scan_text
 
@@ -17,8 +17,7 @@ def typed_people(docs: DataFrame, value: str = "value") -> DataFrame:
     ``age`` is a 32-bit integer: a JSON integer or a quoted one; a missing or
     JSON-null age is 0, anything else (fractions, out of range) is null.
     """
-    doc = parse_object(F.col(value), "id variant, name variant, age variant")
-    parsed = docs.select(doc.alias("d"))
+    parsed = with_object(docs, value, "id variant, name variant, age variant", "d").select("d")
     parsed = keep_where(parsed, F.col("d").isNotNull())
     age_v = F.col("d.age")
     age = (F.when(age_v.isNull() | F.is_variant_null(age_v), F.lit(0))
@@ -93,8 +92,7 @@ def conditional_fold(people: DataFrame, needle: str = "zhangsan") -> DataFrame:
 
 def profiles(docs: DataFrame, value: str = "value") -> DataFrame:
     """``id``, ``infos.age`` (a quoted integer counts) and ``infos.gender`` per object."""
-    doc = parse_object(F.col(value), "id variant, infos variant")
-    parsed = docs.select(doc.alias("d"))
+    parsed = with_object(docs, value, "id variant, infos variant", "d").select("d")
     parsed = keep_where(parsed, F.col("d").isNotNull())
     infos = F.col("d.infos")
     age = F.try_variant_get(infos, "$.age", "variant")
@@ -108,8 +106,7 @@ SUBJECTS = ["dili", "shuxue", "yingyu", "yuwen"]
 
 def explode_scores(docs: DataFrame, value: str = "value") -> DataFrame:
     """One row per element of ``scores``: name, age, position and four marks."""
-    doc = parse_object(F.col(value), "name variant, age variant, scores variant")
-    parsed = docs.select(doc.alias("d"))
+    parsed = with_object(docs, value, "name variant, age variant, scores variant", "d").select("d")
     parsed = keep_where(parsed, F.col("d").isNotNull())
     scores = F.col("d.scores")
     elements = F.when(variant_kind(scores).startswith("ARRAY"),

@@ -42,3 +42,18 @@ def explode_structs(df: DataFrame, column: str, keep: list[str] | None = None) -
 def preview(df: DataFrame, n: int = 20, order: list[str] | None = None) -> DataFrame:
     """The first ``n`` rows, in a repeatable order when ``order`` is given."""
     return (df.orderBy(*[F.col(c).asc_nulls_first() for c in order]) if order else df).limit(n)
+
+
+def reduce_pairs_by_key(df: DataFrame, key: str, first: str, second: str) -> DataFrame:
+    """Reduce the pairs ``(first, second)`` of each key to one pair ``(key, c1, c2)``.
+
+    Several pairs give the sum of the greater number of each, and the smallest
+    number of all.  A key's only pair stays as it is.  Null keys are one group, and
+    pairs with a null are left out.  The order of merging makes no difference, so
+    Spark combines pairs before the shuffle.
+    """
+    pairs = df.where(F.col(first).isNotNull() & F.col(second).isNotNull())
+    alone = F.count(F.lit(1)) == 1
+    return pairs.groupBy(F.col(key).alias(key)).agg(
+        F.when(alone, F.min(first)).otherwise(F.sum(F.greatest(first, second))).cast("bigint").alias("c1"),
+        F.when(alone, F.min(second)).otherwise(F.min(F.least(first, second))).cast("bigint").alias("c2"))

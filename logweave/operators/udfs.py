@@ -1,18 +1,12 @@
-"""Functions registered by name for Spark SQL.
+"""Functions with a SQL body, registered by name for Spark SQL.
 
-* ``log_payload(line)``: a SQL-bodied temporary function, so Catalyst
-  inlines it and it runs as generated JVM code.
-* ``count_containing(name, age)``: a user aggregate.  Python aggregates get
-  no partial (map-side) step from Spark, so the SQL that uses it applies it
-  per input split and merges the per-split results with a native ``sum``;
-  no task ever receives more than one split's rows.
+Catalyst inlines them, so they run as generated code like any built-in function.
+:mod:`logweave.operators.aggregates` registers aggregates written in Python.
 """
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 LOG_PAYLOAD_SQL = """
 CREATE OR REPLACE TEMPORARY FUNCTION log_payload(line STRING)
@@ -30,50 +24,6 @@ def register_log_payload_function(spark: SparkSession) -> None:
     spark.sql(LOG_PAYLOAD_SQL)
 
 
-def make_count_containing(needle: str):
-    """A grouped aggregate returning ``needle`` followed by the number of
-    names that contain it; null names do not count; age is ignored."""
-
-    @F.pandas_udf("string")
-    def count_containing(name: pd.Series, age: pd.Series) -> str:
-        hits = name.dropna().str.contains(needle, regex=False)
-        return needle + str(int(hits.sum()))
-
-    return count_containing
-
-
-def register_count_containing(spark: SparkSession, needle: str = "zhangsan",
-                              name: str = "count_containing") -> None:
-    spark.udf.register(name, make_count_containing(needle))
-
-
-def count_names_containing_sql(view: str, needle: str = "zhangsan",
-                               name: str = "count_containing") -> str:
-    """SQL calling the aggregate once per input split, then merging.
-
-    Each per-split result is ``needle || count``; the merge strips the
-    needle, sums the counts, and puts the needle back, which gives
-    ``needle || 0`` for empty input.
-    """
-    n = len(needle)
-    lit = needle.replace("'", "''")
-    return f"""
-SELECT concat('{lit}', CAST(coalesce(sum(CAST(substr(part, {n + 1}) AS BIGINT)), 0) AS STRING)) AS result
-FROM (
-  SELECT {name}(name, age) AS part
-  FROM {view}
-  GROUP BY spark_partition_id()
-)
-"""
-
-
-def count_names_containing(spark: SparkSession, people: DataFrame,
-                           needle: str = "zhangsan") -> DataFrame:
-    register_count_containing(spark, needle)
-    people.createOrReplaceTempView("people")
-    return spark.sql(count_names_containing_sql("people", needle))
-
-
 def register_sql_function(spark: SparkSession, name: str, params: str, returns: str,
                           body: str) -> None:
     """Register a SQL-bodied temporary function, e.g.
@@ -81,13 +31,3 @@ def register_sql_function(spark: SparkSession, name: str, params: str, returns:
     "date_format(timestamp_millis(ms), 'yyyy-MM-dd')")``.  Catalyst inlines
     the body, so it runs as generated code like any built-in expression."""
     spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}({params}) RETURNS {returns} RETURN {body}")
-
-
-def register_aggregate(spark: SparkSession, name: str, fn, return_type: str) -> None:
-    """Register a grouped aggregate written over pandas Series for SQL.
-
-    Spark gives Python aggregates no map-side step; call it per group of a
-    bounded size (for a global result, per input split, then merge natively
-    as :func:`count_names_containing_sql` does).
-    """
-    spark.udf.register(name, F.pandas_udf(fn, return_type))

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.functions.json import is_json
+from logweave.operators import aggregates
 from logweave.operators import people as ops
-from logweave.operators.udfs import count_names_containing as _count_containing
+from logweave.operators.tables import reduce_pairs_by_key
 from logweave.operators.windows import lag_by_key
 from logweave.sources.catalog import save_as_new_table
 from logweave.sources.json_schema import discover_leaves
@@ -31,7 +32,7 @@ def count_exact_name(spark: SparkSession, tables: str, value: str = "zhangsan")
 def count_names_containing(spark: SparkSession, tables: str,
                            needle: str = "zhangsan") -> DataFrame:
     """The SQL user aggregate: ``needle`` and the count of names containing it."""
-    return _count_containing(spark, _people(spark, tables), needle)
+    return aggregates.count_names_containing(spark, _people(spark, tables), needle)
 
 
 def conditional_name_fold(spark: SparkSession, tables: str,
@@ -73,6 +74,11 @@ def score_subject_averages(spark: SparkSession, tables: str) -> DataFrame:
     return ops.subject_averages(ops.explode_scores(read_table(spark, tables, "score_lines")))
 
 
+def reduce_marks_by_name(spark: SparkSession, tables: str) -> DataFrame:
+    """Each student's pairs of marks in shuxue and yuwen, reduced to one pair."""
+    return reduce_pairs_by_key(ops.explode_scores(read_table(spark, tables, "score_lines")), "name", "shuxue", "yuwen")
+
+
 JSON_DATASETS = {"person": "person_lines", "profile": "profile_lines", "score": "score_lines"}
 
 

@@ -83,3 +83,9 @@ SCORE_SUBJECT_AVERAGES = f"""WITH {_SCORES}
 SELECT age, count(*)::BIGINT AS elements, avg(dili) AS avg_dili, avg(shuxue) AS avg_shuxue,
        avg(yingyu) AS avg_yingyu, avg(yuwen) AS avg_yuwen
 FROM rows GROUP BY age"""
+
+REDUCE_MARKS_BY_NAME = f"""WITH {_SCORES}
+SELECT name,
+  (CASE WHEN count(*) = 1 THEN any_value(shuxue) ELSE sum(greatest(shuxue, yuwen)) END)::BIGINT AS c1,
+  (CASE WHEN count(*) = 1 THEN any_value(yuwen) ELSE min(least(shuxue, yuwen)) END)::BIGINT AS c2
+FROM rows WHERE shuxue IS NOT NULL AND yuwen IS NOT NULL GROUP BY name"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from logweave.functions.json import json_value, keep_last_of_repeated
 from logweave.session import delete_path, fresh_dir
 
 
@@ -145,21 +146,13 @@ def discover_leaves(docs: DataFrame, column: str, skip_blank: bool = True) -> li
     JSON object adds ``_corrupt_record``, unless it is blank and ``skip_blank``
     is set.  Null documents are skipped.  Members repeated inside one object keep the last.
     """
-    spark = docs.sparkSession
+    keep_last_of_repeated(docs.sparkSession)
     text = F.col(column)
-    # The parser reads this setting when the plan is built, so it is set
-    # around both building and running the aggregate.
-    previous = spark.conf.get("spark.sql.variant.allowDuplicateKeys", "false")
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    try:
-        parsed = docs.where(text.isNotNull() & (F.lit(not skip_blank) | text.rlike(r"\S"))).select(
-            F.try_parse_json(text).alias("v"), text.rlike(r"^\s*\{").alias("_brace"))
-        is_object = F.col("v").isNotNull() & F.col("_brace")
-        row = parsed.agg(
-            F.schema_of_variant_agg(F.when(is_object, F.col("v"))).alias("shape"),
-            F.count_if(~is_object).alias("corrupt")).first()
-    finally:
-        spark.conf.set("spark.sql.variant.allowDuplicateKeys", previous)
+    parsed = docs.where(text.isNotNull() & (F.lit(not skip_blank) | text.rlike(r"\S"))).select(
+        json_value(text).alias("v"), text.rlike(r"^\s*\{").alias("_brace"))
+    is_object = F.col("v").isNotNull() & F.col("_brace")
+    row = parsed.agg(F.schema_of_variant_agg(F.when(is_object, F.col("v"))).alias("shape"),
+                     F.count_if(~is_object).alias("corrupt")).first()
     leaves = []
     if row.shape is not None and row.shape.startswith("OBJECT"):
         leaves = _variant_leaves(_TypeText(row.shape).read())

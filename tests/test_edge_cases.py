@@ -93,7 +93,7 @@ def test_people_fold_and_counts(spark, person_docs):
     assert rows[4] == ("zhangsan", 0) and rows[6] == ("x", 22)
     assert rows[7] == ("y", None) and rows[8] == ("z", None) and len(rows) == 8
     assert tuple(people.count_equal(typed).first()) == ("zhangsan", 2)
-    from logweave.operators.udfs import count_names_containing
+    from logweave.operators.aggregates import count_names_containing
     assert count_names_containing(spark, typed).first()[0] == "zhangsan3"
     assert count_names_containing(spark, typed.where("false")).first()[0] == "zhangsan0"
     first_three = typed.where("id <= 3")
@@ -271,3 +271,30 @@ def test_integers_end_with_their_last_digit(spark):
 def test_repeated_members_keep_the_event(spark):
     lines = spark.createDataFrame([("f", '1000|{"cm":{"mid":"a"},"et":[{"en":"x","en":"y"}]}')], "log_file string, line string")
     assert [(r.mid_id, r.en) for r in applog.flatten_events(lines).collect()] == [("a", "y")]
+
+
+# Made-up documents: repeated members, text after the object, an element with a repeated member.
+REPEATED = [('{"id":1,"infos":{"age":1,"age":2,"gender":"m"}}',), ('{"id":2} junk',), ('{"id":3}{"id":4}',), ('{"id":5},{"id":6}',)]
+SCORES = [('{"name":"a","age":3,"scores":[{"dili":1,"dili":2,"yuwen":4}]}',)]
+
+
+def test_json_results_do_not_depend_on_earlier_queries(spark):
+    from logweave.operators import applog, people
+    from logweave.sources.json_schema import discover_leaves
+    docs, scores = spark.createDataFrame(REPEATED, "value string"), spark.createDataFrame(SCORES, "value string")
+    lines = spark.createDataFrame([('1|{"cm":{"mid":"m"},"et":[{"en":"a","kv":{"id":1,"id":2}}]}',)], "line string")
+
+    def results(*jobs):
+        spark.conf.set("spark.sql.variant.allowDuplicateKeys", "false")  # as in a new session
+        built = [job() for job in jobs]
+        return [[tuple(r) for r in b.collect()] for b in built]
+
+    profiles, exploded = lambda: people.profiles(docs), lambda: people.explode_scores(scores)
+    events = lambda: applog.flatten_events(lines)
+    want = [[(1, 2, "m")], [("a", 3, 0, 2, None, None, 4)], [("m", None, "a", None, 2)]]
+    assert results(profiles, exploded, events) == want
+    assert results(events, exploded, profiles) == want[::-1]
+    report = discover_leaves(docs, "value")
+    assert ("_corrupt_record", "string") in report and ("infos.age", "bigint") in report
+    assert results(profiles) == want[:1]
+    assert ("_corrupt_record", "string") not in discover_leaves(docs.limit(1), "value")

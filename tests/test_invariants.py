@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from logweave.operators import people, tokens
-from logweave.operators.udfs import count_names_containing
+from logweave.operators.aggregates import count_names_containing
 from logweave.plans import streams, text
 from logweave.sources.tables import read_table
 from tests.helpers import bag

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -79,19 +78,12 @@ def test_log_payload_sql_function_matches_column_function(spark):
         assert r.s == want and r.c == want, r.line
 
 
-def test_registered_sql_function_and_aggregate(spark):
-    from logweave.operators.udfs import register_aggregate, register_sql_function
+def test_registered_sql_function(spark):
+    from logweave.operators.udfs import register_sql_function
     register_sql_function(spark, "day_of", "ms BIGINT", "STRING",
                           "date_format(timestamp_millis(ms), 'yyyy-MM-dd')")
-
-    def longest(names: pd.Series) -> str:
-        return max(names.dropna(), key=len, default="")
-
-    register_aggregate(spark, "longest_name", longest, "string")
-    spark.createDataFrame([(0, "a"), (86_400_000, "abc"), (86_400_000, None)], "ms long, name string") \
-        .createOrReplaceTempView("named")
-    rows = spark.sql("SELECT day_of(ms) AS d, longest_name(name) AS n FROM named GROUP BY day_of(ms)").collect()
-    assert sorted(tuple(r) for r in rows) == [("1970-01-01", "a"), ("1970-01-02", "abc")]
+    rows = spark.createDataFrame([(0,), (86_400_000,), (None,)], "ms long").selectExpr("day_of(ms)").collect()
+    assert [r[0] for r in rows] == ["1970-01-01", "1970-01-02", None]
 
 
 def test_read_log_files_names_files_by_relative_path(spark, tmp_path):
