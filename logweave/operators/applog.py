@@ -104,18 +104,40 @@ def with_digest(lines: DataFrame, line: str = "line") -> DataFrame:
 EVENT_FIELDS = ("server_time", "mid_id", "user_id", "en", "ett", "id")
 
 
+def line_events(lines: DataFrame, *columns: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per line: its ``digest``, the ``columns`` that belong to it, and the rest of them per event in ``events``.
+
+    ``columns`` are some of EVENT_FIELDS, by default all.  ``events`` is null where
+    there are none to read.  Columns named in ``keep`` are carried along.
+    """
+    columns = columns or EVENT_FIELDS
+    text = lambda event, path: F.try_variant_get(event, path, "string")
+    of_event = {"en": lambda e: text(e, "$.en"), "ett": lambda e: text(e, "$.ett"),
+                "id": lambda e: to_long_strict(text(e, "$.kv.id"))}
+    of_line = {"server_time": F.col("prefix"), "mid_id": F.col("doc.cm.mid"), "user_id": F.col("doc.cm.uid")}
+    member = lambda e: F.struct(*[of_event[c](e).alias(c) for c in columns if c in of_event] or [F.lit(True).alias("seen")])
+    parsed = parse_payload(split_lines(with_digest(lines)))
+    return parsed.select("digest", *keep, *[of_line[c].alias(c) for c in columns if c in of_line],
+                         F.transform(json_elements(F.col("doc.et")), member).alias("events"))
+
+
+def explode_lines(lines: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` for each event of :func:`line_events`."""
+    # As in explode_events, no filter may reach the parse.
+    events = lines.select("*", F.posexplode_outer("events").alias("_at", "_event")).where(F.col("_at").isNotNull())
+    return events.select(*[F.col(c) if c in lines.columns else F.col("_event")[c].alias(c) for c in columns])
+
+
 def flatten_distinct_events(lines: DataFrame, *columns: str) -> DataFrame:
     """``columns`` of the events of each distinct line text; by default all EVENT_FIELDS.
 
     Repeated uploads of a line (same text, any file) count once; two equal
     events inside one line both stay.  ``server_time`` is the line's prefix.
+    Lines are compared before their events are spread, so one row per line is
+    shuffled.
     """
-    events = explode_events(parse_payload(split_lines(with_digest(lines))))
-    fields = {"server_time": F.col("prefix"), "mid_id": F.col("doc.cm.mid"), "user_id": F.col("doc.cm.uid"),
-              "en": F.col("ev.en"), "ett": F.col("ev.ett"), "id": kv_long("id")}
     columns = columns or EVENT_FIELDS
-    return (events.select("digest", "ev_pos", *[fields[c].alias(c) for c in columns])
-            .distinct().select(*columns))
+    return explode_lines(line_events(lines, *columns).distinct(), *columns)
 
 
 def flag_lines(lines: DataFrame) -> DataFrame:
