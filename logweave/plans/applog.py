@@ -13,6 +13,7 @@ from logweave.functions.text import to_long_strict
 from logweave.operators import applog as ops
 from logweave.operators.ranking import top_n_per_group
 from logweave.operators.sessions import sessionize
+from logweave.operators.together import top_together
 from logweave.operators.udfs import register_log_payload_function
 from logweave.operators.windows import lag_by_key
 from logweave.session import fresh_dir
@@ -153,6 +154,16 @@ def favorites_per_course(spark: SparkSession, tables: str) -> DataFrame:
                                          F.count_distinct("userid").alias("users"))
 
 
+def courses_favorited_together(spark: SparkSession, tables: str, n: int = 10) -> DataFrame:
+    """For each course, the ``n`` others most often favorited by the same users.
+
+    User 0 stands for every device without a signed-in user, and is left out.
+    """
+    marks = ops.distinct_favorites(_lines(spark, tables), "course_id", "userid")
+    ranked = top_together(keep_where(marks, F.col("userid") != 0), "course_id", "userid", n)
+    return ranked.select(F.col("item").alias("course_id"), "rank", F.col("other").alias("other_course_id"), "users")
+
+
 def kv_member_inventory(spark: SparkSession, tables: str) -> DataFrame:
     """Per event name and kv member: how many events carry it, non-null, numeric.
 

@@ -111,6 +111,23 @@ SELECT course_id, count(*)::BIGINT AS favorites, count(DISTINCT userid)::BIGINT
 FROM fav GROUP BY course_id
 """
 
+COURSES_FAVORITED_TOGETHER = f"""
+WITH {_DISTINCT_FIELDS}, {_EVENTS},
+marks AS (
+  SELECT DISTINCT
+    CASE WHEN regexp_full_match(json_extract_string(e, '$.kv.course_id'), '[+-]?[0-9]+')
+         THEN TRY_CAST(json_extract_string(e, '$.kv.course_id') AS BIGINT) END AS course_id,
+    CASE WHEN regexp_full_match(json_extract_string(e, '$.kv.userid'), '[+-]?[0-9]+')
+         THEN TRY_CAST(json_extract_string(e, '$.kv.userid') AS BIGINT) END AS userid
+  FROM events WHERE en = 'favorites' AND {_DAY.format(x='prefix')} IS NOT NULL),
+pairs AS (
+  SELECT a.course_id, b.course_id AS other_course_id, count(*)::BIGINT AS users
+  FROM marks a JOIN marks b ON a.userid = b.userid AND a.userid <> 0 AND a.course_id <> b.course_id GROUP BY ALL),
+ranked AS (
+  SELECT *, (row_number() OVER (PARTITION BY course_id ORDER BY users DESC, other_course_id))::INTEGER AS rank FROM pairs)
+SELECT course_id, rank, other_course_id, users FROM ranked WHERE rank <= 10
+"""
+
 KV_MEMBER_INVENTORY = f"""
 WITH {_FIELDS}, {_EVENTS},
 kvs AS (SELECT en, json_extract(e, '$.kv') AS kv FROM events
