@@ -11,6 +11,7 @@ from logweave.functions.json import json_string, keep_where
 from logweave.functions.sketch import approx_distinct
 from logweave.functions.text import to_long_strict
 from logweave.operators import applog as ops
+from logweave.operators.day_summaries import estimate_shared, summarise_days
 from logweave.operators.ranking import top_n_per_group
 from logweave.operators.sessions import sessionize
 from logweave.operators.together import top_together
@@ -110,6 +111,13 @@ def daily_active_devices_approx(spark: SparkSession, tables: str) -> DataFrame:
                                   F.count(F.lit(1)).alias("lines"))
 
 
+def shared_devices_approx(spark: SparkSession, tables: str, path: str | None = None) -> DataFrame:
+    """Estimated devices that any two days have in common, from stored summaries of the days."""
+    path = path or fresh_dir(spark, "day-summaries")
+    summarise_days(_device_lines(spark, tables), path)
+    return estimate_shared(spark, path)
+
+
 def event_delay_quantiles(spark: SparkSession, tables: str, accuracy: int = 10000) -> DataFrame:
     """Approximate p50, p90 and p99 of upload delay per server day and event.
 
