@@ -6,6 +6,10 @@ grams names, so all its occurrences meet in one shard.  Neighbouring substrings
 mostly share that gram and travel as one segment.  A shard drops segments whose
 gram only one document has, sorts the suffixes of the distinct segments left,
 and reports which positions repeat a document with a smaller id.
+
+A passage that very many documents share would fill its shard.  So crowded grams
+are looked for first, and each substring that one of them names is a key of its
+own: Spark finds the smallest id for every such key, combining before the shuffle.
 """
 
 from __future__ import annotations
@@ -33,6 +37,11 @@ SORTED_BYTES = 4 << 20
 MAX_FANOUT = 2000
 #: Bytes of segments that are split again at once.
 SPLIT_BYTES = 64 << 20
+#: Segments of one gram above which it is crowded, and one in how many texts is looked at to find out.
+#: Neither changes what is found, only how.
+CROWDED, LOOKED_AT = 400_000, 64
+#: Grams are marked as crowded by their last bits; others that end alike are treated as they are.
+_MARKS = np.uint64(1 << 24)
 #: What segments keep of their gram's hash.
 _KEPT_BITS = np.uint64(2 ** 40 - 1)
 _SEGMENT = np.dtype([("gram", "<u8"), ("id", "<i8"), ("row", "<i8"), ("start", "<i8"), ("size", "<i8")])
@@ -111,14 +120,74 @@ def _pieces(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[list[tup
         yield held
 
 
-def _segments(batches: Iterator[pa.RecordBatch], length: int, shards: int) -> Iterator[pa.RecordBatch]:
-    """Pack the segments of texts for each shard."""
+def _crowded_grams(texts: DataFrame, length: int) -> np.ndarray | None:
+    """A bit for each ending of a gram, set if it is crowded; None if none is."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for pieces in _pieces(batches, length):
+            marks, n = np.unique(np.concatenate([_cut(part, length)[2] for *_, part in pieces]) % _MARKS, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(marks.astype(np.int32)), pa.array(n.astype(np.int64))], ["mark", "n"])
+
+    some = texts.where(F.pmod("row", F.lit(LOOKED_AT)) == 0).select("id", "row", "text")
+    counts = some.mapInArrow(count, "mark int, n long").groupBy("mark").agg(F.sum("n").alias("n"))
+    marks = [r.mark for r in counts.where(F.col("n") * LOOKED_AT > CROWDED).select("mark").collect()]
+    if not marks:
+        return None
+    bits = np.zeros(int(_MARKS), bool)
+    bits[marks] = True
+    return np.packbits(bits)
+
+
+def _is_crowded(grams: np.ndarray, crowded: np.ndarray | None) -> np.ndarray:
+    if crowded is None:
+        return np.zeros(len(grams), bool)
+    mark = (grams % _MARKS).astype(np.int64)
+    return (crowded[mark >> 3] >> (7 - (mark & 7)).astype(np.uint8)) & 1 == 1
+
+
+def _digests(data: np.ndarray, at: np.ndarray, length: int, factor: int) -> np.ndarray:
+    """A 64-bit number for each of the substrings that start at ``at``."""
+    words = np.ndarray((len(data) - 7,), "<u8", data, strides=(1,))
+    mixed = np.zeros(len(at), np.uint64)
+    for step in [*range(0, length - 8, 8), length - 8]:
+        mixed = (mixed ^ words[at + step]) * np.uint64(factor)
+        mixed ^= mixed >> np.uint64(29)
+    return mixed.view(np.int64)
+
+
+def _crowded_strings(batches: Iterator[pa.RecordBatch], length: int, crowded: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The place of every substring that a crowded gram names, with 128 bits to know it by."""
+    for pieces in _pieces(batches, length):
+        for key, row, at, part in pieces:
+            starts, counts, grams = _cut(part, length)
+            there = _is_crowded(grams, crowded)
+            places = _ragged(starts[there], counts[there])
+            if len(places):
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(_digests(part, places, length, 0x9E3779B97F4A7C15)), pa.array(_digests(part, places, length, 0xD6E8FEB86659FD93)),
+                    pa.array(np.full(len(places), key)), pa.array(np.full(len(places), row)), pa.array(places + at)],
+                    ["a", "b", "id", "row", "start"])
+
+
+def _crowded_runs(texts: DataFrame, length: int, crowded: np.ndarray) -> DataFrame:
+    """The same as :func:`repeated_runs` for what crowded grams name, a run for each substring."""
+    places = stored(texts.select("id", "row", "text").mapInArrow(
+        lambda batches: _crowded_strings(batches, length, crowded), "a long, b long, id long, row long, start long"), "repeats-crowded")
+    first = places.groupBy("a", "b").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id")).where("first_id < last_id")
+    return places.join(first.drop("last_id"), ["a", "b"]).where("first_id < id").select("id", "row", "start", (F.col("start") + length).alias("end"))
+
+
+def _segments(batches: Iterator[pa.RecordBatch], length: int, shards: int,
+              crowded: np.ndarray | None = None) -> Iterator[pa.RecordBatch]:
+    """Pack the segments of texts for each shard, without those of crowded grams."""
     packer = zstandard.ZstdCompressor(level=3)
     for pieces in _pieces(batches, length):
         data = np.concatenate([p[3] for p in pieces])
         base, tables, places = 0, [], []
         for key, row, at, part in pieces:
             starts, counts, grams = _cut(part, length)
+            if crowded is not None:
+                stay = ~_is_crowded(grams, crowded)
+                starts, counts, grams = starts[stay], counts[stay], grams[stay]
             table = np.empty(len(starts), _SEGMENT)
             table["gram"], table["id"], table["row"] = grams, key, row
             table["start"], table["size"] = starts + at, counts + length - 1
@@ -230,11 +299,13 @@ def repeated_runs(texts: DataFrame, length: int, shards: int) -> DataFrame:
     schema = "shard int, segments binary, bytes binary"
     parts = -(-shards // MAX_FANOUT)
     fanout = -(-shards // parts)
-    packed = texts.select("id", "row", "text").mapInArrow(lambda batches: _segments(batches, length, fanout), schema)
+    crowded = _crowded_grams(texts, length)
+    packed = texts.select("id", "row", "text").mapInArrow(lambda batches: _segments(batches, length, fanout, crowded), schema)
     if parts > 1:
         # A multiple of the first number, so that every shard comes from one of the larger ones.
         packed = packed.repartition(fanout, "shard").mapInArrow(lambda batches: _split(batches, parts * fanout), schema)
-    return packed.groupBy("shard").applyInArrow(shard_runs, "id long, row long, start long, end long")
+    runs = packed.groupBy("shard").applyInArrow(shard_runs, "id long, row long, start long, end long")
+    return runs if crowded is None else runs.unionByName(_crowded_runs(texts, length, crowded))
 
 
 def _cut_out(text: Column, runs: Column) -> Column:

@@ -7,6 +7,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import xxhash
+import zstandard
+from pyspark.sql import functions as F
 
 from logweave.llm import exact_dedup, simhash, suffix_array, suffix_dedup
 from logweave.llm.components import connected_components
@@ -122,8 +124,11 @@ def _without_repeats(rows, length):
         yield data, gone
 
 
-@pytest.mark.parametrize("piece,fanout", [(1000, 2000), (suffix_dedup.PIECE_BYTES, 2000), (suffix_dedup.PIECE_BYTES, 3)])
-def test_repeated_passages(spark, rows, monkeypatch, piece, fanout):
+@pytest.mark.parametrize("piece,fanout,crowded", [
+    (1000, 2000, suffix_dedup.CROWDED), (suffix_dedup.PIECE_BYTES, 2000, 3), (suffix_dedup.PIECE_BYTES, 3, 30)])
+def test_repeated_passages(spark, rows, monkeypatch, piece, fanout, crowded):
+    monkeypatch.setattr(suffix_dedup, "CROWDED", crowded)
+    monkeypatch.setattr(suffix_dedup, "LOOKED_AT", 1)
     monkeypatch.setattr(suffix_dedup, "PIECE_BYTES", piece)
     monkeypatch.setattr(suffix_dedup, "MAX_FANOUT", fanout)
     monkeypatch.setattr(suffix_dedup, "SPLIT_BYTES", 9000)
@@ -136,6 +141,28 @@ def test_repeated_passages(spark, rows, monkeypatch, piece, fanout):
                   for r in got) == want
 
 
+def test_a_shared_footer_fills_no_shard(spark, monkeypatch):
+    """However many documents end alike, no gram has more segments than allowed."""
+    monkeypatch.setattr(suffix_dedup, "CROWDED", 100)
+    monkeypatch.setattr(suffix_dedup, "LOOKED_AT", 1)
+    rng, most = random.Random(1), {}
+    footer = "All rights reserved. No part of this page may be copied, stored or sent on without written consent."
+    for n in (200, 400, 800):
+        heads = [rng.randbytes(60).hex() for _ in range(n)]
+        docs = [(k, k, f"{head} {footer}".encode()) for k, head in enumerate(heads)]
+        # By chance, some of what comes before the footer is shared as well.
+        alike = lambda k: next(size for size in range(120) if not any(h.endswith(heads[k][119 - size:]) for h in heads[:k]))
+        texts = spark.createDataFrame(docs, "id long, row long, text binary")
+        crowded = suffix_dedup._crowded_grams(texts, 50)
+        batch = pa.RecordBatch.from_pylist([dict(zip(("id", "row", "text"), d, strict=True)) for d in docs])
+        packed = pa.Table.from_batches(suffix_dedup._segments(iter([batch]), 50, 5, crowded))
+        grams = np.concatenate([suffix_dedup._unpack(zstandard.decompress(s.as_py()))["gram"] for s in packed["segments"]])
+        most[n] = np.unique(grams, return_counts=True)[1].max()
+        runs = suffix_dedup.repeated_runs(texts, 50, 5).groupBy("id").agg(F.min("start"), F.max("end")).collect()
+        assert {tuple(r) for r in runs} == {(k, 120 - alike(k), 121 + len(footer)) for k in range(1, n)}
+    assert max(most.values()) <= 100
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert exact_dedup.group_copies(none).count() == 0
