@@ -165,13 +165,15 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
 
     ``labels`` has ``id_col`` and a ``label_col`` of 0 or 1; rows where either is
     null are left out, and so are ids without a text.  Without any labelled
-    text, the model has no rules and scores everything 0.5.
+    text, the model has no rules and scores everything 0.5.  Other columns are
+    ignored, whatever their names.
     """
     sample = (labels.where(F.col(id_col).isNotNull() & F.col(label_col).isin(0, 1))
               .select(F.col(id_col).alias("labelled"), F.col(label_col).cast("double").alias("label"))
               .orderBy(F.xxhash64("labelled", F.lit(11)), "labelled", "label").limit(max_rows))
-    rows = (docs.where(F.col(text_col).isNotNull()).join(F.broadcast(sample), F.col(id_col) == F.col("labelled"))
-            .select("labelled", "label", statistics(F.col(text_col)).alias("s"))
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where(F.col("text").isNotNull())
+    rows = (texts.join(F.broadcast(sample), F.col("id") == F.col("labelled"))
+            .select("labelled", "label", statistics(F.col("text")).alias("s"))
             .select("labelled", "label", "s.*").toPandas().sort_values(["labelled", "label"]))
     if rows.empty:
         return RuleModel(0.0, ())

@@ -48,20 +48,18 @@ def drop_documents(docs: DataFrame, dropped: DataFrame, id_col: str, text_col: s
 
     Rows that share an id, or have none, are told apart by their texts.  Rows
     that are equal in every column count once.  With ``one_each``, so do rows
-    that share an id and a text: the smallest by all columns stays.
+    that share an id and a text: the smallest by all columns stays.  Columns may
+    have any names.
     """
-    keyed = docs.withColumn("document_key", document_key(id_col, text_col))
-    gone = dropped.toDF("gone").distinct()
-    left = keyed.join(broadcast_up_to(gone, max_broadcast), F.col("document_key") == F.col("gone"), "left_anti")
-    repeated = stored(keyed.groupBy(F.col("document_key").alias("again")).agg(F.count(F.lit(1)).alias("n"))
+    keyed = docs.select(document_key(id_col, text_col).alias("own"), F.struct("*").alias("row"))
+    gone = broadcast_up_to(dropped.toDF("gone").distinct(), max_broadcast)
+    left = keyed.join(gone, F.col("own") == F.col("gone"), "left_anti")
+    repeated = stored(keyed.groupBy(F.col("own").alias("again")).agg(F.count(F.lit(1)).alias("n"))
                       .where(F.col("n") > 1).select("again"), "repeated-documents")
     if repeated.isEmpty():
-        return left.drop("document_key")
+        return left.select("row.*")
     again = broadcast_up_to(repeated, max_broadcast)
-    same = F.col("document_key") == F.col("again")
+    same = F.col("own") == F.col("again")
     copies = left.join(again, same, "left_semi")
-    if one_each:
-        copies = copies.groupBy("document_key").agg(F.min(F.struct(*docs.columns)).alias("row")).select("row.*")
-    else:
-        copies = copies.drop("document_key").dropDuplicates()
-    return left.join(again, same, "left_anti").drop("document_key").unionByName(copies)
+    copies = copies.groupBy("own").agg(F.min("row").alias("row")) if one_each else copies.select("own", "row").distinct()
+    return left.join(again, same, "left_anti").unionByName(copies).select("row.*")
