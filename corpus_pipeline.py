@@ -15,14 +15,22 @@ from logweave.llm.tables import document_key, drop_documents, stored
 from logweave.sources.tables import read_table
 
 
+#: The likelihood that a text's best language needs at least.
+MIN_LANGUAGE_SCORE = 0.35
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Drop texts in which no language can be recognised: those without letters.
+    """Drop texts in which no language can be recognised.
 
-    The model learns from the documents' own ``lang`` column.
+    Those are texts without letters, and those in which no language stands out:
+    none has MIN_LANGUAGE_SCORE of the likelihood.  A text in two languages
+    stays.  The model learns from the documents' own ``lang`` column.
     """
     model = language_id.fit(docs)
-    found = language_id.identify(F.col("text"), model)["lang"]
-    return docs.where(~found.eqNullSafe(F.lit(language_id.UNKNOWN)))
+    if not model.languages:
+        return docs
+    found = language_id.identify(F.col("text"), model)
+    return docs.where((found["lang"] != language_id.UNKNOWN) & (found["score"] >= MIN_LANGUAGE_SCORE))
 
 
 def _by_key(docs: DataFrame) -> DataFrame:
