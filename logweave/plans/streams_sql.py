@@ -26,7 +26,7 @@ SELECT word, count(*)::BIGINT AS n FROM tokens GROUP BY word"""
 
 SOCKET_SLIDING_WORD_COUNT_KEEP_ZEROS = f"""WITH {_TOKENS},
 c AS (SELECT a // 5000000 * 5000000 + 5000000 AS e, word, count(*) AS n FROM tokens GROUP BY ALL),
-last AS (SELECT max(e) + 10000000 AS l FROM c),
+last AS (SELECT max(epoch_us(arrival_ts)) // 5000000 * 5000000 + 15000000 AS l FROM text_lines),
 first AS (SELECT word, min(e) AS fe FROM c GROUP BY word),
 grid AS (SELECT word, unnest(range(fe, (SELECT l FROM last) + 1, 5000000)) AS e FROM first)
 SELECT make_timestamp(g.e) AS window_end, g.word, coalesce(sum(c.n), 0)::BIGINT AS n

@@ -8,7 +8,7 @@ on arrival time is exactly the set of words of one 5-second batch.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logweave.functions.sketch import distinct_sketch, merged_estimate
@@ -88,13 +88,14 @@ def distinct_words_per_window(sketches: DataFrame) -> DataFrame:
         merged_estimate("sketch").alias("words_est"), F.sum("tokens").alias("tokens"))
 
 
-def keep_zero_sliding_counts(batch_counts: DataFrame, slide_seconds: int = 5,
+def keep_zero_sliding_counts(batch_counts: DataFrame, last_batch: Column, slide_seconds: int = 5,
                              slides_per_window: int = 3, chunk: int = 4096) -> DataFrame:
     """Sliding counts in which every word ever seen stays, with 0 once gone.
 
-    ``batch_counts`` holds ``(batch_start, word, n)`` per arrival batch.  For
+    ``batch_counts`` holds ``(batch_start, word, n)`` per arrival batch, and
+    ``last_batch`` is the start of the last one with a line, even one without words.  For
     each window end ``e`` from the end of the first batch with data to
-    ``slides_per_window - 1`` slides past the last one, every word first seen
+    ``slides_per_window - 1`` slides past ``last_batch``, every word first seen
     at or before ``e`` gets one row with its count over the window ending at
     ``e``.  The output is words times slides by definition; each word's run
     of window ends is generated in chunks spread over the cluster.
@@ -106,7 +107,7 @@ def keep_zero_sliding_counts(batch_counts: DataFrame, slide_seconds: int = 5,
     window_end = F.col("b_end") + F.expr(f"INTERVAL {slide_seconds} SECONDS") * F.col("_k")
     sums = (spread.select("word", "n", window_end.alias("window_end"))
             .groupBy("word", "window_end").agg(F.sum("n").cast("bigint").alias("n")))
-    last_end = batch_counts.agg(F.max("batch_start")).scalar() + step \
+    last_end = last_batch + step \
         + F.expr(f"INTERVAL {slide_seconds * (slides_per_window - 1)} SECONDS")
     first = ends.groupBy("word").agg(F.min("b_end").alias("first_end"))
     span_us = slide_seconds * 1_000_000

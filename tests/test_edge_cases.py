@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -298,3 +300,13 @@ def test_json_results_do_not_depend_on_earlier_queries(spark):
     assert ("_corrupt_record", "string") in report and ("infos.age", "bigint") in report
     assert results(profiles) == want[:1]
     assert ("_corrupt_record", "string") not in discover_leaves(docs.limit(1), "value")
+
+
+def test_zeros_are_kept_until_the_last_line_even_one_without_words(spark, tmp_path):
+    from logweave.plans import streams
+    at = lambda s: datetime.datetime(2026, 6, 10, 12, 0, s, tzinfo=datetime.timezone.utc)
+    lines = spark.createDataFrame([(at(1), "a b a"), (at(22), "   ")], "arrival_ts timestamp, line string")
+    lines.write.parquet(str(tmp_path / "text_lines.parquet"))
+    rows = streams.socket_sliding_word_count_keep_zeros(spark, str(tmp_path)).select(
+        F.second("window_end"), "word", "n").collect()
+    assert sorted(map(tuple, rows)) == sorted((e, w, n if e <= 15 else 0) for e in range(5, 36, 5) for w, n in (("a", 2), ("b", 1)))
