@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from secrets import token_hex
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -80,8 +82,13 @@ def document_licenses(spark: SparkSession, tables: str) -> DataFrame:
     return notices.select("doc_id", F.array_sort(F.array_distinct("notices.license")).alias("licenses"), "notices")
 
 
-def pseudonymised_documents(spark: SparkSession, tables: str, key: str = "change me") -> DataFrame:
-    """Every document with its personal data replaced; pass a secret ``key`` of your own."""
+def pseudonymised_documents(spark: SparkSession, tables: str, key: str | None = None) -> DataFrame:
+    """Every document with its personal data replaced.
+
+    Without a secret ``key``, one is made up for this call and forgotten: equal
+    values are linked within the result, but nobody can turn it back.
+    """
+    key = key or token_hex(32)
     docs = read_table(spark, tables, "documents")
     return (docs.select("doc_id", pii.pseudonymise(F.col("text"), key).alias("new"))
             .select("doc_id", F.size("new.found").alias("n_replaced"), "new.text", "new.found"))

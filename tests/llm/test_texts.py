@@ -254,3 +254,14 @@ def test_stages_judge_rows_that_share_an_id_by_their_texts(spark, tables, shared
     assert left(corpus_pipeline.drop_exact_copies) == once
     assert left(corpus_pipeline.drop_near_duplicates) == once
     assert left(corpus_pipeline.drop_contaminated) == sorted([(shared, clean)] * 3 + [(shared, other), (1, other)], key=str)
+
+
+def test_pseudonyms_need_the_key_to_be_made_again(spark, tmp_path):
+    # A made-up address.
+    spark.createDataFrame([(1, "Write to jane.roe@example.com"), (2, "jane.roe@example.com")], "doc_id long, text string").write.parquet(
+        str(tmp_path / "documents.parquet"))
+    made = lambda key=None: [r.text for r in jobs.pseudonymised_documents(spark, str(tmp_path), key).orderBy("doc_id").collect()]
+    first, second = made(), made()
+    assert first != second and "jane.roe" not in str(first)
+    assert first[0].endswith(first[1])
+    assert made("made-up key") == made("made-up key")
