@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -11,7 +13,11 @@ from logweave.functions.json import json_string, keep_where
 from logweave.functions.sketch import approx_distinct
 from logweave.functions.text import to_long_strict
 from logweave.operators import applog as ops
+from logweave.operators import crashes
+from logweave.operators.arrivals import arrival_progress
+from logweave.operators.components import linked_groups
 from logweave.operators.day_summaries import estimate_shared, summarise_days
+from logweave.operators.funnel import funnel
 from logweave.operators.ranking import top_n_per_group
 from logweave.operators.sessions import sessionize
 from logweave.operators.together import top_together
@@ -313,3 +319,39 @@ def top_courses_per_day(spark: SparkSession, tables: str, n: int = 10) -> DataFr
     ranked = top_n_per_group(counts, ["dt"], [F.col("favorites").desc(), F.col("course_id").asc()],
                              n)
     return ranked.select("dt", "rank", "course_id", "favorites")
+
+
+def crash_groups(spark: SparkSession, tables: str) -> DataFrame:
+    """Which crash hits most devices: reported errors by the place in the code where they arose."""
+    return crashes.crash_groups(_lines(spark, tables))
+
+
+def day_arrival_progress(spark: SparkSession, tables: str) -> DataFrame:
+    """How much of each server day's log had landed by each later day, to tell when its reports are complete."""
+    return arrival_progress(_lines(spark, tables), read_table(spark, tables, "log_files"))
+
+
+FUNNEL_STEPS = ("display", "newsdetail", "favorites")
+
+
+def engagement_funnel(spark: SparkSession, tables: str, steps: Sequence[str] = FUNNEL_STEPS) -> DataFrame:
+    """Per server day: how many devices get from seeing an item to reading it and to adding a favorite."""
+    # Repeated lines change nothing here, so they needn't be found.
+    events = ops.explode_lines(ops.line_events(_lines(spark, tables), "server_time", "mid_id", "en", "ett"),
+                               "server_time", "mid_id", "en", "ett")
+    rows = keep_where(events.select(epoch_ms_day(F.col("server_time")).alias("dt"), "mid_id", "en",
+                                    to_long_strict(F.col("ett")).alias("ett_ms")),
+                      F.col("dt").isNotNull() & F.col("mid_id").isNotNull() & F.col("ett_ms").isNotNull())
+    return funnel(rows, "dt", "mid_id", "en", "ett_ms", steps).withColumnRenamed("users", "devices")
+
+
+def linked_devices(spark: SparkSession, tables: str) -> DataFrame:
+    """Devices grouped by the users they share, so that reports can count people rather than devices.
+
+    User 0 stands for every device without a signed-in user, and ties none.
+    """
+    split = ops.split_lines(_lines(spark, tables)).where(F.col("payload").isNotNull())
+    cm = ops.parse_payload(split, "cm struct<mid:variant,uid:variant>").select(
+        json_string(F.col("doc.cm.mid")).alias("mid_id"), json_string(F.col("doc.cm.uid")).alias("uid"))
+    ties = cm.select("mid_id", F.when(~F.col("uid").isin("", "0"), F.col("uid")).alias("uid"))
+    return linked_groups(ties, "mid_id", "uid").toDF("mid_id", "group_id", "devices", "users")

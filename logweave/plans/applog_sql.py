@@ -289,3 +289,57 @@ days AS (SELECT *, min(dt) OVER (PARTITION BY mid) AS first_dt FROM active WHERE
 SELECT first_dt, date_diff('day', first_dt::DATE, dt::DATE)::INT AS days_after,
   (SELECT count(DISTINCT mid) FROM days c WHERE c.first_dt = d.first_dt) AS cohort_devices, count(*) AS devices
 FROM days d GROUP BY first_dt, days_after, dt"""
+
+CRASH_GROUPS = f"""WITH {_DISTINCT_FIELDS}, {_EVENTS},
+traces AS (
+  SELECT json_extract_string(e, '$.kv.errorBrief') AS error, mid_id,
+    json_extract_string(payload::JSON, '$.cm.version_name') AS version_name,
+    list_filter(string_split(json_extract_string(e, '$.kv.errorDetail'), chr(10)),
+                lambda x: starts_with(ltrim(x, ' ' || chr(9)), 'at '))[1] AS place
+  FROM events WHERE en = 'error')
+SELECT error, string_split(substr(ltrim(place, ' ' || chr(9)), 4), '(')[1] AS frame, count(*) AS events,
+  count(DISTINCT mid_id) AS devices, count(DISTINCT version_name) AS versions
+FROM traces GROUP BY ALL"""
+
+DAY_ARRIVAL_PROGRESS = f"""WITH {_FIELDS},
+first AS (
+  SELECT {_DAY.format(x="prefix")} AS dt, line, strftime(min(landed_at), '%Y-%m-%d') AS landed_dt
+  FROM split JOIN log_files USING (log_file) GROUP BY ALL)
+SELECT dt, landed_dt, count(*) AS lines,
+  (SELECT count(*) FROM first e WHERE e.dt = f.dt AND e.landed_dt <= f.landed_dt)
+  / (SELECT count(*) FROM first e WHERE e.dt = f.dt) AS landed_share
+FROM first f WHERE dt IS NOT NULL GROUP BY dt, landed_dt"""
+
+ENGAGEMENT_FUNNEL = f"""WITH {_FIELDS}, {_EVENTS},
+taken AS (
+  SELECT DISTINCT {_DAY.format(x="prefix")} AS dt, mid_id, en,
+    CASE WHEN regexp_full_match(ett, '[+-]?[0-9]+') THEN TRY_CAST(ett AS BIGINT) END AS ms
+  FROM events WHERE mid_id IS NOT NULL),
+used AS (SELECT * FROM taken WHERE dt IS NOT NULL AND ms IS NOT NULL),
+seen AS (SELECT dt, mid_id, min(ms) AS ms FROM used WHERE en = 'display' GROUP BY ALL),
+was_read AS (
+  SELECT dt, mid_id, min(u.ms) AS ms FROM used u JOIN seen s USING (dt, mid_id)
+  WHERE en = 'newsdetail' AND u.ms >= s.ms GROUP BY ALL),
+kept AS (
+  SELECT dt, mid_id, min(u.ms) AS ms FROM used u JOIN was_read r USING (dt, mid_id)
+  WHERE en = 'favorites' AND u.ms >= r.ms GROUP BY ALL),
+reached AS (
+  SELECT 1 AS step, dt FROM seen UNION ALL SELECT 2, dt FROM was_read UNION ALL SELECT 3, dt FROM kept)
+SELECT dt, step, en, (SELECT count(*) FROM reached r WHERE r.dt = d.dt AND r.step = s.step) AS devices
+FROM (SELECT DISTINCT dt FROM used) d, (VALUES (1, 'display'), (2, 'newsdetail'), (3, 'favorites')) s(step, en)"""
+
+LINKED_DEVICES = f"""WITH RECURSIVE {_FIELDS},
+sent AS (
+  SELECT DISTINCT json_extract_string(payload::JSON, '$.cm.mid') AS mid,
+    CASE WHEN json_type(payload::JSON, '$.cm.uid') = 'VARCHAR'
+         THEN nullif(nullif(json_extract_string(payload::JSON, '$.cm.uid'), ''), '0') END AS uid
+  FROM parsed WHERE is_object AND json_type(payload::JSON, '$.cm.mid') = 'VARCHAR'),
+near AS (SELECT DISTINCT a.mid, b.mid AS other FROM sent a JOIN sent b USING (uid)),
+reach AS (
+  SELECT DISTINCT mid, mid AS other FROM sent
+  UNION SELECT r.mid, n.other FROM reach r JOIN near n ON r.other = n.mid),
+placed AS (SELECT mid, min(other) AS group_id FROM reach GROUP BY mid)
+SELECT p.mid AS mid_id, group_id, g.devices, g.users
+FROM placed p JOIN (
+  SELECT group_id, count(DISTINCT mid) AS devices, count(DISTINCT uid) AS users
+  FROM placed JOIN sent USING (mid) GROUP BY group_id) g USING (group_id)"""

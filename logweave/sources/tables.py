@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logweave.session import table_path
+from logweave.session import fresh_dir, table_path
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -29,3 +29,14 @@ def read_stream_table(spark: SparkSession, root: str, name: str,
         # A file stream watches folders: watch the parent, admit only this file.
         return reader.option("pathGlobFilter", hpath.getName()).load(str(hpath.getParent()))
     return reader.load(path)
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` below the shared root and read it back.
+
+    Later jobs then start from files that every executor can read, so a lost
+    executor costs no recomputation of what came before.
+    """
+    path = fresh_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
