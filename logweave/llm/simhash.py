@@ -16,8 +16,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logweave.llm.components import connected_components
 from logweave.llm.tables import stored
+from logweave.operators.components import connected_components
 
 _LOW_BITS = np.uint64(0x0101010101010101)
 #: The lower bit of each two-bit segment.

@@ -11,7 +11,7 @@ import zstandard
 from pyspark.sql import functions as F
 
 from logweave.llm import exact_dedup, simhash, suffix_array, suffix_dedup
-from logweave.llm.components import connected_components
+from logweave.operators.components import connected_components
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 SCHEMA = "doc_id long, text string, slice string, row long, id int"
