@@ -33,11 +33,14 @@ _ISC = ("Permission to use, copy, modify, and/or distribute this software for an
 
 def _gnu(name: str, version: str) -> list[str]:
     """The notices of a GNU licence; all of them have the same wordings."""
+    short = {"General": "GPL", "Lesser": "LGPL", "Library": "LGPL", "Affero": "AGPL"}[
+        next(w for w in ("Lesser", "Library", "Affero", "General") if w in name)]
     free = f"This program is free software: you can redistribute it and/or modify it under the terms of the {name}"
     return [
         f"This work is licensed under the {name}, *version {version}*.",
         f"Licensed under the {name}, *version {version}*.",
         f"Licensed under the {name} *v{version}*.",
+        *[f"Licensed under the {gnu}*{short}{form}*." for gnu in ("", "GNU ") for form in (f" v{version}", f"v{version}", f" {version}")],
         f"{free} as published by the Free Software Foundation, either *version {version}* of the License",
         f"{free} *version {version}* as published by the Free Software Foundation",
     ]
@@ -62,10 +65,14 @@ TEMPLATES = {
     "Apache-2.0": [
         "Licensed under the *Apache* License, *Version 2*.0.",
         "This software is released under the *Apache* License, *Version 2*.0.",
+        "Licensed under the *Apache License 2*.0.", "Licensed under the *Apache 2*.0 License.",
         "Licensed under the *Apache* License, *Version 2*.0 (the \"License\"); you may not use this file except in "
         "compliance with the License. You may obtain a copy of the License at",
     ],
     "MIT": ["Released under the *MIT* License.", "This project is licensed under the *MIT* License.", _MIT],
+    "MIT OR LicenseRef-GPL": ["Dual licensed under the *MIT and GPL* licenses.", "Dual licensed under the *MIT or GPL* licenses."],
+    "MIT OR Apache-2.0": ["Dual licensed under the *MIT and Apache 2*.0 licenses.",
+                          "Licensed under either of *Apache License Version 2*.0 or *MIT license* at your option."],
     "MIT-0": [f"{_MIT}, including without limitation the rights to use, copy, modify, merge, publish, distribute, "
               "sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished "
               "to *do so. THE SOFTWARE* IS PROVIDED"],
@@ -84,7 +91,8 @@ TEMPLATES = {
     "GPL-1.0": _gnu("*GNU General* Public License", "1"),
     "GPL-2.0": _gnu("*GNU General* Public License", "2"),
     "GPL-3.0": _gnu("*GNU General* Public License", "3"),
-    "LicenseRef-GPL": ["This work is licensed under the *GNU General* Public License."],
+    "LicenseRef-GPL": ["This work is licensed under the *GNU General* Public License.", "Licensed under the *GPL*.",
+                       "Licensed under the GNU *GPL*."],
     "LGPL-2.0": _gnu("GNU *Library* General Public License", "2") + _gnu("GNU *Lesser* General Public License", "2"),
     "LGPL-2.1": _gnu("GNU *Lesser* General Public License", "2.1"),
     "LGPL-3.0": _gnu("GNU *Lesser* General Public License", "3"),
@@ -99,7 +107,11 @@ TEMPLATES = {
                 "License *v1*.0"],
     "EPL-2.0": ["This program and the accompanying materials are made available under the terms of the *Eclipse* Public "
                 "License *2*.0"],
-    "BSL-1.0": ["Distributed under the *Boost* Software License, Version *1*.0."],
+    "BSL-1.0": ["Distributed under the *Boost* Software License, Version *1*.0.",
+                "Permission is hereby granted, free of charge, to any *person or organization* obtaining a copy of the software "
+                "and accompanying documentation covered by this license (the \"Software\") to use, reproduce, display, "
+                "distribute, execute, and transmit the Software, and to prepare derivative works of the Software, and to "
+                "permit third-parties to whom the Software is furnished to do so, all subject to the following"],
     "Zlib": ["Permission is granted to anyone to use this software for any purpose, including commercial applications, "
              "and to alter it and redistribute it freely, subject to the following restrictions"],
     "Unlicense": ["This is free and unencumbered software released into the public domain."],
@@ -107,6 +119,10 @@ TEMPLATES = {
     "CC0-1.0": ["Released under *CC0* 1.0.", "To the extent possible under law, the author has waived all copyright"],
 }
 
+#: A tag names one licence or an expression of several.
+_ID = r"\(*[A-Za-z0-9.+-]*[A-Za-z0-9+]\)*"
+_TAG = re.compile(rf"SPDX-License-Identifier:[ \t]*({_ID}(?:[ \t]+(?:AND|OR|WITH)[ \t]+{_ID})*)")
+_TAGGED = re.compile(r"(?<![^\s(])(?<!WITH )(?!(?:AND|OR|WITH)\s)([A-Za-z0-9.-]+?)(?:-only|-or-later|\+)?(?=[\s()]|$)")
 _WORD = re.compile(r"[^\W_]+")
 _MARKED = re.compile(r"\*([^*]+)\*")
 
@@ -200,12 +216,19 @@ def scan_text(text: str, index: _Index, least: float) -> list[tuple[str, float,
     return [(name, dice, places[s].start(), places[e].end() - places[s].start()) for s, e, name, dice in sorted(kept)]
 
 
+def scan_tags(text: str) -> list[tuple[str, float, int, int]]:
+    """Licences that SPDX tags name, in the form of :func:`scan_text`; exceptions aren't licences."""
+    return [(m[1], 1.0, tag.start(1) + m.start(), m.end() - m.start())
+            for tag in _TAG.finditer(text) for m in _TAGGED.finditer(tag[1])]
+
+
 def find_licenses(text: Column, templates: Mapping[str, list[str]] = TEMPLATES, least: float = 0.8) -> Column:
     """Find licence notices anywhere in a text column.
 
     Returns an array of ``license``, ``similarity`` (``least`` to 1), ``start``
     and ``length`` (characters), in text order; empty for a null text.  Words
-    between asterisks in a template must be in its notices.
+    between asterisks in a template must be in its notices.  SPDX tags count
+    with a similarity of 1, whether or not there is a template for them.
     """
     index = _Index(templates)
     kind = pa.list_(pa.struct([("license", pa.string()), ("similarity", pa.float64()), ("start", pa.int32()),
@@ -214,7 +237,7 @@ def find_licenses(text: Column, templates: Mapping[str, list[str]] = TEMPLATES,
     @F.arrow_udf("array<struct<license string, similarity double, start int, length int>>")
     def scan(texts: pa.Array) -> pa.Array:
         names = ("license", "similarity", "start", "length")
-        return pa.array([[dict(zip(names, n, strict=True)) for n in scan_text(t.as_py() or "", index, least)]
-                         for t in texts], kind)
+        found = [sorted(scan_text(t, index, least) + scan_tags(t), key=lambda n: n[2]) for t in (t.as_py() or "" for t in texts)]
+        return pa.array([[dict(zip(names, n, strict=True)) for n in notices] for notices in found], kind)
 
     return scan(text)

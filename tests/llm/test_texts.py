@@ -1,8 +1,10 @@
 """Language, quality, licences, personal data, benchmarks, mixing, archives and the pipeline."""
 
 import collections
+import datetime
 import hashlib
 import os
+import random
 import re
 
 import duckdb
@@ -104,6 +106,53 @@ def test_licences_with_like_wordings():
     assert _licences("This project is licensed under the Example License. Licensed under the Apache License, Version 1.1") == []
 
 
+@pytest.mark.parametrize("text,names", [
+    ("Licensed under the Apache License 2.0", ["Apache-2.0"]),
+    ("This software is licensed under the GNU GPL v3", ["GPL-3.0"]), ("Licensed under the GPLv2.", ["GPL-2.0"]),
+    ("Dual licensed under the MIT and GPL licenses.", ["MIT OR LicenseRef-GPL"]),
+    ("Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and "
+     "accompanying documentation covered by this license (the \"Software\") to use, reproduce, display, distribute, execute, "
+     "and transmit the Software, and to prepare derivative works of the Software", ["BSL-1.0"]),
+    ("Licensed under the Apache License 1.1", []), ("The GPL and the MIT license differ.", [])])
+def test_short_licence_notices(text, names):
+    assert _licences(text) == names
+
+
+def test_licence_tags(spark):
+    texts = {"// SPDX-License-Identifier: MIT\nReleased under the MIT License.": ["MIT", "MIT"],
+             "/* SPDX-License-Identifier: (GPL-2.0-only WITH Linux-syscall-note) OR BSD-3-Clause */": ["GPL-2.0", "BSD-3-Clause"],
+             "# SPDX-License-Identifier: LGPL-2.1+\nthis AND that": ["LGPL-2.1"], "SPDX-License-Identifier: Apache-2.0.": ["Apache-2.0"],
+             "SPDX-License-Identifier:": []}
+    found = spark.createDataFrame([(t,) for t in texts], "text string").select("text", licenses.find_licenses(F.col("text")).alias("n"))
+    assert {r.text: [n.license for n in r.n] for r in found.collect()} == texts
+
+
+def test_licences_against_all_windows():
+    made = random.Random(3)
+    known = {"A": ["use of *this thing* is free for all"], "B": ["use of that thing is free", "free for all people"], "C": ["is free"]}
+    index, least = licenses._Index(known), 0.8
+    for _ in range(300):
+        words = made.choices("use of this that thing is free for all people x".split(), k=made.randrange(25))
+        for _ in range(made.randrange(3)):
+            at = made.randrange(len(words) + 1)
+            words[at:at] = made.choice([w for v in known.values() for w in v]).replace("*", "").split()
+        alike = set()
+        for name, _, pairs, marked in index.known:
+            for a in range(len(words)):
+                for b in range(a + 1, len(words)):
+                    own = collections.Counter(zip(words[a:b], words[a + 1:b + 1], strict=True))
+                    dice = 2 * (own & pairs).total() / (own.total() + pairs.total())
+                    if dice >= least and all(m in licenses._flat(words[a:b + 1]) for m in marked):
+                        alike.add((name, round(dice, 9), a, b))
+        text, taken = " ".join(words), set()
+        for name, dice, start, length in licenses.scan_text(text, index, least):
+            a, b = text[:start].count(" "), text[:start + length].count(" ")
+            assert (name, round(dice, 9), a, b) in alike and taken.isdisjoint(range(a, b + 1))
+            taken |= set(range(a, b + 1))
+        # No notice is left beside those found.
+        assert all(taken & set(range(a, b + 1)) for _, _, a, b in alike)
+
+
 def test_pseudonyms_keep_format_and_link_documents(spark):
     # Invented values: a test card number, documentation addresses and made-up people.
     text = ("Jo: jo.doe7@example.org, +1 (017) 555-7713, 4111 1111 1111 1111, 192.0.2.44, 2024-02-29, 29.02.2024; "
@@ -129,6 +178,49 @@ def test_lone_phone_numbers(number):
     assert pii.pseudonymise_text(alone, b"key", back=True)[0] == f"Call {number}, please"
 
 
+@pytest.mark.parametrize("kind,value,form", [
+    # Invented values, or ones from examples in standards.
+    ("phone", "555-123-4567", r"5\d\d-\d{3}-\d{4}"), ("phone", "030 12345678", r"03\d \d{8}"), ("phone", "06 12 34 56 78", r"06( \d\d){4}"),
+    ("iban", "DE89 3704 0044 0532 0130 00", r"DE\d\d( \d{4}){4} \d\d"), ("iban", "GB29NWBK60161331926819", r"GB\d\d[A-Z]{4}\d{14}"),
+    ("ssn", "078-05-1120", r"\d{3}-\d\d-\d{4}"), ("ip", "2001:db8::1", r"2001:[0-9a-f:]+"),
+    ("date", "12 March 1990", r"\d{1,2} [A-Z][a-z]+ \d{4}"), ("date", "March 12, 1990", r"[A-Z][a-z]+ \d{1,2}, \d{4}")])
+def test_common_personal_data(kind, value, form):
+    new, found = pii.pseudonymise_text(f"It is {value}, they say", b"key")
+    (name, start, length), = found
+    assert name == kind and re.fullmatch(form, new[start:start + length]) and value not in new
+    assert pii.pseudonymise_text(new, b"key", back=True)[0] == f"It is {value}, they say"
+
+
+@pytest.mark.parametrize("text", [
+    "version 1.2.3.4567", "costs 1,299.00 or 12 345 678", "at 12:30:45", "std::vector abc::def", "000-12-3456", "31 June 2020",
+    "DE00 3704 0044 0532 0130 00", "years 2020 2021 2022", "part 0123-45", "fe80::1::2", "pages 100-200"])
+def test_numbers_that_are_no_personal_data(text):
+    assert pii.pseudonymise_text(text, b"key") == (text, [])
+
+
+def test_dates_stay_linked_in_any_form():
+    forms = "1990-03-12", "12 March 1990", "March 12, 1990"
+    new = [pii.pseudonymise_text(t, b"key")[0] for t in forms]
+    at = datetime.date.fromisoformat(new[0])
+    month = pii.MONTHS[at.month - 1]
+    assert new[1:] == [f"{at.day} {month} {at.year}", f"{month} {at.day}, {at.year}"]
+
+
+def test_numbers_of_social_security_are_permuted_one_to_one():
+    made = {pii._ssn(f"{area:03}-{group:02}-0001", b"k", False) for area in (1, 665, 667, 899) for group in range(1, 100)}
+    assert len(made) == 4 * 99 and all(pii._ssn(m, b"k", True) for m in made)
+
+
+def test_pseudonyms_of_the_tables_turn_back(spark, tables):
+    docs = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text")
+    new = docs.select("doc_id", F.col("text").alias("old"), pii.pseudonymise(F.col("text"), "made-up key").alias("p"))
+    back = new.select("old", "p.found", pii.pseudonymise(F.col("p.text"), "made-up key", back=True)["text"].alias("back"))
+    # Dates in digits come back day first, with two digits each.
+    plain = lambda c: F.regexp_replace(c, r"\b\d{1,2}([./])\d{1,2}[./](\d{4})\b", "$2")
+    assert back.where(F.size("found") > 0).count() > 0
+    assert back.where(~plain(F.col("old")).eqNullSafe(plain(F.col("back")))).count() == 0
+
+
 def test_permutation_is_one_to_one():
     for size in (1, 2, 10, 777):
         made = [pii.permute(v, size, b"k", "t") for v in range(size)]
@@ -216,6 +308,29 @@ def test_archives_round_trip(spark, tmp_path):
     assert (whole["<urn:page:1>"].record_type, whole["<urn:page:1>"].refers_to) == ("revisit", "<urn:page:4>")
 
 
+def test_archives_of_the_tables(spark, tables):
+    pages = duckdb.sql(f"SELECT page_id, html FROM '{tables}/pages.parquet'").fetchall()
+    last = {}
+    for page, html in pages:
+        last[html or ""] = max(page, last.get(html or "", page))
+    want = []
+    for page, html in pages:
+        data, first = (html or "").encode(), last[html or ""]
+        again = len(data) >= 1000 and page != first
+        want.append((page, len(data), hashlib.sha1(data).hexdigest(), "revisit" if again else "response", first if again else None))
+    assert sorted(map(tuple, jobs.archived_pages(spark, tables).collect())) == sorted(want)
+
+
+def test_mix_comes_near_its_targets(spark, tables):
+    # Each document has one draw, so a source strays by the root of the summed squares of its sizes, times that of p (1 - p).
+    p = F.col("target") / F.col("source_size") % 1
+    mixed = jobs.source_mix(spark, tables).groupBy("source").agg(
+        F.sum("taken").alias("taken"), F.first("target").alias("target"), F.max(F.expr("taken - 3 * size")).alias("over"),
+        F.sqrt(F.sum(F.col("size") ** 2 * p * (1 - p))).alias("spread"))
+    for row in mixed.collect():
+        assert abs(row.taken - row.target) <= 3 * row.spread + 1e-6 and row.over <= 0
+
+
 def test_archives_of_repeated_page_ids(spark, tmp_path):
     shared, other, third = "a" * 1500, "b" * 1500, "c" * 1500
     pages = [(1, "u", shared), (1, "u", other), (1, "u", third), (2, "u", shared), (3, "u", third)]
