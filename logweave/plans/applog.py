@@ -19,13 +19,13 @@ from logweave.operators.components import linked_groups
 from logweave.operators.day_summaries import estimate_shared, summarise_days
 from logweave.operators.funnel import funnel
 from logweave.operators.ranking import top_n_per_group
-from logweave.operators.sessions import sessionize
+from logweave.operators.sessions import sessionize, sessions_by_slice, with_slice
 from logweave.operators.together import top_together
 from logweave.operators.udfs import register_log_payload_function
 from logweave.operators.windows import lag_by_key
 from logweave.session import fresh_dir
 from logweave.sources.catalog import (
-    create_external_table, drop_table_if_exists, overwrite_partitions,
+    create_external_table, drop_table_if_exists, overwrite_partitions, save_bucketed,
 )
 from logweave.sources.json_schema import schema_report
 from logweave.sources.tables import read_table
@@ -302,13 +302,33 @@ def device_retention(spark: SparkSession, tables: str) -> DataFrame:
 SESSION_GAP_MS = 30 * 60 * 1000
 
 
+def _timed_events(spark: SparkSession, tables: str, *columns: str) -> DataFrame:
+    events = ops.flatten_distinct_events(_lines(spark, tables), "mid_id", "ett", *columns)
+    return keep_where(events.select("mid_id", to_long_strict(F.col("ett")).alias("ett_ms"), *columns),
+                      F.col("mid_id").isNotNull() & F.col("ett_ms").isNotNull())
+
+
 def device_sessions(spark: SparkSession, tables: str, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
     """Sessions per device: events (distinct lines, integer event times) with
     no pause longer than ``gap_ms`` (30 minutes by default)."""
-    events = ops.flatten_distinct_events(_lines(spark, tables), "mid_id", "ett")
-    rows = keep_where(events.select("mid_id", to_long_strict(F.col("ett")).alias("ett_ms")),
-                      F.col("mid_id").isNotNull() & F.col("ett_ms").isNotNull())
-    return sessionize(rows, "mid_id", "ett_ms", gap_ms)
+    return sessionize(_timed_events(spark, tables), "mid_id", "ett_ms", gap_ms)
+
+
+def store_events_by_device(spark: SparkSession, tables: str, table: str, location: str,
+                           buckets: int | None = None) -> DataFrame:
+    """Save the events of distinct lines as a table bucketed by device and time slice.
+
+    A device alone would be a poor bucket: the busiest one sends a tenth of all lines.
+    """
+    events = with_slice(_timed_events(spark, tables, "server_time", "user_id", "en", "id"), "ett_ms")
+    return save_bucketed(events, table, ["mid_id", "time_slice"], ["mid_id", "time_slice", "ett_ms"], location, buckets)
+
+
+def stored_device_sessions(spark: SparkSession, tables: str, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
+    """The sessions of :func:`device_sessions`, read from an event table that is stored by device."""
+    location = fresh_dir(spark, "events-by-device")
+    name = location.rpartition("/")[2].replace("-", "_")
+    return sessions_by_slice(store_events_by_device(spark, tables, name, location), "mid_id", "ett_ms", gap_ms)
 
 
 def top_courses_per_day(spark: SparkSession, tables: str, n: int = 10) -> DataFrame:

@@ -54,3 +54,18 @@ def save_as_new_table(df: DataFrame, name: str) -> DataFrame:
     """Persist ``df`` as a managed table; fails, writing nothing, if it exists."""
     df.write.mode("errorifexists").saveAsTable(name)
     return df.sparkSession.table(name)
+
+
+def save_bucketed(df: DataFrame, name: str, by: list[str], sort_by: list[str], location: str,
+                  buckets: int | None = None) -> DataFrame:
+    """Save ``df`` as a table over ``location`` whose rows lie together by the columns ``by``.
+
+    Grouping, joining or windows by these columns then read the table without a
+    shuffle.  Each of the ``buckets`` is one sorted file; by default there are as
+    many as shuffle partitions.  Fails, writing nothing, if the table exists.
+    """
+    spark = df.sparkSession
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    (df.repartition(buckets, *by).write.mode("errorifexists").format("parquet").option("path", location)
+     .bucketBy(buckets, by).sortBy(sort_by).saveAsTable(name))
+    return spark.table(name)

@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from logweave.operators import arrivals, crashes
 from logweave.operators.components import linked_groups
 from logweave.operators.funnel import funnel
+from logweave.operators.sessions import sessions_by_slice, with_slice
+from logweave.plans import applog
+from logweave.session import fresh_dir
 
 
 def _reached(events, steps):
@@ -70,3 +73,26 @@ def test_lines_count_when_they_first_land(spark):
     files = spark.createDataFrame([("f1", day(3)), ("f2", day(2)), ("f2", day(2))], "log_file string, landed_at timestamp")
     assert sorted(tuple(r) for r in arrivals.arrival_progress(lines, files).collect()) == [
         ("1970-01-01", "1970-01-02", 2, 2 / 3), ("1970-01-01", "1970-01-03", 1, 1.0)]
+
+
+@pytest.mark.parametrize("slice_bits", [0, 4, 22])
+def test_sessions_by_slice(spark, slice_bits):
+    made = random.Random(slice_bits)
+    rows = [(made.choice("abc"), made.randrange(-300, 300)) for _ in range(150)] + [("d", -2 ** 63), ("d", 2 ** 63 - 1), ("d", 2 ** 63 - 1)]
+    want = []
+    for who in "abcd":
+        for at in sorted(t for k, t in rows if k == who):
+            if want and want[-1][0] == who and at - want[-1][2] <= 7:
+                want[-1][2:] = [at, want[-1][3] + 1]
+            else:
+                want.append([who, at, at, 1])
+    events = with_slice(spark.createDataFrame(rows, "who string, at long"), "at", slice_bits)
+    assert sorted(map(list, sessions_by_slice(events, "who", "at", 7).collect())) == want
+
+
+def test_sessions_from_the_stored_table_shuffle_no_events(spark, small):
+    location = fresh_dir(spark, "bucketed")
+    events = applog.store_events_by_device(spark, small, location.rpartition("/")[2].replace("-", "_"), location, buckets=4)
+    plan = sessions_by_slice(events, "mid_id", "ett_ms", 1000)._jdf.queryExecution().executedPlan().toString()
+    above, below = plan.split("Exchange hashpartitioning")
+    assert "Bucketed: true" in below and below.count("Window") == 2 and "HashAggregate" in below
