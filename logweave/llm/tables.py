@@ -10,12 +10,16 @@ from logweave.sources.tables import stored
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
-def broadcast_up_to(table: DataFrame, max_rows: int) -> DataFrame:
-    """Mark a stored table for broadcast if it has at most ``max_rows`` rows.
+def broadcast_up_to(table: DataFrame, max_rows: int, max_bytes: int = 128 << 20) -> DataFrame:
+    """Mark a stored table for broadcast if it has at most ``max_rows`` rows and ``max_bytes`` of content.
 
     A larger table is returned unmarked, and Spark joins it by a shuffle.
+    Content is measured as JSON.
     """
-    return F.broadcast(table) if table.count() <= max_rows else table
+    if table.count() > max_rows:
+        return table
+    size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    return F.broadcast(table) if (size or 0) <= max_bytes else table
 
 
 def fold_ascii_case(text: Column) -> Column:

@@ -60,3 +60,10 @@ def test_clashes_repeats_and_no_rows(spark, name):
     assert not rows(docs.where("false"))
     twice = rows(docs.union(docs))
     assert sum(twice.values()) == (len(TEXTS) - 1 if name == "dropped" else 2 * len(TEXTS))
+
+
+def test_broadcasts_are_bounded_by_rows_and_bytes(spark):
+    table = tables.stored(spark.range(50).select("id", F.repeat(F.lit("x"), 100).alias("text")), "to-broadcast")
+    hinted = lambda *bounds: "ResolvedHint" in tables.broadcast_up_to(table, *bounds)._jdf.queryExecution().analyzed().toString()
+    assert [hinted(50), hinted(49), hinted(50, 10_000), hinted(50, 5_000)] == [True, False, True, False]
+    assert tables.broadcast_up_to(table.where("false"), 0).count() == 0
