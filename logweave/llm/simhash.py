@@ -117,7 +117,8 @@ def similar_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
                         .bitwiseAND(F.lit(_SEGMENTS)) == 0)
     near = F.bit_count(F.col("counts").bitwiseXOR(F.col("v_counts"))) <= max_bits
     same = F.bit_count(F.col("fp").bitwiseXOR(F.col("v"))) <= max_bits
-    mine, theirs = cells.alias("a"), looks.alias("b")
+    # Spark's estimate leaves out the explosion, so it would broadcast dozens of rows for each fingerprint.
+    mine, theirs = cells.alias("a"), looks.alias("b").hint("merge")
     return (mine.join(theirs, (F.col("a.part") == F.col("b.part")) & (F.col("a.cell") == F.col("b.cell"))
                       & (F.col("fp") < F.col("v")) & near & same)
             .select(F.col("fp").alias("u"), "v").distinct())

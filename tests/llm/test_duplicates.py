@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from logweave.llm import exact_dedup, simhash, suffix_array, suffix_dedup
 from logweave.operators.components import connected_components
+from logweave.sources.tables import stored
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 SCHEMA = "doc_id long, text string, slice string, row long, id int"
@@ -72,6 +73,12 @@ def test_similar_fingerprints_misses_none(spark, max_bits):
     assert {tuple(r) for r in pairs.collect()} == want
 
 
+def test_similar_fingerprints_are_not_broadcast(spark):
+    """A fingerprint looks into dozens of cells, so even a small table becomes a large one."""
+    prints = stored(spark.range(1000).select(F.xxhash64("id").alias("fp")), "test-prints")
+    assert "Broadcast" not in simhash.similar_fingerprints(prints, 3)._jdf.queryExecution().executedPlan().toString()
+
+
 def test_near_duplicate_groups(spark, rows):
     got = simhash.near_duplicate_groups(spark.createDataFrame(rows, SCHEMA)).collect()
     assert len(got) == len(rows)
