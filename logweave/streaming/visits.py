@@ -1,79 +1,53 @@
 """Visits: a user's clicks without a long pause, followed as they arrive.
 
-A user's open visit is kept as state of the stream, with a timer for the moment
-at which no later click can join it any more.  Then the visit is given out and
-forgotten.  Open visits survive a stop, as part of the checkpoint.
+Visits that a later click may still join are open.  Every micro-batch adds its
+clicks to the open visits of the batch before, gives out those that are over,
+and stores the others for the next one.  So open visits survive a stop, and a
+batch that is repeated after a failure starts from the same ones.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from typing import Any
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from logweave.streaming import sinks
 
-_CLOSED = T.StructType([
-    *[T.StructField(c, T.LongType()) for c in ("user_id", "start_us", "end_us", "clicks", "pages")],
-    T.StructField("channel", T.StringType()), T.StructField("registered", T.BooleanType())])
-_OPEN = "start_us bigint, end_us bigint, clicks bigint, pages array<bigint>, channel string, registered boolean, at array<bigint>"
+_PLACE = "struct<us: bigint, partition: int, offset: bigint>"
+_VISIT = (f"user_id bigint, first {_PLACE}, last {_PLACE}, clicks bigint, pages array<bigint>, "
+          "channel string, registered boolean")
 PAUSE_MINUTES = 30
-#: How far behind the newest click a timer waits, so that clicks with equal times count in any batch.
-DELAY = "1 minute"
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-class _FollowVisits(StatefulProcessor):
-    """One user's visits, from clicks in order of ``(timestamp, partition, offset)``."""
-
-    def __init__(self, pause_us: int) -> None:
-        self.pause_us = pause_us
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.visit = handle.getValueState("visit", _OPEN)
-
-    def _closed(self, user: int, visit: tuple) -> dict[str, Any]:
-        start, end, clicks, pages, channel, registered, _ = visit
-        return dict(zip(_CLOSED.names, (user, start, end, clicks, len(pages), channel, registered), strict=True))
-
-    def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues: Any) -> Iterator[pd.DataFrame]:
-        order = ["us", "partition", "offset"]
-        clicks = pd.concat(rows).sort_values(order).drop_duplicates(order)
-        visit, done = self.visit.get() if self.visit.exists() else None, []
-        if visit is not None:
-            # What was delivered again has been counted.
-            clicks = clicks[[at > tuple(visit[6]) for at in clicks[order].itertuples(index=False, name=None)]]
-        if clicks.empty:
-            return
-        before = clicks["us"].shift(fill_value=visit[1] if visit else clicks["us"].iloc[0])
-        for run, own in clicks.groupby((clicks["us"] - before > self.pause_us).cumsum()):
-            if run and visit:
-                done.append(self._closed(key[0], visit))
-                visit = None
-            start, _, n, pages, channel, registered, _ = visit or (
-                int(own["us"].iloc[0]), 0, 0, [], own["channel"].iloc[0], False, None)
-            visit = (start, int(own["us"].iloc[-1]), n + len(own), sorted({*pages, *own["page_id"].tolist()}), channel,
-                     bool(registered or (own["action"] == "Register").any()), [int(c) for c in own[order].iloc[-1]])
-        self.visit.update(visit)
-        for timer in list(self.handle.listTimers()):
-            self.handle.deleteTimer(timer)
-        self.handle.registerTimer((visit[1] + self.pause_us) // 1000 + 1)
-        if done:
-            yield pd.DataFrame(done)
-
-    def handleExpiredTimer(self, key: tuple, timerValues: Any, expiredTimerInfo: Any) -> Iterator[pd.DataFrame]:
-        yield pd.DataFrame([self._closed(key[0], self.visit.get())])
-        self.visit.clear()
-
-    def close(self) -> None:
-        pass
+#: How far behind the newest click a visit's end waits, and a late click may lie.
+DELAY_US = 60_000_000
+
+
+def _new_clicks(clicks: DataFrame, before: DataFrame) -> DataFrame:
+    """Each click once, without those that the visits in ``before`` have counted."""
+    place = F.struct(F.unix_micros("timestamp").alias("us"), F.col("partition").cast("int").alias("partition"), "offset")
+    placed = clicks.where(F.col("user_id").isNotNull()).select("user_id", place.alias("place"), "page_id", "channel", "action")
+    newest = before.agg(F.max("last.us")).first()[0]
+    if newest is not None:
+        counted = before.select(F.col("user_id").alias("known"), "last")
+        placed = (placed.where(F.col("place.us") >= newest - DELAY_US).join(counted, F.col("user_id") == F.col("known"), "left")
+                  .where(F.col("last").isNull() | (F.col("place") > F.col("last"))).drop("known", "last"))
+    return placed.dropDuplicates(["user_id", "place"])
+
+
+def _add_clicks(before: DataFrame, clicks: DataFrame, pause_us: int) -> DataFrame:
+    """The visits that result from ``before`` and later clicks."""
+    # Clicks in one slice as long as the pause share a visit, so a busy user has few rows to put in order.
+    pieces = clicks.groupBy("user_id", F.floor(F.col("place.us") / F.lit(pause_us)).alias("slice")).agg(
+        F.min("place").alias("first"), F.max("place").alias("last"), F.count(F.lit(1)).alias("clicks"),
+        F.collect_set("page_id").alias("pages"), F.min_by("channel", "place").alias("channel"),
+        F.bool_or(F.coalesce(F.col("action") == "Register", F.lit(False))).alias("registered")).drop("slice")
+    in_order = Window.partitionBy("user_id").orderBy("first")
+    opens = F.col("first.us") - F.lag("last.us").over(in_order) > pause_us
+    runs = before.unionByName(pieces).withColumn("opens", opens).withColumn("run", F.count_if("opens").over(in_order))
+    return runs.groupBy("user_id", "run").agg(
+        F.min("first").alias("first"), F.max("last").alias("last"), F.sum("clicks").alias("clicks"),
+        F.array_distinct(F.flatten(F.collect_list("pages"))).alias("pages"), F.min_by("channel", "first").alias("channel"),
+        F.bool_or("registered").alias("registered")).drop("run")
 
 
 def follow_visits(spark: SparkSession, clicks: DataFrame, path: str, checkpoint: str, pause_minutes: int = PAUSE_MINUTES) -> None:
@@ -85,21 +59,30 @@ def follow_visits(spark: SparkSession, clicks: DataFrame, path: str, checkpoint:
     a folder for each batch; open ones stay in ``checkpoint``.  A record
     delivered twice counts once.
     """
-    keyed = clicks.where(F.col("user_id").isNotNull()).withWatermark("timestamp", DELAY).withColumn("us", F.unix_micros("timestamp"))
-    visits = keyed.groupBy("user_id").transformWithStateInPandas(
-        _FollowVisits(pause_minutes * 60_000_000), _CLOSED, outputMode="Append", timeMode="EventTime")
-    before = spark.conf.get(_STATE_STORE)
-    spark.conf.set(_STATE_STORE, _ROCKSDB)  # the only store that keeps timers
-    try:
-        sinks.run_to_end(visits, checkpoint, "append", sinks.batch_folder_writer(path))
-    finally:
-        spark.conf.set(_STATE_STORE, before)
+    pause_us = pause_minutes * 60_000_000
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        before = _open_visits(batch.sparkSession, checkpoint).where(F.col("batch_id") == batch_id - 1).drop("batch_id")
+        visits = _add_clicks(before, _new_clicks(batch, before), pause_us).persist()
+        newest = visits.agg(F.max("last.us")).first()[0] or 0
+        over = F.col("last.us") + pause_us < newest - DELAY_US
+        sinks.batch_folder_writer(path)(visits.where(over), batch_id)
+        sinks.batch_folder_writer(f"{checkpoint}/open-visits")(visits.where(~over), batch_id)
+        visits.unpersist()
+
+    sinks.run_to_end(clicks, checkpoint, "append", per_batch)
+
+
+def _open_visits(spark: SparkSession, checkpoint: str) -> DataFrame:
+    return sinks.read_batches(spark, f"{checkpoint}/open-visits", T.StructType.fromDDL(_VISIT))
 
 
 def read_visits(spark: SparkSession, path: str, checkpoint: str) -> DataFrame:
     """All visits that :func:`follow_visits` has found so far, closed and open."""
-    state = spark.read.format("statestore").option("stateVarName", "visit").load(checkpoint)
-    still_open = state.select("key.user_id", "value.*").withColumn("pages", F.size("pages").cast("bigint")).select(*_CLOSED.names)
-    visits = sinks.read_batches(spark, path, _CLOSED).drop("batch_id").unionByName(still_open)
-    return visits.select("user_id", F.timestamp_micros("start_us").alias("start_ts"), F.timestamp_micros("end_us").alias("end_ts"),
-                         "clicks", "pages", F.col("channel").alias("entry_channel"), "registered")
+    still_open = _open_visits(spark, checkpoint)
+    # The newest click's visit is open, so every batch since the first click has one.
+    newest = still_open.agg(F.max("batch_id")).first()[0]
+    closed = sinks.read_batches(spark, path, T.StructType.fromDDL(_VISIT)).where(F.col("batch_id") <= F.lit(newest))
+    visits = closed.unionByName(still_open.where(F.col("batch_id") == F.lit(newest)))
+    return visits.select("user_id", F.timestamp_micros("first.us").alias("start_ts"), F.timestamp_micros("last.us").alias("end_ts"),
+                         "clicks", F.size("pages").cast("bigint").alias("pages"), F.col("channel").alias("entry_channel"), "registered")

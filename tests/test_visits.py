@@ -8,6 +8,7 @@ import os
 from pyspark.sql import functions as F
 
 from logweave.session import fresh_dir
+from logweave.streaming import visits
 from logweave.streaming.visits import follow_visits, read_visits
 
 SCHEMA = "user_id bigint, timestamp timestamp, partition int, offset bigint, page_id bigint, channel string, action string"
@@ -51,3 +52,13 @@ def test_open_visits_survive_a_stop(spark, tmp_path):
     assert [r.user_id for r in closed.collect()] == [2]  # given out by its timer, without another click
     assert run([2]) == WANT
     assert run([]) == WANT
+
+
+def test_users_are_not_handled_one_by_one(spark):
+    """Millions of users have a click or two each, so a call into Python for each would take hours."""
+    clicks = spark.createDataFrame([(u, _at(m), 0, o, p, c, a) for u, m, o, p, c, a in FILES[0]], SCHEMA)
+    none = spark.createDataFrame([], visits._VISIT)
+    found = visits._add_clicks(none, visits._new_clicks(clicks, none), 30 * 60_000_000)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Python" not in plan and "Pandas" not in plan
+    assert sorted((r.user_id, r.clicks, r.pages) for r in found.collect()) == [(1, 2, [5]), (2, 1, [7])]
