@@ -32,13 +32,15 @@ def _partitioned_by(spark: SparkSession, root: str, column: str) -> tuple[bool,
 
 
 def read_log_files(spark: SparkSession, root: str, file_column: str = "log_file",
-                   streaming: bool = False, max_files_per_trigger: int | None = None) -> DataFrame:
+                   streaming: bool = False, max_files_per_trigger: int | None = None,
+                   max_bytes_per_trigger: int | None = None) -> DataFrame:
     """Log files below ``root`` as ``(log_file, line)``.
 
     ``log_file`` is taken from a ``<file_column>=...`` folder level when the
     files are laid out that way; otherwise every file below ``root`` is read
     and ``log_file`` is its path relative to ``root``.  Lines are split on
-    ``\\n`` only, so a trailing CR stays part of the line.
+    ``\\n`` only, so a trailing CR stays part of the line.  A stream takes files
+    in batches limited by their number or by their size.
     """
     partitioned, qualified = _partitioned_by(spark, root, file_column)
     batch_reader = spark.read.format("text").option("lineSep", "\n")
@@ -51,6 +53,8 @@ def read_log_files(spark: SparkSession, root: str, file_column: str = "log_file"
             reader = reader.option("recursiveFileLookup", "true")
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+        if max_bytes_per_trigger:
+            reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
         df = reader.schema(batch_reader.load(root).schema).load(root)
     else:
         df = batch_reader.load(root)

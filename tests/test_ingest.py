@@ -7,7 +7,7 @@ import os
 
 from logweave.session import fresh_dir
 from logweave.sources.text import read_log_files
-from logweave.streaming.ingest import ingest_first_uploads, read_first_uploads
+from logweave.streaming.ingest import ingest_app_logs, ingest_first_uploads, read_event_table, read_first_uploads
 
 
 # Made-up log lines; "again" is uploaded by three files.
@@ -48,3 +48,13 @@ def test_restart_and_repeated_batch(spark, tmp_path):
     assert run() == want
     assert run() == want
     assert run("lost-checkpoint") == want  # every batch is written anew
+
+
+def test_small_files_share_a_batch(spark, tmp_path):
+    base = fresh_dir(spark, "test-small-files")
+    for i in range(30):
+        (tmp_path / f"{i}.log").write_text(_line(f"m{i}", "a", "b") + "\n")
+    lines = read_log_files(spark, str(tmp_path), streaming=True, max_bytes_per_trigger=1 << 20)
+    ingest_app_logs(spark, lines, f"{base}/events", f"{base}/rejected", f"{base}/checkpoint")
+    assert read_event_table(spark, f"{base}/events").count() == 60
+    assert spark.read.parquet(f"{base}/events").select("batch_id").distinct().count() == 1
