@@ -14,7 +14,7 @@ own: Spark finds the smallest id for every such key, combining before the shuffl
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +32,7 @@ PIECE_BYTES = 2 << 20
 MAX_BROADCAST_ROWS = 500_000
 _NO_ID = np.iinfo(np.int64).max
 #: Bytes of segments whose suffixes are sorted together.
-SORTED_BYTES = 4 << 20
+SORTED_BYTES = 1 << 20
 #: Shards that texts are sent to at once; where more are needed, each is split again.
 MAX_FANOUT = 2000
 #: Bytes of segments that are split again at once.
@@ -235,10 +235,12 @@ def _split(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.Record
         yield split()
 
 
-def _repeated(tables: list[np.ndarray], texts: list[bytes], length: int) -> np.ndarray:
-    """Runs ``(id, row, start, end)`` of bytes in a shard that a smaller id has as well."""
-    table, data = np.concatenate(tables), np.frombuffer(b"".join(texts), np.uint8)
-    place = np.cumsum(table["size"]) - table["size"]
+def _repeated(tables: list[np.ndarray], texts: Iterable[bytes], length: int) -> np.ndarray:
+    """Runs ``(id, row, start, end)`` of bytes in a shard that a smaller id has as well.
+
+    ``texts`` is read once, and of each text only segments that may repeat are held.
+    """
+    table = np.concatenate(tables)
     order = np.lexsort((table["id"], table["gram"]))
     grams, ids = table["gram"][order], table["id"][order]
     first = np.flatnonzero(np.append(True, grams[1:] != grams[:-1]))
@@ -247,7 +249,17 @@ def _repeated(tables: list[np.ndarray], texts: list[bytes], length: int) -> np.n
     keep = order[several]  # by gram, the smallest id first
     if not len(keep):
         return np.zeros((0, 4), np.int64)
-    table, place = table[keep], place[keep]
+    is_kept = np.zeros(len(table), bool)
+    is_kept[keep] = True
+    held, at = [], 0
+    for own, text in zip(tables, texts, strict=True):
+        here = is_kept[at:at + len(own)]
+        held.append(np.frombuffer(text, np.uint8)[_ragged((np.cumsum(own["size"]) - own["size"])[here], own["size"][here])])
+        at += len(own)
+    data = np.concatenate(held)
+    del held
+    sizes = np.where(is_kept, table["size"], 0)
+    table, place = table[keep], (np.cumsum(sizes) - sizes)[keep]
     # Segments with one gram stay together.
     turn = (np.cumsum(table["size"]) - table["size"]) // SORTED_BYTES
     new_gram = np.append(True, table["gram"][1:] != table["gram"][:-1])
@@ -293,7 +305,7 @@ def repeated_runs(texts: DataFrame, length: int, shards: int) -> DataFrame:
     def shard_runs(packed: pa.Table) -> pa.Table:
         opener = zstandard.ZstdDecompressor()
         tables = [_unpack(opener.decompress(s.as_py())) for s in packed["segments"]]
-        runs = _repeated(tables, [opener.decompress(s.as_py()) for s in packed["bytes"]], length)
+        runs = _repeated(tables, (opener.decompress(s.as_py()) for s in packed["bytes"]), length)
         return pa.table({"id": runs[:, 0], "row": runs[:, 1], "start": runs[:, 2], "end": runs[:, 3]})
 
     schema = "shard int, segments binary, bytes binary"

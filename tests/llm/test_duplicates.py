@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -175,3 +176,21 @@ def test_empty_tables(spark):
     assert exact_dedup.group_copies(none).count() == 0
     assert simhash.near_duplicate_groups(none).count() == 0
     assert suffix_dedup.remove_repeats(none).count() == 0
+
+
+def test_a_shard_holds_only_what_may_repeat():
+    """Made-up documents of 1 MB each, of which the first two share their first segment and no other."""
+    tables = np.zeros((40, 1000), suffix_dedup._SEGMENT)
+    tables["gram"] = np.arange(1, 40_001).reshape(40, 1000)
+    tables["gram"][:2, 0] = 0
+    tables["id"] = tables["row"] = np.arange(40)[:, None]
+    tables["start"], tables["size"] = np.arange(1000) * 1000, 1000
+    shared = np.random.default_rng(0).bytes(1000)
+    tracemalloc.start()
+    try:
+        runs = suffix_dedup._repeated([*tables], (shared + bytes(999_000) for _ in tables), 50)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert runs.tolist() == [[1, 1, 0, 1000]]
+    assert peak < 20_000_000
